@@ -90,7 +90,7 @@ def flag_exceptions(requests: DataFrame, apps: DataFrame, run_id: str = "flag",
     known = req.filter("flagged").withColumn("_occurrence", occurrence)
     logs = known.select(
         uuid_from(F.lit(run_id), F.col("request_id"), F.col("application_id"), F.col("reason"),
-                  F.col("requested_at"), F.col("_occurrence")).alias("log_id"),
+                  F.col("_occurrence")).alias("log_id"),
         "application_id",
         F.coalesce(F.col("reason"), F.lit("")).alias("flag_reason"),
         (F.col("requested_at") if logged_at is None else F.lit(logged_at)).cast("timestamp_ntz")

@@ -44,15 +44,16 @@ TYPED_COLUMNS = (["event_ts", "observed_ts", "span_name", "span_type", "request_
 
 
 def agent_events_typed(events: DataFrame, agent: str = DEFAULT_AGENT,
-                       prefix: str = DEFAULT_PREFIX) -> DataFrame:
+                       prefix: str = DEFAULT_PREFIX, keep: tuple[str, ...] = ()) -> DataFrame:
     """One agent's spans with their attributes as typed columns.
 
     Rows whose ``record_attributes`` do not parse as a JSON object drop out;
     missing keys give NULL. ``duration_ms`` accepts a number or a numeric
-    string, rounded half-up to whole milliseconds.
+    string, rounded half-up to whole milliseconds. Columns named in ``keep``
+    are carried through after the typed ones.
     """
     parsed = events.select(
-        "event_ts", "observed_ts",
+        "event_ts", "observed_ts", *keep,
         parse_attributes("record").alias("_rec"),
         parse_attributes("record_attributes").alias("_ra"),
         parse_attributes("resource_attributes").alias("_rs"))
@@ -63,7 +64,7 @@ def agent_events_typed(events: DataFrame, agent: str = DEFAULT_AGENT,
     cols["duration_ms"] = whole_number(attr(ra, prefix + "agent.duration"))
     cols["user_name"] = attr(F.col("_rs"), prefix + "user.name")
     return kept.select("event_ts", "observed_ts",
-                       *[cols[c].alias(c) for c in TYPED_COLUMNS[2:]])
+                       *[cols[c].alias(c) for c in TYPED_COLUMNS[2:]], *keep)
 
 
 def is_request() -> Column:
