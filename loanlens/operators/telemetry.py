@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.functions.attributes import DEFAULT_PREFIX, attr, parse_attributes, whole_number
-from loanlens.functions.ratios import round_ms
+from loanlens.functions.ratios import pct_half_up, round_ms
 
 DEFAULT_AGENT = "MORTGAGE_UNDERWRITING_ASSISTANT"
 DEFAULT_WAREHOUSE = "MORTGAGE_WH"
@@ -217,6 +217,19 @@ def distinct_users_approx(events: DataFrame, prefix: str = DEFAULT_PREFIX,
                  F.count(F.lit(1)).alias("spans")))
 
 
+def tool_error_rates(typed: DataFrame) -> DataFrame:
+    """Per UTC day and tool span: calls, custom-tool and SQL-tool failures, and
+    the share of calls with either (percent, half-up to 2 places)."""
+    calls = typed.filter(F.coalesce(F.col("span_name").startswith(TOOL_SPAN_PREFIX), F.lit(False)))
+    agg = calls.groupBy(F.to_date("event_ts").alias("event_day"), "span_name").agg(
+        F.count(F.lit(1)).alias("calls"),
+        F.count_if(is_error("tool_status")).alias("tool_errors"),
+        F.count_if(is_error("sql_status")).alias("sql_errors"),
+        F.count_if(is_error("tool_status", "sql_status")).alias("_failed"))
+    return agg.select("event_day", "span_name", "calls", "tool_errors", "sql_errors",
+                      pct_half_up("_failed", "calls", "decimal(5,2)").alias("error_rate_pct"))
+
+
 # Reference queries in DuckDB SQL. ``TYPED_CTE`` is the typed-span view.
 
 def _obj(c: str) -> str:
@@ -318,3 +331,15 @@ SELECT coalesce(t.event_day, c.event_day) AS event_day, CAST(coalesce(t.requests
        CAST(coalesce(t.errors, 0) AS BIGINT) AS errors, {_ms_sql('t.p95')} AS p95_ms, c.credits
 FROM t FULL OUTER JOIN c ON t.event_day = c.event_day
 """
+
+TOOL_ERROR_RATES_SQL = "WITH " + TYPED_CTE + """,
+g AS (SELECT CAST(event_ts AS DATE) AS event_day, span_name, count(*) AS calls,
+             count(*) FILTER (WHERE tool_status = 'ERROR') AS tool_errors,
+             count(*) FILTER (WHERE sql_status = 'ERROR') AS sql_errors,
+             count(*) FILTER (WHERE tool_status = 'ERROR' OR sql_status = 'ERROR') AS f
+      FROM typed WHERE span_name LIKE 'ToolCall-%' GROUP BY 1, 2)
+SELECT event_day, span_name, calls, tool_errors, sql_errors,
+       CAST(CAST((2 * 10000 * CAST(f AS HUGEINT) + calls) // (2 * calls) AS DECIMAL(38,0)) * 0.01
+            AS DECIMAL(5,2)) AS error_rate_pct
+FROM g
+"""

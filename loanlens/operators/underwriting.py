@@ -15,8 +15,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.functions.ratios import (dti_ratio, duckdb_ratio_sql, loan_to_income,
-                                       ltv_ratio)
+from loanlens.functions.ratios import (LTV_SQL, dti_ratio, duckdb_ratio_sql, loan_to_income,
+                                       ltv_ratio, pct_half_up)
 from loanlens.operators.sizing import fits
 
 LIVE_STATUSES = ("Pending", "Approved")
@@ -238,6 +238,44 @@ def applicant_exposure(apps: DataFrame, people: DataFrame) -> DataFrame:
                     "max_loan_amount", "max_ltv_ratio", "has_profile"))
 
 
+# LTV bands of the distribution report: (label, upper bound inclusive); above
+# the last bound is "100+", a NULL ratio is "unknown".
+LTV_BANDS = (("0-60", 60), ("60-80", 80), ("80-90", 90), ("90-100", 100))
+
+
+def ltv_band(c: str = "ltv_ratio") -> Column:
+    out = None
+    for label, upper in LTV_BANDS:
+        cond = F.col(c) <= F.lit(upper)
+        out = F.when(cond, F.lit(label)) if out is None else out.when(cond, F.lit(label))
+    return out.when(F.col(c).isNotNull(), F.lit("100+")).otherwise(F.lit("unknown"))
+
+
+def ltv_band_distribution(apps: DataFrame) -> DataFrame:
+    """Applications and exposure per loan purpose and LTV band, any status.
+
+    A risk view of how much lending sits near or above the limits.
+    """
+    banded = apps.withColumn("ltv_ratio", ltv_ratio()).withColumn("ltv_band", ltv_band())
+    return banded.groupBy("loan_purpose", "ltv_band").agg(
+        F.count(F.lit(1)).alias("loan_rows"),
+        F.count_distinct("application_id").alias("applications"),
+        F.sum("loan_amount").cast("decimal(24,2)").alias("total_exposure"),
+        F.avg(F.col("ltv_ratio").cast("double")).alias("avg_ltv_ratio"))
+
+
+def rule_violation_summary(assessment: DataFrame) -> DataFrame:
+    """Per lending rule: rows assessed, violations, passes and unknowns, and the
+    violation rate among known verdicts (percent, half-up to 2 places)."""
+    agg = assessment.groupBy("rule_id", "metric", "doc_category").agg(
+        F.count(F.lit(1)).alias("assessed"),
+        F.count_if(F.col("verdict") == "violation").alias("violations"),
+        F.count_if(F.col("verdict") == "pass").alias("passes"),
+        F.count_if(F.col("verdict") == "unknown").alias("unknowns"))
+    return agg.withColumn("violation_rate_pct", pct_half_up(
+        "violations", F.col("violations") + F.col("passes"), "decimal(5,2)"))
+
+
 # Reference queries in DuckDB SQL over tables registered under their names.
 
 _LTV_A = duckdb_ratio_sql("a.loan_amount", "a.property_value", 100)
@@ -341,3 +379,29 @@ SELECT applicant_id, count(*) AS loans, count(DISTINCT application_id) AS distin
        applicant_id IN (SELECT applicant_id FROM applicant_profiles WHERE applicant_id IS NOT NULL) AS has_profile
 FROM live GROUP BY applicant_id
 """
+
+LTV_BAND_DISTRIBUTION_SQL = f"""
+WITH b AS (SELECT *, {LTV_SQL} AS ltv_ratio FROM loan_applications)
+SELECT loan_purpose,
+       CASE WHEN ltv_ratio <= 60 THEN '0-60' WHEN ltv_ratio <= 80 THEN '60-80'
+            WHEN ltv_ratio <= 90 THEN '80-90' WHEN ltv_ratio <= 100 THEN '90-100'
+            WHEN ltv_ratio IS NOT NULL THEN '100+' ELSE 'unknown' END AS ltv_band,
+       count(*) AS loan_rows, count(DISTINCT application_id) AS applications,
+       CAST(sum(loan_amount) AS DECIMAL(24,2)) AS total_exposure,
+       avg(CAST(ltv_ratio AS DOUBLE)) AS avg_ltv_ratio
+FROM b GROUP BY 1, 2
+"""
+
+RULE_VIOLATION_SUMMARY_SQL = f"""
+WITH e AS ({EVALUATE_APPLICATIONS_SQL}),
+g AS (SELECT rule_id, metric, doc_category, count(*) AS assessed,
+             count(*) FILTER (WHERE verdict = 'violation') AS violations,
+             count(*) FILTER (WHERE verdict = 'pass') AS passes,
+             count(*) FILTER (WHERE verdict = 'unknown') AS unknowns
+      FROM e GROUP BY 1, 2, 3)
+SELECT *, CASE WHEN violations + passes = 0 THEN NULL
+               ELSE CAST(CAST((2 * 10000 * CAST(violations AS HUGEINT) + (violations + passes))
+                    // (2 * (violations + passes)) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(5,2)) END
+         AS violation_rate_pct
+FROM g
+"""

@@ -106,3 +106,7 @@ def health_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def alert_windows(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return mon.alert_windows(_typed(spark, tables_dir), _metering(spark, tables_dir),
                              compute_baseline(spark, tables_dir, as_of))
+
+
+def tool_error_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tel.tool_error_rates(_typed(spark, tables_dir))

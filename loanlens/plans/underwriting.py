@@ -51,3 +51,11 @@ def applicant_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
     apps = read_table(spark, tables_dir, "loan_applications")
     people = read_table(spark, tables_dir, "applicant_profiles")
     return uw.applicant_exposure(apps, people)
+
+
+def ltv_band_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return uw.ltv_band_distribution(read_table(spark, tables_dir, "loan_applications"))
+
+
+def rule_violation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return uw.rule_violation_summary(evaluate_applications(spark, tables_dir))

@@ -54,9 +54,12 @@ def write_batch(df: DataFrame, path: str, batch_id: int,
     other batches.
     """
     parts = list(partition_by or []) + ["batch_id"]
-    (df.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
-       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*parts).parquet(path))
+    out = df.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
+    if partition_by:
+        # few files per partition value; adaptive execution splits a hot value
+        out = out.hint("rebalance", *partition_by)
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*parts).parquet(path))
 
 
 def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame:

@@ -52,16 +52,20 @@ def earliest_copies(events: DataFrame) -> DataFrame:
 
 def ingest_batch(batch: DataFrame, batch_id: int, path: str) -> None:
     """Land one micro-batch: earliest copy per span, minus spans landed before."""
-    spans = earliest_copies(batch)
-    dates = [r[0] for r in spans.select("event_date").distinct().collect()]
-    if not dates:
-        return
-    landed = read_or_empty(spark_of(batch), path, "event_date date, batch_id long, event_ts "
-                                                  "timestamp_ntz, span_key string")
-    seen = (landed.filter(F.col("event_date").isin(dates) & (F.col("batch_id") < batch_id))
-            .select("event_ts", "span_key"))
-    new = spans.join(seen, ["event_ts", "span_key"], "left_anti")
-    write_batch(new.select(*LANDED_COLUMNS, "span_key"), path, batch_id, partition_by=["event_date"])
+    spans = earliest_copies(batch).persist()
+    try:
+        dates = [r[0] for r in spans.select("event_date").distinct().collect()]
+        if not dates:
+            return
+        landed = read_or_empty(spark_of(batch), path, "event_date date, batch_id long, event_ts "
+                                                      "timestamp_ntz, span_key string")
+        seen = (landed.filter(F.col("event_date").isin(dates) & (F.col("batch_id") < batch_id))
+                .select("event_ts", "span_key"))
+        new = spans.join(seen, ["event_ts", "span_key"], "left_anti")
+        write_batch(new.select(*LANDED_COLUMNS, "span_key"), path, batch_id,
+                    partition_by=["event_date"])
+    finally:
+        spans.unpersist()
 
 
 def spark_of(df: DataFrame) -> SparkSession:

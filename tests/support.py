@@ -54,6 +54,27 @@ def normalized(rows, places: int = 6) -> Counter:
     return Counter(tuple(_norm(v, places) for v in r) for r in rows)
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1.01e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _pair_close(missing: Counter, extra: Counter) -> tuple[Counter, Counter]:
+    """Match rows left over after exact comparison when they differ only in
+    the last bits of floating values (a rounding boundary at ``places``)."""
+    missing, extra = Counter(missing), Counter(extra)
+    for row in list(missing.elements()):
+        for other in list(extra):
+            if extra[other] and _close(row, other):
+                missing[row] -= 1
+                extra[other] -= 1
+                break
+    return +missing, +extra
+
+
 def assert_same_rows(spark_df, tables_dir: str, sql: str, ignore: tuple[str, ...] = (),
                      places: int = 6) -> None:
     """The Spark result and the SQL result hold the same rows (as multisets),
@@ -64,6 +85,7 @@ def assert_same_rows(spark_df, tables_dir: str, sql: str, ignore: tuple[str, ...
     got = normalized([tuple(r[i] for i in keep) for r in spark_df.collect()], places)
     want = normalized([tuple(r[i] for i in keep) for r in rows], places)
     missing, extra = want - got, got - want
+    missing, extra = _pair_close(missing, extra)
     assert not missing and not extra, (
         f"missing {sum(missing.values())} e.g. {list(missing)[:3]}; "
         f"extra {sum(extra.values())} e.g. {list(extra)[:3]}")
