@@ -134,25 +134,100 @@ def _norm(v: Column) -> Column:
     return F.sqrt(F.aggregate(v, F.lit(0.0), lambda acc, x: acc + x.cast("double") * x.cast("double")))
 
 
+VECTOR_RESULT = "query_id long, path string, doc_category string, similarity double"
+# Similarities are compared at this many decimal places when ranking.
+SIMILARITY_PLACES = 12
+
+
+def _vector_candidates(vectors: DataFrame, categories: DataFrame, root: str) -> DataFrame:
+    docs = (vectors.filter(F.col("vector").isNotNull() & (F.size("vector") > 0))
+            .select("path", "vector"))
+    cats = categories.select(F.concat(F.lit(root), F.col("doc_filename")).alias("path"), "doc_category")
+    return docs.join(cats, "path", "left")
+
+
+def _partition_top_k(query_rows: list, k: int):
+    """A mapInPandas function: the top ``k`` documents of one partition for
+    every query, scored as one matrix product per vector length."""
+    import numpy as np
+    import pandas as pd
+
+    by_dim: dict[int, list] = {}
+    for qid, cat, vec in query_rows:
+        v = np.asarray(vec, dtype=np.float64)
+        n = np.sqrt(v @ v)
+        if n > 0:
+            by_dim.setdefault(len(v), []).append((qid, cat, v / n))
+
+    def run(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            lengths = pdf["vector"].map(len).to_numpy()
+            out = []
+            for dim, qs in by_dim.items():
+                sel = pdf[lengths == dim]
+                if sel.empty:
+                    continue
+                mat = np.vstack(sel["vector"].map(lambda x: np.asarray(x, dtype=np.float64)).to_list())
+                norms = np.sqrt(np.einsum("ij,ij->i", mat, mat))
+                keep = norms > 0
+                if not keep.any():
+                    continue
+                mat, norms = mat[keep], norms[keep]
+                paths = sel["path"].to_numpy()[keep]
+                cats = sel["doc_category"].to_numpy()[keep]
+                qmat = np.vstack([q[2] for q in qs])
+                sims = (mat @ qmat.T) / norms[:, None]
+                for j, (qid, qcat, _) in enumerate(qs):
+                    ok = np.ones(len(paths), bool) if qcat is None else (cats == qcat)
+                    idx = np.flatnonzero(ok)
+                    if idx.size == 0:
+                        continue
+                    order = np.lexsort((paths[idx], -np.round(sims[idx, j], SIMILARITY_PLACES)))[:k]
+                    chosen = idx[order]
+                    out.append(pd.DataFrame({"query_id": qid, "path": paths[chosen],
+                                             "doc_category": cats[chosen],
+                                             "similarity": sims[chosen, j]}))
+            if out:
+                yield pd.concat(out, ignore_index=True)
+    return run
+
+
 def search_by_vector(vectors: DataFrame, queries: DataFrame, categories: DataFrame,
                      k: int = TOP_K, root: str = "/landing/policy_docs/") -> DataFrame:
     """Top ``k`` documents by cosine similarity of caller-supplied embeddings.
 
     Candidates have a non-NULL vector of the query's length and a non-zero
-    norm. Exact search scores every candidate against every query of its
-    dimension; the query table is bounded and broadcast, and the documents
-    are never shuffled before the per-query top-k.
+    norm; a query's category filter keeps only documents of that category.
+    The request table is bounded (size-checked) and shipped to every task,
+    which scores its partition of documents against all queries as one
+    matrix product (numpy over Arrow batches) and keeps only its local top
+    ``k`` per query; the final ranking merges at most ``k`` rows per query
+    and task, ties by path. Documents are never shuffled or paired as rows.
     """
-    docs = (vectors.filter(F.col("vector").isNotNull())
-            .select("path", "vector", F.size("vector").alias("dim"), _norm(F.col("vector")).alias("d_norm"))
-            .filter(F.col("d_norm") > 0))
-    cats = categories.select(F.concat(F.lit(root), F.col("doc_filename")).alias("path"), "doc_category")
-    docs = docs.join(cats, "path", "left")
+    docs = _vector_candidates(vectors, categories, root)
     q = (queries.filter(F.col("query_vector").isNotNull())
-         .select("query_id", "category_filter", F.col("query_vector").alias("qv"),
-                 F.size("query_vector").alias("dim"), _norm(F.col("query_vector")).alias("q_norm"))
+         .select("query_id", "category_filter", "query_vector"))
+    if not fits(q):
+        return _search_by_vector_join(docs, q, k)
+    query_rows = [(r["query_id"], r["category_filter"], list(r["query_vector"])) for r in q.collect()]
+    local = docs.mapInPandas(_partition_top_k(query_rows, k), VECTOR_RESULT)
+    ranked = local.withColumn("position", F.row_number().over(
+        Window.partitionBy("query_id").orderBy(F.round("similarity", SIMILARITY_PLACES).desc(),
+                                               F.col("path").asc())))
+    return (ranked.filter(F.col("position") <= k)
+            .select("query_id", F.col("position").cast("int"), "path", "doc_category", "similarity"))
+
+
+def _search_by_vector_join(docs: DataFrame, q: DataFrame, k: int) -> DataFrame:
+    """Vector search for a request table too large to ship whole: queries and
+    documents meet by vector length in a shuffle join."""
+    docs = (docs.withColumn("dim", F.size("vector")).withColumn("d_norm", _norm(F.col("vector")))
+            .filter(F.col("d_norm") > 0))
+    q = (q.select("query_id", "category_filter", F.col("query_vector").alias("qv"),
+                  F.size("query_vector").alias("dim"), _norm(F.col("query_vector")).alias("q_norm"))
          .filter(F.col("q_norm") > 0))
-    q = F.broadcast(q) if fits(q) else q
     pairs = (docs.join(q, "dim", "inner")
              .filter(F.col("category_filter").isNull()
                      | (F.col("doc_category") == F.col("category_filter"))))
@@ -161,7 +236,8 @@ def search_by_vector(vectors: DataFrame, queries: DataFrame, categories: DataFra
     scored = pairs.select("query_id", "path", "doc_category",
                           (dot / (F.col("d_norm") * F.col("q_norm"))).alias("similarity"))
     ranked = scored.withColumn("position", F.row_number().over(
-        Window.partitionBy("query_id").orderBy(F.round("similarity", 12).desc(), F.col("path").asc())))
+        Window.partitionBy("query_id").orderBy(F.round("similarity", SIMILARITY_PLACES).desc(),
+                                               F.col("path").asc())))
     return (ranked.filter(F.col("position") <= k)
             .select("query_id", F.col("position").cast("int"), "path", "doc_category", "similarity"))
 

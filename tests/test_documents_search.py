@@ -153,3 +153,25 @@ def test_vector_search_cosine_and_filters(spark):
         got.setdefault(r["query_id"], []).append((r["path"].split("/")[-1], round(r["similarity"], 6)))
     assert got[1] == [("a.pdf", 1.0), ("c.pdf", round(1 / math.sqrt(2), 6)), ("b.pdf", 0.0)]
     assert got[2] == [("c.pdf", round(1 / math.sqrt(2), 6)), ("a.pdf", 0.0)]
+
+
+def test_vector_search_paths_agree(spark):
+    import random
+    rnd = random.Random(3)
+    rows = [(f"/landing/policy_docs/d{i}.pdf", [rnd.uniform(-1, 1) for _ in range(4)]) for i in range(60)]
+    rows.append(("/landing/policy_docs/twin.pdf", rows[0][1]))  # an exact tie with d0
+    vectors = spark.createDataFrame(rows, "path string, vector array<float>").repartition(4)
+    cats = spark.createDataFrame([(f"d{i}.pdf", "A" if i % 2 else "B") for i in range(60)],
+                                 "doc_filename string, doc_category string")
+    queries = spark.createDataFrame(
+        [(1, "q", None, rows[0][1]), (2, "q", "A", [rnd.uniform(-1, 1) for _ in range(4)])],
+        "query_id long, query_text string, category_filter string, query_vector array<float>")
+    fast = se.search_by_vector(vectors, queries, cats).collect()
+    docs = se._vector_candidates(vectors, cats, "/landing/policy_docs/")
+    q = queries.select("query_id", "category_filter", "query_vector")
+    slow = se._search_by_vector_join(docs, q, 5).collect()
+    key = lambda r: (r["query_id"], r["position"])
+    assert [(r["query_id"], r["position"], r["path"]) for r in sorted(fast, key=key)] == \
+        [(r["query_id"], r["position"], r["path"]) for r in sorted(slow, key=key)]
+    top = [r["path"] for r in sorted(fast, key=key) if r["query_id"] == 1][:2]
+    assert top == ["/landing/policy_docs/d0.pdf", "/landing/policy_docs/twin.pdf"]
