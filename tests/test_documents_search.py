@@ -175,3 +175,22 @@ def test_vector_search_paths_agree(spark):
         [(r["query_id"], r["position"], r["path"]) for r in sorted(slow, key=key)]
     top = [r["path"] for r in sorted(fast, key=key) if r["query_id"] == 1][:2]
     assert top == ["/landing/policy_docs/d0.pdf", "/landing/policy_docs/twin.pdf"]
+
+
+def test_scan_policy_files_reads_a_directory(spark):
+    import tempfile
+    from loanlens.sources.files import list_policy_files, scan_policy_files
+    root = tempfile.mkdtemp(prefix="docs-")
+    os_ = __import__("os")
+    os_.makedirs(os_.path.join(root, "batch_1"))
+    # made-up policy files
+    for name, body in [("batch_1/credit_score_rules.pdf", b"minimum score 620"),
+                       ("batch_1/notes.txt", b"not a pdf"), ("loan_purpose.pdf", b"owner occupier")]:
+        with open(os_.path.join(root, name), "wb") as fh:
+            fh.write(body)
+    files = scan_policy_files(spark, root)
+    listed = list_policy_files(files, root="file:" + root + "/")
+    got = sorted(r["relative_path"] for r in listed.collect())
+    assert got == ["batch_1/credit_score_rules.pdf", "loan_purpose.pdf"]
+    texts = {r["doc_filename"]: r["doc_content"] for r in docs.extract_documents(listed).collect()}
+    assert texts["loan_purpose.pdf"] == "owner occupier"

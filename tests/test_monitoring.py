@@ -96,3 +96,20 @@ def test_budget_example(spark):
                    ("revoke", "2026-01-03 00:00:00", "2026-01-01", D("100"))]
     spend = {(r["usage_date"].day, r["credits"]) for r in bd.attribute_spend(metering, rtags, btags).collect()}
     assert (1, D("49")) in spend  # two matching tags still charge the row once
+
+
+def test_cost_baseline_grain(spark):
+    def meter(hour, credits):
+        start = dt.datetime(2026, 3, 14, hour)
+        return (start, start + dt.timedelta(hours=1), start.date(), "MORTGAGE_WH", D(credits),
+                D(credits), D("0"))
+    metering = spark.createDataFrame([meter(13, "1"), meter(14, "2"), meter(15, "3")],
+                                     SCHEMAS["warehouse_metering"])
+    typed = tel.agent_events_typed(events(spark, [span(NOW, duration=100)]))
+    per_row = mon.baseline_metrics(typed, metering, AS_OF).first()["avg_daily_credits"]
+    per_day = mon.baseline_metrics(typed, metering, AS_OF, cost_grain="day").first()["avg_daily_credits"]
+    assert (per_row, per_day) == (D("2.000000"), D("6.000000"))
+    base = mon.baseline_metrics(typed, metering, AS_OF)
+    assert mon.cost_alert(metering, base, AS_OF).count() == 1  # 6 > 2 x 2
+    assert mon.cost_alert(metering, mon.baseline_metrics(typed, metering, AS_OF, cost_grain="day"),
+                          AS_OF).count() == 0
