@@ -113,3 +113,18 @@ def test_cost_baseline_grain(spark):
     assert mon.cost_alert(metering, base, AS_OF).count() == 1  # 6 > 2 x 2
     assert mon.cost_alert(metering, mon.baseline_metrics(typed, metering, AS_OF, cost_grain="day"),
                           AS_OF).count() == 0
+
+
+def test_trailing_window_prunes_date_partitions(spark):
+    import tempfile
+    from pyspark.sql import functions as F
+    rows = [span(NOW - dt.timedelta(days=d, minutes=5), duration=100 * (d + 1)) for d in range(5)]
+    typed = tel.agent_events_typed(events(spark, rows)).withColumn("event_date", F.to_date("event_ts"))
+    path = tempfile.mkdtemp(prefix="landed-") + "/spans"
+    typed.write.partitionBy("event_date").parquet(path)
+    landed = spark.read.parquet(path)
+    df = mon.health_check(landed, AS_OF)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_date" in plan and "event_date#" in plan
+    row = df.first()
+    assert (row["requests_last_hour"], row["p50_ms_last_hour"]) == (1, 100)
