@@ -62,13 +62,6 @@ def write_batch(df: DataFrame, path: str, batch_id: int,
         .partitionBy(*parts).parquet(path))
 
 
-def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
-
-
 def latest_per_key(df: DataFrame, keys: list[str], order: str = "batch_id") -> DataFrame:
     """Keep, per key, the row of the greatest ``order`` value (the latest batch).
 

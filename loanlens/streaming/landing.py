@@ -57,7 +57,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, path: str) -> None:
         dates = [r[0] for r in spans.select("event_date").distinct().collect()]
         if not dates:
             return
-        landed = read_or_empty(spark_of(batch), path, "event_date date, batch_id long, event_ts "
+        landed = read_or_empty(batch.sparkSession, path, "event_date date, batch_id long, event_ts "
                                                       "timestamp_ntz, span_key string")
         seen = (landed.filter(F.col("event_date").isin(dates) & (F.col("batch_id") < batch_id))
                 .select("event_ts", "span_key"))
@@ -68,10 +68,6 @@ def ingest_batch(batch: DataFrame, batch_id: int, path: str) -> None:
         spans.unpersist()
 
 
-def spark_of(df: DataFrame) -> SparkSession:
-    return df.sparkSession
-
-
 def start_telemetry_ingest(events: DataFrame, path: str, checkpoint: str,
                            processing_time: str | None = "1 minute",
                            available_now: bool = False) -> StreamingQuery:
@@ -98,7 +94,7 @@ def budget_batch(batch: DataFrame, batch_id: int, resource_tags: DataFrame,
     of the budgets it touched."""
     spend = bd.spend_by_time(bd.charged_rows(batch, resource_tags, budget_tags))
     write_batch(spend, ledger_path, batch_id)
-    spark = spark_of(batch)
+    spark = batch.sparkSession
     ledger = read_or_empty(spark, ledger_path, LEDGER_SCHEMA).filter(F.col("batch_id") <= batch_id)
     touched = ledger.filter(F.col("batch_id") == batch_id).select("budget_name").distinct()
     history = (ledger.join(touched, "budget_name", "left_semi")
