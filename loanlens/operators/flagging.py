@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.functions.ratios import LTV_SQL, duckdb_ratio_sql, ltv_ratio
+from loanlens.operators.sizing import fits
 
 EXCEPTION_REVIEW = "Exception Review"
 
@@ -62,9 +63,21 @@ def uuid_from(*cols) -> F.Column:
                        F.substring(h, 17, 4), F.substring(h, 21, 12))
 
 
-def known_ids(apps: DataFrame) -> DataFrame:
-    """Distinct non-null application ids (one row each, partially deduplicated per task)."""
-    return apps.select("application_id").filter(F.col("application_id").isNotNull()).distinct()
+def known_ids(apps: DataFrame, among: DataFrame | None = None) -> DataFrame:
+    """Distinct non-null application ids, optionally only those in ``among``.
+
+    ``among`` (an ``application_id`` column, such as the ids of a batch of
+    requests) is usually far smaller than the applications. When its
+    distinct ids fit the broadcast bound, the application ids are first
+    narrowed by a broadcast semi join, so only the requested ids are
+    deduplicated and shuffled instead of every application id.
+    """
+    ids = apps.select("application_id").filter(F.col("application_id").isNotNull())
+    if among is not None:
+        wanted = among.select("application_id").filter(F.col("application_id").isNotNull()).distinct()
+        if fits(wanted):
+            ids = ids.join(F.broadcast(wanted), "application_id", "left_semi")
+    return ids.distinct()
 
 
 def flag_exceptions(requests: DataFrame, apps: DataFrame, run_id: str = "flag",
@@ -77,7 +90,7 @@ def flag_exceptions(requests: DataFrame, apps: DataFrame, run_id: str = "flag",
     request and its occurrence number, so replaying a run rewrites the same ids.
     ``logged_at`` defaults to the request time.
     """
-    ids = known_ids(apps).withColumn("_known", F.lit(True))
+    ids = known_ids(apps, among=requests).withColumn("_known", F.lit(True))
     req = requests.join(ids, "application_id", "left") \
         .withColumn("flagged", F.coalesce("_known", F.lit(False))).drop("_known")
     message = F.when(F.col("flagged"), _template(FLAGGED_MESSAGE, id=F.col("application_id"),
@@ -168,7 +181,7 @@ def exception_history(logs: DataFrame, apps: DataFrame) -> DataFrame:
         F.min("logged_at").alias("first_flagged_at"),
         F.max("logged_at").alias("last_flagged_at"),
         latest.alias("_latest"))
-    ids = known_ids(apps).withColumn("known", F.lit(True))
+    ids = known_ids(apps, among=logs).withColumn("known", F.lit(True))
     return (hist.join(ids, "application_id", "left")
             .select("application_id", "log_count", "distinct_logs", "first_flagged_at",
                     "last_flagged_at", F.col("_latest.flag_reason").alias("latest_reason"),
