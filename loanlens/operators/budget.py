@@ -62,27 +62,54 @@ def spend_by_time(charged: DataFrame) -> DataFrame:
             .agg(F.sum("credits_used").alias("credits")))
 
 
-def decisions_from_spend(spend: DataFrame, limits: DataFrame) -> DataFrame:
-    """Budget decisions from per-time spend ``(budget_name, budget_month, start_time, credits)``."""
-    w = Window.partitionBy("budget_name", "budget_month").orderBy("start_time") \
+def _first_crossings(spend: DataFrame, limits: DataFrame) -> DataFrame:
+    """The first start time per budget, month and action at which month-to-date
+    spend reaches the action's threshold, with the spend at that time.
+
+    Two levels keep every window small however many rows a month holds:
+    hourly totals give the spend before each hour (at most 744 rows per
+    budget and month), which locates the hour of each crossing; only that
+    hour's rows are then ordered to find the exact time.
+    """
+    with_hour = spend.withColumn("hour", F.date_trunc("hour", "start_time"))
+    month_w = Window.partitionBy("budget_name", "budget_month").orderBy("hour") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = (spend.withColumn("spend_to_date", F.sum("credits").over(w).cast("decimal(38,6)"))
-               .join(limits, "budget_name", "inner"))
-    reached_notify = F.col("spend_to_date") * 100 >= F.col("spending_limit") * F.col("notify_pct")
-    reached_limit = F.col("spend_to_date") >= F.col("spending_limit")
-    first = F.struct("start_time", "spend_to_date")
-    per_month = running.groupBy("budget_name", "budget_month", "spending_limit").agg(
-        F.min(F.when(reached_notify, first)).alias("notify"),
-        F.min(F.when(reached_limit, first)).alias("revoke"))
-    actions = per_month.select(
-        "budget_name", "budget_month", "spending_limit",
+    hourly = (with_hour.groupBy("budget_name", "budget_month", "hour")
+              .agg(F.sum("credits").alias("h_credits"))
+              .withColumn("h_end", F.sum("h_credits").over(month_w))
+              .withColumn("h_before", F.col("h_end") - F.col("h_credits"))
+              .join(limits, "budget_name", "inner"))
+    # threshold x 100, so that a percentage share compares without division
+    targets = hourly.select(
+        "budget_name", "budget_month", "hour", "h_before", "h_end", "spending_limit",
         F.explode(F.array(
-            F.struct(F.lit("notify").alias("action"), F.col("notify.start_time").alias("action_ts"),
-                     F.col("notify.spend_to_date").alias("spend_to_date")),
-            F.struct(F.lit("revoke").alias("action"), F.col("revoke.start_time").alias("action_ts"),
-                     F.col("revoke.spend_to_date").alias("spend_to_date")))).alias("a"))
-    crossings = actions.filter(F.col("a.action_ts").isNotNull()).select(
-        "budget_name", "a.action", "a.action_ts", "budget_month", "a.spend_to_date", "spending_limit")
+            F.struct(F.lit("notify").alias("action"),
+                     (F.col("spending_limit") * F.col("notify_pct")).alias("thr100")),
+            F.struct(F.lit("revoke").alias("action"),
+                     (F.col("spending_limit") * F.lit(100)).alias("thr100")))).alias("t")) \
+        .select("budget_name", "budget_month", "hour", "h_before", "h_end", "spending_limit",
+                "t.action", "t.thr100")
+    crossing_hours = (targets.filter(F.col("h_end") * 100 >= F.col("thr100"))
+                      .groupBy("budget_name", "budget_month", "action", "spending_limit", "thr100")
+                      .agg(F.min(F.struct("hour", "h_before")).alias("c"))
+                      .select("budget_name", "budget_month", "action", "spending_limit", "thr100",
+                              "c.hour", "c.h_before"))
+    hour_w = Window.partitionBy("budget_name", "budget_month", "action", "hour") \
+        .orderBy("start_time").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inside = (with_hour.join(crossing_hours, ["budget_name", "budget_month", "hour"], "inner")
+              .withColumn("spend_to_date",
+                          (F.col("h_before") + F.sum("credits").over(hour_w)).cast("decimal(38,6)")))
+    return (inside.filter(F.col("spend_to_date") * 100 >= F.col("thr100"))
+            .groupBy("budget_name", "budget_month", "action", "spending_limit")
+            .agg(F.min(F.struct("start_time", "spend_to_date")).alias("c"))
+            .select("budget_name", "action", F.col("c.start_time").alias("action_ts"),
+                    "budget_month", F.col("c.spend_to_date").alias("spend_to_date"),
+                    "spending_limit"))
+
+
+def decisions_from_spend(spend: DataFrame, limits: DataFrame) -> DataFrame:
+    """Budget decisions from per-time spend ``(budget_name, budget_month, start_time, credits)``."""
+    crossings = _first_crossings(spend, limits)
     span = (spend.groupBy("budget_name")
             .agg(F.min("budget_month").alias("first"), F.max("budget_month").alias("last"))
             .join(limits, "budget_name", "inner"))

@@ -128,3 +128,30 @@ def test_trailing_window_prunes_date_partitions(spark):
     assert "PartitionFilters: [isnotnull(event_date" in plan and "event_date#" in plan
     row = df.first()
     assert (row["requests_last_hour"], row["p50_ms_last_hour"]) == (1, 100)
+
+
+def test_budget_crossings_match_brute_force(spark):
+    import random
+    rnd = random.Random(11)
+    start = dt.datetime(2026, 1, 1)
+    rows = []
+    for _ in range(300):  # made-up metering rows at arbitrary minutes, ties included
+        t = start + dt.timedelta(minutes=rnd.randrange(0, 60 * 24 * 70, 7))
+        c = D(rnd.randrange(1, 200)) / 100
+        rows.append((t, t + dt.timedelta(hours=1), t.date(), "MORTGAGE_WH", c, c, D("0")))
+    metering = spark.createDataFrame(rows, SCHEMAS["warehouse_metering"]).repartition(5)
+    rtags = spark.createDataFrame([("MORTGAGE_WH", "cc", "x")], SCHEMAS["resource_tags"])
+    btags = spark.createDataFrame([("B", "cc", "x", D("40"), 50)], SCHEMAS["budget_tags"])
+    got = sorted((r["action"], r["action_ts"], r["spend_to_date"])
+                 for r in bd.budget_status(metering, rtags, btags).collect() if r["action"] != "reinstate")
+    want = []
+    for month in sorted({(r[0].year, r[0].month) for r in rows}):
+        mrows = sorted((r[0], r[4]) for r in rows if (r[0].year, r[0].month) == month)
+        times = sorted({t for t, _ in mrows})
+        for action, thr in (("notify", D("20")), ("revoke", D("40"))):
+            for t in times:
+                spent = sum(c for u, c in mrows if u <= t)
+                if spent >= thr:
+                    want.append((action, t, spent))
+                    break
+    assert got == sorted(want)
