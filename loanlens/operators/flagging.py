@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.functions.ratios import LTV_SQL, duckdb_ratio_sql, ltv_ratio
@@ -80,6 +80,28 @@ def known_ids(apps: DataFrame, among: DataFrame | None = None) -> DataFrame:
     return ids.distinct()
 
 
+# Copies of one request are numbered in chunks of this many rows, each chunk
+# expanded by its own task.
+COPY_CHUNK = 100_000
+
+
+def numbered_copies(df: DataFrame, key: list[str]) -> DataFrame:
+    """One row per input row with ``_occurrence`` numbering the copies of each key.
+
+    Identical rows (retried requests) are counted with a partial
+    aggregation, then re-expanded: each key's count is cut into chunks of
+    ``COPY_CHUNK`` that are spread over tasks before expansion, so even a key
+    repeated a billion times never lands in one task.
+    """
+    counted = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
+    chunks = counted.select(*key, "_n", F.explode(F.sequence(
+        F.lit(0), ((F.col("_n") - 1) / F.lit(COPY_CHUNK)).cast("long"))).alias("_chunk"))
+    spread = chunks.repartition(*key, "_chunk")
+    first = F.col("_chunk") * F.lit(COPY_CHUNK) + F.lit(1)
+    last = F.least(F.col("_n"), (F.col("_chunk") + F.lit(1)) * F.lit(COPY_CHUNK))
+    return spread.select(*key, F.explode(F.sequence(first, last)).alias("_occurrence"))
+
+
 def flag_exceptions(requests: DataFrame, apps: DataFrame, run_id: str = "flag",
                     logged_at=None) -> FlagResult:
     """Apply flag requests ``(request_id, application_id, reason, requested_at)``.
@@ -97,10 +119,8 @@ def flag_exceptions(requests: DataFrame, apps: DataFrame, run_id: str = "flag",
                                                  reason=F.col("reason"))) \
         .otherwise(_template(NOT_FOUND_MESSAGE, id=F.col("application_id")))
     outcomes = req.select("request_id", "application_id", "flagged", message.alias("message"))
-    occurrence = F.row_number().over(
-        Window.partitionBy("request_id", "application_id", "reason", "requested_at")
-        .orderBy("request_id"))
-    known = req.filter("flagged").withColumn("_occurrence", occurrence)
+    known = numbered_copies(req.filter("flagged"),
+                            ["request_id", "application_id", "reason", "requested_at"])
     logs = known.select(
         uuid_from(F.lit(run_id), F.col("request_id"), F.col("application_id"), F.col("reason"),
                   F.col("_occurrence")).alias("log_id"),

@@ -135,3 +135,10 @@ def test_results_do_not_depend_on_partitioning(spark):
     one = uw.compliance_breaches(apps.coalesce(1), people.coalesce(1), as_of="2026-01-01")
     many = uw.compliance_breaches(apps.repartition(7), people.repartition(5), as_of="2026-01-01")
     assert sorted(one.collect()) == sorted(many.collect())
+
+
+def test_copies_are_numbered_across_chunks(spark, monkeypatch):
+    monkeypatch.setattr(fl, "COPY_CHUNK", 3)
+    df = spark.createDataFrame([("a",)] * 10 + [("b",)] * 3 + [("c",)], "k string")
+    out = sorted((r["k"], r["_occurrence"]) for r in fl.numbered_copies(df, ["k"]).collect())
+    assert out == [("a", i) for i in range(1, 11)] + [("b", i) for i in range(1, 4)] + [("c", 1)]
