@@ -299,6 +299,10 @@ def assess_with_policy(assessment: DataFrame, index: DataFrame,
     cats = (v if categories is None else categories).select("doc_category") \
         .filter(F.col("doc_category").isNotNull()).distinct()
     best = best_policy_for_categories(index, cats)
+    # one row per category: broadcast when the category list is bounded, so
+    # the violations are never shuffled onto a handful of category keys
+    if fits(cats):
+        best = F.broadcast(best)
     return (v.join(best, "doc_category", "left")
             .select("application_id", "rule_id", "observed", "threshold", "doc_category",
                     "doc_filename", "doc_title", "score"))
