@@ -100,3 +100,15 @@ def duckdb_ratio_sql(num: str, den: str, multiplier: int) -> str:
 
 
 LTV_SQL = duckdb_ratio_sql("loan_amount", "property_value", 100)
+
+
+def exact_mean(c: str | Column) -> Column:
+    """Mean of a decimal or whole-number column as a double, from the exact sum.
+
+    The sum is kept exact (decimal or long), then converted and divided once,
+    so the result is within a unit in the last place of the true mean and
+    does not depend on the order in which tasks add their values; NULL when
+    there are no values.
+    """
+    col = _col(c)
+    return F.try_divide(F.sum(col).cast("double"), F.count(col).cast("double"))

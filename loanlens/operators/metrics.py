@@ -21,7 +21,7 @@ from typing import Callable, Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.functions.ratios import dti_ratio, duckdb_ratio_sql, ltv_ratio
+from loanlens.functions.ratios import dti_ratio, duckdb_ratio_sql, exact_mean, ltv_ratio
 
 APPLICANTS = "applicant_profiles"
 APPLICATIONS = "loan_applications"
@@ -89,7 +89,7 @@ def _c(name: str) -> Callable[[], Column]:
 
 
 def _avg(name: str) -> Callable[[], Column]:
-    return lambda: F.avg(F.col(name).cast("double"))
+    return lambda: exact_mean(name)
 
 
 # The lending model: fields and metrics with their synonyms.
@@ -133,7 +133,7 @@ LENDING_MODEL = SemanticModel(
                ("number of applications", "total applications", "how many applications")),
         Metric("avg_loan_amount", APPLICATIONS, _avg("loan_amount"),
                ("average loan", "mean loan amount")),
-        Metric("avg_ltv_ratio", APPLICATIONS, lambda: F.avg(ltv_ratio().cast("double")),
+        Metric("avg_ltv_ratio", APPLICATIONS, lambda: exact_mean(ltv_ratio()),
                ("average LTV", "mean loan to value")),
         Metric("total_loan_amount", APPLICATIONS,
                lambda: F.sum("loan_amount").cast("decimal(24,2)"),

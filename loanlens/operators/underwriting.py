@@ -15,8 +15,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.functions.ratios import (LTV_SQL, dti_ratio, duckdb_ratio_sql, loan_to_income,
-                                       ltv_ratio, pct_half_up)
+from loanlens.functions.ratios import (LTV_SQL, dti_ratio, duckdb_ratio_sql, exact_mean,
+                                       loan_to_income, ltv_ratio, pct_half_up)
 from loanlens.operators.sizing import fits
 
 LIVE_STATUSES = ("Pending", "Approved")
@@ -185,12 +185,12 @@ def portfolio_risk_report(apps: DataFrame, people: DataFrame, logs: DataFrame) -
     grouped = base.groupBy("employment_type", "loan_purpose").agg(
         F.count_distinct("application_id").alias("total_applications"),
         F.sum("loan_amount").cast("decimal(24,2)").alias("total_exposure"),
-        F.avg(F.col("ltv_ratio").cast("double")).alias("avg_ltv_ratio"),
+        exact_mean("ltv_ratio").alias("avg_ltv_ratio"),
         F.sum(F.when(F.col("status") == "Declined", F.col("loan_amount"))
               .otherwise(F.lit(0))).cast("decimal(24,2)").alias("declined_exposure"),
         F.sum("n_logs").cast("long").alias("total_exceptions"))
     scores = (people.groupBy("employment_type")
-              .agg(F.avg(F.col("credit_score").cast("double")).alias("avg_credit_score")))
+              .agg(exact_mean("credit_score").alias("avg_credit_score")))
     report = grouped.join(scores, grouped.employment_type == scores.employment_type, "left") \
         .drop(scores.employment_type)
     ratio = F.when(F.col("total_exposure") != 0,
@@ -261,7 +261,7 @@ def ltv_band_distribution(apps: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("loan_rows"),
         F.count_distinct("application_id").alias("applications"),
         F.sum("loan_amount").cast("decimal(24,2)").alias("total_exposure"),
-        F.avg(F.col("ltv_ratio").cast("double")).alias("avg_ltv_ratio"))
+        exact_mean("ltv_ratio").alias("avg_ltv_ratio"))
 
 
 def rule_violation_summary(assessment: DataFrame) -> DataFrame:
