@@ -83,13 +83,14 @@ def read_stream(spark: SparkSession, tables_dir: str, name: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a table as a stream of landed files, with its declared schema.
 
-    A streaming file source watches a folder; when the table is a single file
-    the folder is its parent and a glob filter keeps only that file.
+    A streaming file source watches a folder; when the table is a single
+    local file the folder is its parent and a glob filter keeps only that
+    file. Tables on distributed storage are folders of files.
     """
     path = table_path(tables_dir, name)
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if os.path.isdir(path):
+    if "://" in path or os.path.isdir(path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))

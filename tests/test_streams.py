@@ -133,3 +133,39 @@ def test_health_stream_drops_only_late_spans(spark):
     # the late span may be dropped, the on-time one may not
     early = got["2026-03-02 10:00:00"]
     assert (early["requests"], early["p50_ms"]) in [(1, 100), (2, 200)]
+
+
+def test_alert_stream_restart_repeats_no_alert(spark):
+    require_utc(spark)
+    from loanlens.operators import monitoring as mon
+    from loanlens.operators import telemetry as tel
+    root = tempfile.mkdtemp(prefix="aw-")
+    land_e, land_m = os.path.join(root, "events"), os.path.join(root, "metering")
+    t = dt.datetime(2026, 3, 2, 10, 0)
+    rows = [span(t + dt.timedelta(minutes=m), duration=100, tool="ERROR" if m < 30 else None)
+            for m in range(0, 60, 10)]
+    _land(events(spark, rows[:3]), land_e, "part1")
+    _land(events(spark, rows[3:]), land_e, "part2")
+    _land(spark.createDataFrame([(t, t + dt.timedelta(hours=1), t.date(), "MORTGAGE_WH", D("5"), D("5"),
+                                  D("0"))], SCHEMAS["warehouse_metering"]), land_m, "part1")
+    baseline = spark.createDataFrame(
+        [(t, "A", 6, 100, 40, 100, 100, 0, D("0"), D("1.000000"))],
+        "baseline_captured_at timestamp_ntz, agent_name string, total_requests long, "
+        "latency_p50_ms long, latency_p95_ms long, latency_p99_ms long, latency_avg_ms long, "
+        "error_count long, error_rate_pct decimal(10,2), avg_daily_credits decimal(18,6)")
+    req, day, ckpt = (os.path.join(root, x) for x in ("req", "day", "ckpt"))
+    results = []
+    for _ in range(2):
+        q1, q2 = smon.start_alert_windows(_stream(spark, land_e, "agent_events"),
+                                          _stream(spark, land_m, "warehouse_metering"), req, day, ckpt,
+                                          available_now=True)
+        run_to_end(q1)
+        run_to_end(q2)
+        results.append(sorted(tuple(r) for r in smon.alerts_from_logs(spark, req, day, baseline).collect()))
+    assert results[0] == results[1]
+    typed = tel.agent_events_typed(events(spark, rows))
+    metering = spark.read.schema(SCHEMAS["warehouse_metering"]).parquet(os.path.join(land_m, "part1"))
+    want = sorted(tuple(r) for r in mon.window_alerts(mon.sliding_request_stats(typed),
+                                                      mon.daily_credit_stats(metering), baseline).collect())
+    assert results[0] == want and {r[0] for r in want} == {"latency_degradation", "error_spike",
+                                                           "cost_spike"}
