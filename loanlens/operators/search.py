@@ -77,8 +77,11 @@ def build_search_index(docs: DataFrame) -> DataFrame:
 
 
 def query_terms(queries: DataFrame) -> DataFrame:
-    """Distinct terms per query, tokenised as the index."""
-    return queries.select("query_id", "category_filter",
+    """Distinct terms per query, tokenised as the index, with the query's
+    filters (``category_filter``, and ``title_filter`` when the request table
+    has one)."""
+    title = F.col("title_filter") if "title_filter" in queries.columns else F.lit(None).cast("string")
+    return queries.select("query_id", "category_filter", title.alias("title_filter"),
                           F.explode(F.array_distinct(terms(F.col("query_text")))).alias("term"))
 
 
@@ -94,15 +97,17 @@ def bm25(index: DataFrame, queries: DataFrame, keys: Sequence[str] = ("doc_filen
          k1: float = K1, b: float = B) -> DataFrame:
     """Top ``k`` documents per query: ``(query_id, position, *keys, *carry, score)``.
 
-    A query's category filter, when not NULL, keeps only documents of that
-    category; the statistics always cover the whole index.
+    A query's category filter (and title filter, when given), when not NULL,
+    keeps only documents of that category (title); the statistics always
+    cover the whole index.
     """
     qt = query_terms(queries)
     qt = F.broadcast(qt) if fits(qt) else qt
     stats = F.broadcast(collection_stats(index, keys))
     cand = (index.join(qt, "term", "inner")
             .filter(F.col("category_filter").isNull()
-                    | (F.col("doc_category") == F.col("category_filter"))))
+                    | (F.col("doc_category") == F.col("category_filter")))
+            .filter(F.col("title_filter").isNull() | (F.col("doc_title") == F.col("title_filter"))))
     idf = F.log(F.lit(1.0) + (F.col("n_docs") - F.col("df") + F.lit(0.5)) / (F.col("df") + F.lit(0.5)))
     norm = F.lit(k1) * (F.lit(1 - b) + F.lit(b) * F.col("doc_length") / F.col("avgdl"))
     contrib = idf * F.col("tf") * F.lit(k1 + 1) / (F.col("tf") + norm)

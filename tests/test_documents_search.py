@@ -194,3 +194,12 @@ def test_scan_policy_files_reads_a_directory(spark):
     assert got == ["batch_1/credit_score_rules.pdf", "loan_purpose.pdf"]
     texts = {r["doc_filename"]: r["doc_content"] for r in docs.extract_documents(listed).collect()}
     assert texts["loan_purpose.pdf"] == "owner occupier"
+
+
+def test_title_filter(spark):
+    index = se.build_search_index(spark.createDataFrame(DOCS, DOC_SCHEMA))
+    qdf = spark.createDataFrame([(1, "loan value investment", None, "LTV Policy")],
+                                "query_id long, query_text string, category_filter string, "
+                                "title_filter string")
+    got = [r["doc_filename"] for r in se.search_documents(index, qdf).orderBy("position").collect()]
+    assert got == ["a.pdf", "d.pdf"]
