@@ -311,3 +311,29 @@ FROM (SELECT avg(CAST(credit_score AS DOUBLE)) AS avg_credit_score,
              count(DISTINCT CASE WHEN status = 'Pending' THEN application_id END) AS pending_count
       FROM loan_applications) l
 """
+
+# The default structured requests of the metric and field jobs, as SQL.
+_DTI = duckdb_ratio_sql("p.monthly_debt_obligations", "p.annual_income", 1200)
+_LTV_A = duckdb_ratio_sql("a.loan_amount", "a.property_value", 100)
+
+OWNER_OCCUPIER_METRICS_BY_EMPLOYMENT_SQL = f"""
+WITH oo AS (SELECT * FROM loan_applications WHERE loan_purpose = 'Owner-Occupier'),
+ppl AS (SELECT p.employment_type, avg(CAST(p.credit_score AS DOUBLE)) AS avg_credit_score
+        FROM applicant_profiles p
+        WHERE p.applicant_id IN (SELECT applicant_id FROM oo WHERE applicant_id IS NOT NULL)
+        GROUP BY 1),
+pairs AS (SELECT DISTINCT applicant_id, employment_type FROM applicant_profiles WHERE applicant_id IS NOT NULL),
+apps AS (SELECT pairs.employment_type, count(DISTINCT a.application_id) AS application_count,
+                avg(CAST({_LTV_A} AS DOUBLE)) AS avg_ltv_ratio,
+                CAST(sum(a.loan_amount) AS DECIMAL(24,2)) AS total_loan_amount
+         FROM oo a JOIN pairs ON a.applicant_id = pairs.applicant_id GROUP BY 1)
+SELECT coalesce(ppl.employment_type, apps.employment_type) AS employment_type, ppl.avg_credit_score,
+       apps.application_count, apps.avg_ltv_ratio, apps.total_loan_amount
+FROM ppl FULL OUTER JOIN apps ON ppl.employment_type IS NOT DISTINCT FROM apps.employment_type
+"""
+
+HIGH_LTV_FIELDS_SQL = f"""
+SELECT a.application_id, p.full_name, a.loan_purpose, a.status, {_LTV_A} AS ltv_ratio, {_DTI} AS dti_ratio
+FROM loan_applications a LEFT JOIN applicant_profiles p ON a.applicant_id = p.applicant_id
+WHERE {_LTV_A} > 80
+"""
