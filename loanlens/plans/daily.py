@@ -103,5 +103,6 @@ def run_daily(spark: SparkSession, tables_dir: str, out: str, as_of=None, role:
 
 
 def underwriting_daily_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The scheduled run over the tables, writing to a fresh folder of the work root."""
     return run_daily(spark, tables_dir, run_folder(spark, "underwriting_daily_run"),
                      as_of="2026-03-15 12:00:00")

@@ -29,19 +29,23 @@ def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def list_policy_files(spark: SparkSession, tables_dir: str, root: str = DEFAULT_ROOT) -> DataFrame:
+    """Policy files under the document root named *.pdf, with their relative path."""
     return _list(_files(spark, tables_dir), root).select("relative_path", "length",
                                                          "modification_time")
 
 
 def extract_documents(spark: SparkSession, tables_dir: str, decoder=None) -> DataFrame:
+    """Listed policy files as text (UTF-8 by default), with an error for files that fail."""
     return docs_op.extract_documents(_list(_files(spark, tables_dir)), decoder)
 
 
 def classify_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extracted documents with a title and category from their filename."""
     return docs_op.classify_documents(extract_documents(spark, tables_dir))
 
 
 def classified_files(files: DataFrame, decoder=None) -> DataFrame:
+    """List, extract and label landed policy files."""
     return docs_op.classify_documents(docs_op.extract_documents(_list(files), decoder))
 
 
@@ -57,6 +61,7 @@ def ingest_documents(files: DataFrame, out: str, decoder=None) -> DataFrame:
 
 
 def ingest_policy_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the policy document snapshot, quarantining files that fail extraction."""
     return ingest_documents(_files(spark, tables_dir), run_folder(spark, "policy_documents"))
 
 
@@ -67,24 +72,29 @@ def _ingested(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def chunk_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Overlapping 200-word passages of every ingested policy document."""
     return docs_op.chunk_documents(_ingested(spark, tables_dir))
 
 
 def build_search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The keyword index (postings with tf, document length and df) of the policy documents."""
     return se.build_search_index(_ingested(spark, tables_dir))
 
 
 def search_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top five policy documents per search request by BM25, honouring category filters."""
     index = se.build_search_index(_ingested(spark, tables_dir))
     return se.search_documents(index, read_table(spark, tables_dir, "search_requests"))
 
 
 def search_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top five policy passages per search request by BM25, honouring category filters."""
     passages = docs_op.chunk_documents(_ingested(spark, tables_dir))
     return se.search_passages(passages, read_table(spark, tables_dir, "search_requests"))
 
 
 def search_by_vector(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top five policy documents per request by cosine similarity of supplied embeddings."""
     vectors, queries = read_tables(spark, tables_dir, "doc_vectors", "search_requests")
     return se.search_by_vector(vectors, queries, classify_documents(spark, tables_dir))
 
@@ -119,6 +129,7 @@ def refresh_search_index(spark: SparkSession, tables_dir: str, cutoff=DEFAULT_CU
 
 
 def assess_with_policy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every rule violation with the best-matching policy document of its category."""
     apps, people, rules = read_tables(spark, tables_dir, "loan_applications",
                                       "applicant_profiles", "lending_rules")
     assessment = uw.evaluate_applications(apps, people, rules)

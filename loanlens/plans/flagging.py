@@ -45,18 +45,21 @@ def detect_ltv_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def current_application_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current status of every application from its records and the audit log."""
     apps = read_table(spark, tables_dir, "loan_applications")
     logs = read_table(spark, tables_dir, "exception_logs")
     return fl.current_application_status(apps, logs)
 
 
 def exception_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audit trail per flagged application id: counts, first and last flag, latest reason."""
     apps = read_table(spark, tables_dir, "loan_applications")
     logs = read_table(spark, tables_dir, "exception_logs")
     return fl.exception_history(logs, apps)
 
 
 def exception_review_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Applications under exception review, oldest flag first, with their loan figures."""
     apps = read_table(spark, tables_dir, "loan_applications")
     logs = read_table(spark, tables_dir, "exception_logs")
     return fl.exception_review_queue(apps, logs)

@@ -38,6 +38,7 @@ def governed_loan_applications(spark: SparkSession, tables_dir: str,
 
 def governed_compliance_breaches(spark: SparkSession, tables_dir: str,
                                  role: str = RESTRICTED_ROLE, as_of=None) -> DataFrame:
+    """The breach list as a restricted role computes it from governed data."""
     apps, people = read_tables(spark, tables_dir, "loan_applications", "applicant_profiles")
     return uw.compliance_breaches(gov.governed_loan_applications(apps, role),
                                   gov.governed_applicant_profiles(people, role), as_of=as_of)
@@ -45,6 +46,7 @@ def governed_compliance_breaches(spark: SparkSession, tables_dir: str,
 
 def governed_portfolio_risk_report(spark: SparkSession, tables_dir: str,
                                    role: str = RESTRICTED_ROLE) -> DataFrame:
+    """The risk report as a restricted role computes it from governed data."""
     apps, people, logs = read_tables(spark, tables_dir, "loan_applications",
                                      "applicant_profiles", "exception_logs")
     return uw.portfolio_risk_report(gov.governed_loan_applications(apps, role),
@@ -63,16 +65,19 @@ def _ingest(spark: SparkSession, conformed: DataFrame, job: str) -> DataFrame:
 
 
 def ingest_applicant_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate landed applicant rows; valid rows to the table, the rest quarantined."""
     raw = read_table(spark, tables_dir, "applicant_profiles")
     return _ingest(spark, ingest.conform(raw, ingest.APPLICANT_RULES), "ingest_applicant_profiles")
 
 
 def ingest_loan_applications(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate landed application rows, defaulting status; the rest quarantined."""
     raw = read_table(spark, tables_dir, "loan_applications")
     return _ingest(spark, ingest.conform(raw, ingest.APPLICATION_RULES), "ingest_loan_applications")
 
 
 def ingest_exception_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate landed audit rows, one per log id; the rest quarantined."""
     raw = read_table(spark, tables_dir, "exception_logs")
     return _ingest(spark, ingest.conform_exception_logs(raw), "ingest_exception_logs")
 
@@ -86,34 +91,42 @@ def _people(spark, tables_dir):
 
 
 def null_application_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loan application rows with a NULL application id."""
     return q.null_application_id(_apps(spark, tables_dir))
 
 
 def duplicate_application_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Application ids that occur on more than one row."""
     return q.duplicate_application_id(_apps(spark, tables_dir))
 
 
 def invalid_credit_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Applicant rows with a credit score outside 300-850."""
     return q.invalid_credit_score(_people(spark, tables_dir))
 
 
 def nonpositive_loan_amount(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loan application rows with an amount of zero or less."""
     return q.nonpositive_loan_amount(_apps(spark, tables_dir))
 
 
 def ltv_out_of_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loan applications whose unrounded LTV exceeds 100%."""
     return q.ltv_out_of_range(_apps(spark, tables_dir))
 
 
 def invalid_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loan applications with a status outside the four allowed values."""
     return q.invalid_status(_apps(spark, tables_dir))
 
 
 def orphan_applications(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loan applications whose applicant has no profile."""
     return q.orphan_applications(_apps(spark, tables_dir), _people(spark, tables_dir))
 
 
 def invalid_employment_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Applicant rows with an employment type other than PAYG or Self-Employed."""
     return q.invalid_employment_type(_people(spark, tables_dir))
 
 

@@ -22,11 +22,13 @@ def application_count_by_status(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def applicant_metrics_by_employment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean score, mean income and applicant count by employment type."""
     return _mq(LENDING_MODEL, _tables(spark, tables_dir),
                ["avg_credit_score", "avg_annual_income", "applicant_count"], by=["employment_type"])
 
 
 def loan_metrics_by_purpose_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Application counts, loan means and totals, mean LTV and pending count by purpose and status."""
     return _mq(LENDING_MODEL, _tables(spark, tables_dir),
                ["application_count", "avg_loan_amount", "total_loan_amount", "avg_ltv_ratio",
                 "pending_count"], by=["loan_purpose", "status"])

@@ -24,50 +24,62 @@ def _metering(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def agent_events_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The assistant's spans with typed attribute columns."""
     return _typed(spark, tables_dir)
 
 
 def agent_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latency and outcome of every assistant request span."""
     return tel.agent_latency(_typed(spark, tables_dir))
 
 
 def agent_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Assistant spans that failed in the agent, a custom tool or a SQL tool."""
     return tel.agent_errors(_typed(spark, tables_dir))
 
 
 def agent_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credit use of the assistant's warehouse, newest first."""
     return tel.agent_cost(_metering(spark, tables_dir))
 
 
 def agent_tool_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily calls per assistant tool span."""
     return tel.agent_tool_usage(_typed(spark, tables_dir))
 
 
 def agent_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Root request spans with message and response previews."""
     return tel.agent_quality(_typed(spark, tables_dir))
 
 
 def request_traces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One summary per assistant request: latency, outcome, tool calls and failures."""
     return tel.request_traces(_typed(spark, tables_dir))
 
 
 def user_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per assistant user: requests, errors, latency percentiles, first and last activity."""
     return tel.user_activity(_typed(spark, tables_dir))
 
 
 def daily_agent_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily assistant traffic, errors and p95 latency beside warehouse credits."""
     return tel.daily_agent_summary(_typed(spark, tables_dir), _metering(spark, tables_dir))
 
 
 def latency_percentiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate hourly latency percentiles of assistant requests."""
     return tel.latency_percentiles_approx(_typed(spark, tables_dir))
 
 
 def distinct_users_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct users per day and agent."""
     return tel.distinct_users_approx(read_table(spark, tables_dir, "agent_events"))
 
 
 def compute_baseline(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The performance baseline at as_of (not stored)."""
     return mon.baseline_metrics(_typed(spark, tables_dir), _metering(spark, tables_dir), as_of)
 
 
@@ -86,27 +98,33 @@ def health_check(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> D
 
 
 def latency_alert(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Alert when the last hour's p95 latency exceeds twice the baseline's."""
     typed = _typed(spark, tables_dir)
     return mon.latency_alert(typed, compute_baseline(spark, tables_dir, as_of), as_of)
 
 
 def error_alert(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Alert when more than 10% of at least 3 last-hour requests failed."""
     return mon.error_alert(_typed(spark, tables_dir), as_of)
 
 
 def cost_alert(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Alert when the last 24 hours of warehouse credits exceed twice the baseline mean."""
     return mon.cost_alert(_metering(spark, tables_dir),
                           compute_baseline(spark, tables_dir, as_of), as_of)
 
 
 def health_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Health figures for every clock hour with request traffic."""
     return mon.health_windows(_typed(spark, tables_dir))
 
 
 def alert_windows(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Latency and error alerts over sliding hours and cost alerts per day, replayed."""
     return mon.alert_windows(_typed(spark, tables_dir), _metering(spark, tables_dir),
                              compute_baseline(spark, tables_dir, as_of))
 
 
 def tool_error_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily calls and failure share per assistant tool span."""
     return tel.tool_error_rates(_typed(spark, tables_dir))

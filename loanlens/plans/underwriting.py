@@ -15,6 +15,7 @@ from loanlens.sources.tables import read_table, read_tables
 
 
 def application_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every application joined to its applicant, with LTV and DTI."""
     apps, people = read_tables(spark, tables_dir, "loan_applications", "applicant_profiles")
     return uw.application_metrics(apps, people)
 
@@ -26,36 +27,43 @@ def compliance_breaches(spark: SparkSession, tables_dir: str, as_of=None) -> Dat
 
 
 def compliance_breaches_full(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Live applications breaking any of the four lending rules."""
     apps, people = read_tables(spark, tables_dir, "loan_applications", "applicant_profiles")
     return uw.compliance_breaches(apps, people, as_of=as_of, full_rules=True)
 
 
 def evaluate_applications(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every application against each applicable lending rule, with a verdict."""
     apps, people, rules = read_tables(spark, tables_dir, "loan_applications",
                                       "applicant_profiles", "lending_rules")
     return uw.evaluate_applications(apps, people, rules)
 
 
 def portfolio_risk_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Portfolio risk by employment type and loan purpose."""
     apps, people, logs = read_tables(spark, tables_dir, "loan_applications",
                                      "applicant_profiles", "exception_logs")
     return uw.portfolio_risk_report(apps, people, logs)
 
 
 def high_ltv_applications(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Applications above 80% LTV with the applicant's DTI."""
     apps, people = read_tables(spark, tables_dir, "loan_applications", "applicant_profiles")
     return uw.high_ltv_applications(apps, people)
 
 
 def applicant_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live loans, exposure and highest LTV per applicant."""
     apps = read_table(spark, tables_dir, "loan_applications")
     people = read_table(spark, tables_dir, "applicant_profiles")
     return uw.applicant_exposure(apps, people)
 
 
 def ltv_band_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Applications and exposure per loan purpose and LTV band."""
     return uw.ltv_band_distribution(read_table(spark, tables_dir, "loan_applications"))
 
 
 def rule_violation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Assessed rows, violations and violation rate per lending rule."""
     return uw.rule_violation_summary(evaluate_applications(spark, tables_dir))

@@ -31,12 +31,18 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "loanlens",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """Create or reuse a session with the settings the jobs expect."""
-    builder = (SparkSession.builder.master(master).appName(app_name)
-               .config("spark.ui.enabled", "false")
-               .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
+def build_session(master: str | None = "local[*]", app_name: str = "loanlens",
+                  shuffle_partitions: int | None = 8, extra: dict | None = None) -> SparkSession:
+    """Create or reuse a session with the settings the jobs expect.
+
+    ``master=None`` keeps the master that the launcher (spark-submit) set;
+    ``shuffle_partitions=None`` keeps the cluster's setting.
+    """
+    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    if master is not None:
+        builder = builder.master(master)
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in {**RECOMMENDED_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
