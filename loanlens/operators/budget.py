@@ -62,7 +62,7 @@ def spend_by_time(charged: DataFrame) -> DataFrame:
             .agg(F.sum("credits_used").alias("credits")))
 
 
-def _first_crossings(spend: DataFrame, limits: DataFrame) -> DataFrame:
+def first_crossings(spend: DataFrame, limits: DataFrame) -> DataFrame:
     """The first start time per budget, month and action at which month-to-date
     spend reaches the action's threshold, with the spend at that time.
 
@@ -107,22 +107,33 @@ def _first_crossings(spend: DataFrame, limits: DataFrame) -> DataFrame:
                     "spending_limit"))
 
 
-def decisions_from_spend(spend: DataFrame, limits: DataFrame) -> DataFrame:
-    """Budget decisions from per-time spend ``(budget_name, budget_month, start_time, credits)``."""
-    crossings = _first_crossings(spend, limits)
-    span = (spend.groupBy("budget_name")
+def reinstatements(months: DataFrame, limits: DataFrame) -> DataFrame:
+    """``reinstate`` rows at the start of every month after a budget's first
+    active month, through its last; ``months`` holds ``(budget_name,
+    budget_month)`` of active months."""
+    span = (months.groupBy("budget_name")
             .agg(F.min("budget_month").alias("first"), F.max("budget_month").alias("last"))
             .join(limits, "budget_name", "inner"))
-    months = span.filter(F.col("last") > F.col("first")).select(
+    later = span.filter(F.col("last") > F.col("first")).select(
         "budget_name", "spending_limit",
         F.explode(F.sequence(F.add_months("first", 1), F.col("last"), F.expr("INTERVAL 1 MONTH")))
         .alias("budget_month"))
-    reinstate = months.select(
+    return later.select(
         "budget_name", F.lit("reinstate").alias("action"),
         F.col("budget_month").cast("timestamp_ntz").alias("action_ts"), "budget_month",
         F.lit(0).cast("decimal(38,6)").alias("spend_to_date"), "spending_limit")
-    return crossings.select(*DECISION_COLUMNS).unionByName(reinstate.select(*DECISION_COLUMNS)) \
-        .withColumn("spending_limit", F.col("spending_limit").cast("decimal(12,2)"))
+
+
+def as_decisions(df: DataFrame) -> DataFrame:
+    return df.select(*DECISION_COLUMNS).withColumn(
+        "spending_limit", F.col("spending_limit").cast("decimal(12,2)"))
+
+
+def decisions_from_spend(spend: DataFrame, limits: DataFrame) -> DataFrame:
+    """Budget decisions from per-time spend ``(budget_name, budget_month, start_time, credits)``."""
+    crossings = first_crossings(spend, limits)
+    reinstate = reinstatements(spend.select("budget_name", "budget_month"), limits)
+    return as_decisions(crossings).unionByName(as_decisions(reinstate))
 
 
 def budget_status(metering: DataFrame, resource_tags: DataFrame, budget_tags: DataFrame) -> DataFrame:

@@ -9,8 +9,9 @@ date as the original, so only the batch's own date partitions are read.
 
 ``start_budget_stream`` keeps month-to-date spend in a ledger of charged
 credits per budget and start time, written per batch. After each batch the
-decisions of the budgets it touched are recomputed from the ledger and
-restated; the current decisions of a budget are those of its latest batch.
+crossings of the months it touched are recomputed from those months' ledger
+rows, and the reinstatements of the budgets it touched from their active
+months; the current decisions are the latest restatement of each.
 The result equals the batch decisions over the same rows whatever the batch
 boundaries, and a replayed batch rewrites its own folder only.
 """
@@ -91,17 +92,30 @@ LEDGER_SCHEMA = ("budget_name string, budget_month date, start_time timestamp_nt
 def budget_batch(batch: DataFrame, batch_id: int, resource_tags: DataFrame,
                  budget_tags: DataFrame, ledger_path: str, decisions_path: str) -> None:
     """Add one micro-batch of metering to the ledger and restate the decisions
-    of the budgets it touched."""
+    it can change.
+
+    Crossings are recomputed only for the (budget, month) pairs the batch
+    touched, from those months' ledger rows; reinstatements only for the
+    budgets it touched, from their active months. Adding spend can move a
+    crossing earlier or add one, never remove one, so each restated group
+    replaces its earlier version (see ``current_decisions``).
+    """
     spend = bd.spend_by_time(bd.charged_rows(batch, resource_tags, budget_tags))
     write_batch(spend, ledger_path, batch_id)
     spark = batch.sparkSession
     ledger = read_or_empty(spark, ledger_path, LEDGER_SCHEMA).filter(F.col("batch_id") <= batch_id)
-    touched = ledger.filter(F.col("batch_id") == batch_id).select("budget_name").distinct()
-    history = (ledger.join(touched, "budget_name", "left_semi")
+    touched = ledger.filter(F.col("batch_id") == batch_id).select("budget_name", "budget_month").distinct()
+    history = (ledger.join(touched, ["budget_name", "budget_month"], "left_semi")
                .groupBy("budget_name", "budget_month", "start_time")
                .agg(F.sum("credits").alias("credits")))
-    decisions = bd.decisions_from_spend(history, bd.budget_limits(budget_tags))
-    write_batch(decisions, decisions_path, batch_id)
+    limits = bd.budget_limits(budget_tags)
+    crossings = bd.as_decisions(bd.first_crossings(history, limits)) \
+        .withColumn("decision_group", F.lit("crossing"))
+    active = (ledger.join(touched.select("budget_name").distinct(), "budget_name", "left_semi")
+              .select("budget_name", "budget_month").distinct())
+    reinstate = bd.as_decisions(bd.reinstatements(active, limits)) \
+        .withColumn("decision_group", F.lit("reinstate"))
+    write_batch(crossings.unionByName(reinstate), decisions_path, batch_id)
 
 
 def start_budget_stream(metering: DataFrame, resource_tags: DataFrame, budget_tags: DataFrame,
@@ -117,13 +131,20 @@ def start_budget_stream(metering: DataFrame, resource_tags: DataFrame, budget_ta
 
 
 DECISIONS_SCHEMA = ("budget_name string, action string, action_ts timestamp_ntz, budget_month date, "
-                    "spend_to_date decimal(38,6), spending_limit decimal(12,2), batch_id long")
+                    "spend_to_date decimal(38,6), spending_limit decimal(12,2), "
+                    "decision_group string, batch_id long")
 
 
 def current_decisions(spark: SparkSession, decisions_path: str) -> DataFrame:
-    """Current budget decisions: every budget's rows from its latest batch."""
-    return latest_batch_rows(read_or_empty(spark, decisions_path, DECISIONS_SCHEMA),
-                             ["budget_name"]).select(*bd.DECISION_COLUMNS)
+    """Current budget decisions: crossings of every (budget, month) from the
+    latest batch that restated that month, reinstatements of every budget
+    from the latest batch that touched the budget."""
+    rows = read_or_empty(spark, decisions_path, DECISIONS_SCHEMA)
+    crossings = latest_batch_rows(rows.filter(F.col("decision_group") == "crossing"),
+                                  ["budget_name", "budget_month"])
+    reinstate = latest_batch_rows(rows.filter(F.col("decision_group") == "reinstate"),
+                                  ["budget_name"])
+    return crossings.unionByName(reinstate).select(*bd.DECISION_COLUMNS)
 
 
 # Reference query in DuckDB SQL: typed spans, one per re-delivered span.
