@@ -42,13 +42,20 @@ def start_compliance_stream(applications: DataFrame, people: DataFrame, sink: st
     return with_trigger(writer, processing_time, available_now).start(sink)
 
 
-def ltv_batch(batch: DataFrame, batch_id: int, known_applications: Callable[[], DataFrame],
+def ltv_batch(batch: DataFrame, batch_id: int,
+              known_applications: Callable[[], DataFrame] | None,
               audit_path: str, status_path: str) -> None:
-    """Detect and flag one micro-batch of arriving applications."""
+    """Detect and flag one micro-batch of arriving applications.
+
+    Arriving rows are rows of the application table, so their own ids are
+    known; ``known_applications``, when given, adds the ids of a table the
+    stream does not read.
+    """
     violations = fl.detect_ltv_violations(batch)
     requests = fl.violations_as_requests(violations, requested_at=None)
-    known = known_applications().select("application_id") \
-        .unionByName(batch.select("application_id"))
+    known = batch.select("application_id")
+    if known_applications is not None:
+        known = known.unionByName(known_applications().select("application_id"))
     result = fl.flag_exceptions(requests, known, run_id=f"ltv-monitor-{batch_id}",
                                 logged_at=None)
     logs = result.new_logs.withColumn("logged_at", F.localtimestamp())
@@ -57,15 +64,18 @@ def ltv_batch(batch: DataFrame, batch_id: int, known_applications: Callable[[],
                 status_path, batch_id)
 
 
-def start_ltv_monitor(applications: DataFrame, known_applications: Callable[[], DataFrame],
+def start_ltv_monitor(applications: DataFrame,
+                      known_applications: Callable[[], DataFrame] | None,
                       audit_path: str, status_path: str, checkpoint: str,
                       processing_time: str | None = LTV_MONITOR_INTERVAL,
                       available_now: bool = False) -> StreamingQuery:
     """Flag arriving Pending applications over 90% LTV, every 5 minutes by default.
 
-    ``known_applications`` returns the current application table; it is read
-    at every micro-batch, so ids landed since the start are known. Batches
-    run only when new files have landed.
+    Each batch's work is proportional to the batch: detection runs on the
+    arriving rows, and their ids are known by construction. Pass
+    ``known_applications`` (a function returning a table, read at every
+    micro-batch) only when flags may target ids landed elsewhere. Batches run
+    only when new files have landed.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
         ltv_batch(batch, batch_id, known_applications, audit_path, status_path)
