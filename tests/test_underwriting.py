@@ -142,3 +142,34 @@ def test_copies_are_numbered_across_chunks(spark, monkeypatch):
     df = spark.createDataFrame([("a",)] * 10 + [("b",)] * 3 + [("c",)], "k string")
     out = sorted((r["k"], r["_occurrence"]) for r in fl.numbered_copies(df, ["k"]).collect())
     assert out == [("a", i) for i in range(1, 11)] + [("b", i) for i in range(1, 4)] + [("c", 1)]
+
+
+def test_rule_matching_without_broadcast_agrees(spark, monkeypatch):
+    rules = spark.createDataFrame(
+        [("LTV-OO", "ltv_ratio", ">", D("90.00"), "Owner-Occupier", None, "LTV Limits"),
+         ("DTI-ALL", "dti_ratio", ">", D("40.00"), None, None, "DTI Thresholds"),
+         ("CS-SE", "credit_score", "<", D("680.00"), None, "Self-Employed", "Credit Score Rules"),
+         ("X-BOTH", "loan_to_income", ">", D("5.00"), "Investment", "Self-Employed", None)],
+        "rule_id string, metric string, op string, threshold decimal(10,2), loan_purpose string, "
+        "employment_type string, doc_category string")
+    apps, people = er.loans(spark), er.applicants(spark)
+    broadcast = sorted(uw.evaluate_applications(apps, people, rules).collect())
+    monkeypatch.setattr(uw, "fits", lambda df, max_rows=0: False)
+    shuffled = sorted(uw.evaluate_applications(apps, people, rules).collect())
+    assert broadcast == shuffled and len(broadcast) > 0
+    assert ("L6", "X-BOTH") in {(r["application_id"], r["rule_id"]) for r in shuffled}
+
+
+def test_flagging_without_broadcast_agrees(spark, monkeypatch):
+    import datetime as dt
+    at = dt.datetime(2026, 1, 6)
+    requests = spark.createDataFrame(
+        [(1, "L8", "made-up reason", "tester", at), (2, "NOPE", None, "tester", at), (3, None, "r", "t", at)],
+        "request_id long, application_id string, reason string, requested_by string, "
+        "requested_at timestamp_ntz")
+    apps = er.loans(spark)
+    narrowed = sorted(fl.flag_exceptions(requests, apps).outcomes.collect())
+    monkeypatch.setattr(fl, "fits", lambda df, max_rows=0: False)
+    full = sorted(fl.flag_exceptions(requests, apps).outcomes.collect())
+    assert narrowed == full
+    assert [r["flagged"] for r in sorted(full, key=lambda r: r["request_id"])] == [True, False, False]
