@@ -16,7 +16,7 @@ from loanlens.operators import documents as docs_op
 from loanlens.operators import search as se
 from loanlens.operators import underwriting as uw
 from loanlens.session import run_folder
-from loanlens.sources.files import DEFAULT_ROOT, list_policy_files as _list
+from loanlens.sources.files import DEFAULT_ROOT, list_policy_files as _list, scan_policy_files
 from loanlens.sources.sinks import snapshot, write_snapshot
 from loanlens.sources.tables import read_table, read_tables
 
@@ -135,3 +135,25 @@ def assess_with_policy(spark: SparkSession, tables_dir: str) -> DataFrame:
     assessment = uw.evaluate_applications(apps, people, rules)
     index = se.build_search_index(_ingested(spark, tables_dir))
     return se.assess_with_policy(assessment, index, rules.select("doc_category"))
+
+
+def refresh_index_from_directory(spark: SparkSession, docs_root: str, stored_index: str,
+                                 new_index: str, since: str, decoder=None) -> DataFrame:
+    """Refresh a stored index from a directory of policy files.
+
+    Only files modified after ``since`` (``YYYY-MM-DDTHH:mm:ss``) are opened;
+    the current file names come from a listing that never reads contents
+    (the binary file source reads content only when it is selected).
+    """
+    root = docs_root if docs_root.endswith("/") else docs_root + "/"
+    changed_files = scan_policy_files(spark, root, modified_after=since)
+    changed = classified_files_under(changed_files, root, decoder).filter(F.col("error").isNull())
+    current = (scan_policy_files(spark, root).select("path")
+               .select(F.substring(F.col("path"), len(root) + 1, 1 << 30).alias("doc_filename")))
+    index = spark.read.parquet(stored_index)
+    return snapshot(se.refresh_search_index(index, changed, current), new_index)
+
+
+def classified_files_under(files: DataFrame, root: str, decoder=None) -> DataFrame:
+    """List (under ``root``), extract and label scanned policy files."""
+    return docs_op.classify_documents(docs_op.extract_documents(_list(files, root), decoder))

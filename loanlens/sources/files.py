@@ -16,11 +16,21 @@ DEFAULT_ROOT = "/landing/policy_docs/"
 DEFAULT_SUFFIX = ".pdf"
 
 
-def scan_policy_files(spark: SparkSession, root: str, glob: str = "*.pdf") -> DataFrame:
+def scan_policy_files(spark: SparkSession, root: str, glob: str = "*.pdf",
+                      modified_after: str | None = None) -> DataFrame:
     """Files under ``root`` (recursively) whose names match ``glob``, as
-    ``(path, modification_time, length, content)``."""
-    df = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
-          .option("recursiveFileLookup", "true").load(root))
+    ``(path, modification_time, length, content)``.
+
+    ``modified_after`` (``YYYY-MM-DDTHH:mm:ss``, in the session time zone)
+    keeps only files changed since then; the file listing applies it, so
+    unchanged files are never opened, which is how an index refresh re-reads
+    only what changed.
+    """
+    reader = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
+              .option("recursiveFileLookup", "true"))
+    if modified_after is not None:
+        reader = reader.option("modifiedAfter", modified_after)
+    df = reader.load(root)
     return df.select("path", F.col("modificationTime").cast("timestamp_ntz").alias("modification_time"),
                      "length", "content")
 

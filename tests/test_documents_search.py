@@ -214,3 +214,49 @@ def test_search_without_broadcast_agrees(spark, monkeypatch):
     monkeypatch.setattr(se, "fits", lambda df, max_rows=0: False)
     large = sorted(se.search_documents(index, qdf).collect())
     assert small == large and len(small) > 0
+
+
+def test_scan_only_recently_modified_files(spark):
+    import os
+    import tempfile
+    import time
+    from loanlens.sources.files import scan_policy_files
+    root = tempfile.mkdtemp(prefix="docs-")
+    old, new = os.path.join(root, "old_credit_score.pdf"), os.path.join(root, "new_loan_purpose.pdf")
+    for path in (old, new):
+        with open(path, "wb") as fh:
+            fh.write(b"made-up policy text")
+    now = time.time()
+    os.utime(old, (now - 86400 * 10, now - 86400 * 10))
+    os.utime(new, (now, now))
+    cutoff = time.strftime("%Y-%m-%dT%H:%M:%S", time.gmtime(now - 86400))
+    got = [os.path.basename(r["path"]) for r in scan_policy_files(spark, root, modified_after=cutoff).collect()]
+    assert got == ["new_loan_purpose.pdf"]
+
+
+def test_refresh_from_directory_equals_rebuild(spark):
+    import os
+    import tempfile
+    import time
+    from loanlens.plans.documents import classified_files_under, refresh_index_from_directory
+    from loanlens.sources.files import scan_policy_files
+    root = tempfile.mkdtemp(prefix="docs-")
+    now = time.time()
+    texts = {"a_credit_score.pdf": b"score minimum six twenty", "b_loan_purpose.pdf": b"owner occupier only",
+             "c_loan_to_value.pdf": b"investment eighty percent"}  # made-up policy texts
+    for name, body in texts.items():
+        with open(os.path.join(root, name), "wb") as fh:
+            fh.write(body)
+        os.utime(os.path.join(root, name), (now - 86400 * 5, now - 86400 * 5))
+    prefix = "file:" + root + "/"
+    stored = os.path.join(tempfile.mkdtemp(prefix="idx-"), "v1")
+    first = classified_files_under(scan_policy_files(spark, root), prefix).filter("error IS NULL")
+    se.build_search_index(first).write.parquet(stored)
+    with open(os.path.join(root, "b_loan_purpose.pdf"), "wb") as fh:
+        fh.write(b"owner occupier and refinance")  # changed today
+    os.remove(os.path.join(root, "c_loan_to_value.pdf"))  # a file this test made
+    since = time.strftime("%Y-%m-%dT%H:%M:%S", time.gmtime(now - 86400))
+    refreshed = refresh_index_from_directory(spark, prefix, stored, stored.replace("v1", "v2"), since)
+    rebuilt = se.build_search_index(
+        classified_files_under(scan_policy_files(spark, root), prefix).filter("error IS NULL"))
+    assert sorted(refreshed.collect()) == sorted(rebuilt.collect())
