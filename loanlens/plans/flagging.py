@@ -17,12 +17,14 @@ def flag_exceptions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Appends one audit row per known request to ``exception_logs`` and records
     the flagged ids (whose status becomes Exception Review) under this run's
-    folder; returns one outcome per request.
+    folder; returns one outcome per request. Log ids hash the request and its
+    copy number, so running the job again on the same requests gives the
+    same ids.
     """
     requests = read_table(spark, tables_dir, "flag_requests")
     apps = read_table(spark, tables_dir, "loan_applications")
     out = run_folder(spark, "flag_exceptions")
-    result = fl.flag_exceptions(requests, apps, run_id=os.path.basename(out))
+    result = fl.flag_exceptions(requests, apps, run_id="flag-requests")
     append_rows(result.new_logs, os.path.join(out, "exception_logs"))
     append_rows(result.flagged_ids, os.path.join(out, "flagged_applications"))
     return result.outcomes
@@ -39,7 +41,7 @@ def detect_ltv_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_folder(spark, "detect_ltv_violations")
     violations = fl.detect_ltv_violations(apps)
     result = fl.flag_exceptions(fl.violations_as_requests(violations), apps,
-                                run_id=os.path.basename(out))
+                                run_id="ltv-detection")
     append_rows(result.new_logs, os.path.join(out, "exception_logs"))
     return violations
 
