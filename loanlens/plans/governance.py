@@ -37,7 +37,7 @@ def governed_loan_applications(spark: SparkSession, tables_dir: str,
 
 
 def governed_compliance_breaches(spark: SparkSession, tables_dir: str,
-                                 role: str = RESTRICTED_ROLE, as_of=None) -> DataFrame:
+                                 role: str = RESTRICTED_ROLE, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The breach list as a restricted role computes it from governed data."""
     apps, people = read_tables(spark, tables_dir, "loan_applications", "applicant_profiles")
     return uw.compliance_breaches(gov.governed_loan_applications(apps, role),

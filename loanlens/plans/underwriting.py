@@ -13,6 +13,10 @@ from loanlens.operators import underwriting as uw
 from loanlens.sources.sinks import publish
 from loanlens.sources.tables import read_table, read_tables
 
+# Run time stamped on breach lists when the caller gives none, so that a
+# replayed run reproduces its output exactly; scheduled runs pass their time.
+DEFAULT_AS_OF = "2026-03-15 12:00:00"
+
 
 def application_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every application joined to its applicant, with LTV and DTI."""
@@ -20,13 +24,13 @@ def application_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return uw.application_metrics(apps, people)
 
 
-def compliance_breaches(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+def compliance_breaches(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Shipped breach list, published as the temporary view ``compliance_breaches``."""
     apps, people = read_tables(spark, tables_dir, "loan_applications", "applicant_profiles")
     return publish(uw.compliance_breaches(apps, people, as_of=as_of), "compliance_breaches")
 
 
-def compliance_breaches_full(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+def compliance_breaches_full(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Live applications breaking any of the four lending rules."""
     apps, people = read_tables(spark, tables_dir, "loan_applications", "applicant_profiles")
     return uw.compliance_breaches(apps, people, as_of=as_of, full_rules=True)
