@@ -155,5 +155,5 @@ _CHECK_SQL = {
 
 QUALITY_RUN_SQL = " UNION ALL ".join(
     f"SELECT '{CHECK_TABLES[name]}' AS table_name, '{name}' AS check_name, "
-    f"CAST(violations AS BIGINT) AS measured_value, CAST(NULL AS TIMESTAMP) AS measured_at "
+    f"CAST(violations AS BIGINT) AS measured_value, TIMESTAMP '2026-03-15 12:00:00' AS measured_at "
     f"FROM ({sql})" for name, sql in _CHECK_SQL.items())

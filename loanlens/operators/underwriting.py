@@ -303,7 +303,7 @@ SELECT application_id, applicant_id, full_name, loan_amount, property_value, loa
        list_filter([CASE WHEN b1 THEN 'LTV_BREACH' END, CASE WHEN b2 THEN 'DTI_BREACH' END,
                     CASE WHEN b3 THEN 'CREDIT_SCORE_BREACH' END,
                     CASE WHEN b4 THEN 'INCOME_MULTIPLE_BREACH' END], lambda x: x IS NOT NULL) AS breach_flags,
-       CAST(NULL AS TIMESTAMP) AS flagged_at
+       TIMESTAMP '2026-03-15 12:00:00' AS flagged_at
 FROM f WHERE b1 OR b2 OR b3 OR b4
 """
 
