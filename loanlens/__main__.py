@@ -16,6 +16,8 @@ import argparse
 import inspect
 import sys
 
+from pyspark.sql import DataFrame
+
 from loanlens.plans import budget, daily, documents, flagging, governance, metrics, monitoring, streams
 from loanlens.plans import underwriting
 
@@ -30,8 +32,10 @@ def jobs() -> dict[str, object]:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue
-            params = list(inspect.signature(fn).parameters.values())
-            if ([p.name for p in params[:2]] == ["spark", "tables_dir"]
+            sig = inspect.signature(fn)
+            params = list(sig.parameters.values())
+            if (sig.return_annotation in ("DataFrame", DataFrame)
+                    and [p.name for p in params[:2]] == ["spark", "tables_dir"]
                     and all(p.default is not inspect.Parameter.empty for p in params[2:])):
                 out[name] = fn
     return out

@@ -136,3 +136,21 @@ def quality_run(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> Da
     path = os.path.join(run_folder(spark, "quality_run"), "quality_results")
     append_rows(measured, path)
     return spark.read.schema(measured.schema).parquet(path)
+
+
+def register_governed_views(spark: SparkSession, tables_dir: str, role: str = RESTRICTED_ROLE,
+                            suffix: str = "") -> list[str]:
+    """Register every table as a temporary view as ``role`` may see it, so SQL
+    users and downstream jobs of the session read governed data only.
+
+    Tables without policies are registered unchanged. Returns the view names.
+    """
+    from loanlens.sources.tables import SCHEMAS, table_path
+    names = []
+    for table in SCHEMAS:
+        if not os.path.exists(table_path(tables_dir, table)) and "://" not in tables_dir:
+            continue
+        view = table + suffix
+        gov.apply_policies(read_table(spark, tables_dir, table), table, role).createOrReplaceTempView(view)
+        names.append(view)
+    return names

@@ -88,3 +88,14 @@ def test_ingest_applications_defaults_status(spark):
     apps = spark.createDataFrame(rows, SCHEMAS["loan_applications"])
     row = ingest.conform(apps, ingest.APPLICATION_RULES).first()
     assert row["status"] == "Pending" and row["valid"] is True
+
+
+def test_governed_views_for_sql_users(spark):
+    from loanlens.plans.governance import register_governed_views
+    from tests.support import data_dir
+    views = register_governed_views(spark, data_dir("sf0.001"), "MORTGAGE_AGENT_USER", suffix="_gov")
+    assert "loan_applications_gov" in views and "applicant_profiles_gov" in views
+    names = spark.sql("SELECT DISTINCT full_name FROM applicant_profiles_gov").collect()
+    assert [r[0] for r in names] == ["***MASKED***"]
+    purposes = spark.sql("SELECT DISTINCT loan_purpose, status FROM loan_applications_gov").collect()
+    assert {r[0] for r in purposes} == {"Owner-Occupier"} and {r[1] for r in purposes} <= {"Pending", "Approved"}
