@@ -38,32 +38,32 @@ APPLICANT_ROW_CHECKS = {
 }
 
 
-def _one(df: DataFrame, name: str, cond: Column) -> DataFrame:
+def _one(df: DataFrame, cond: Column) -> DataFrame:
     return df.agg(_count_if(cond).alias("violations"))
 
 
 def null_application_id(apps: DataFrame) -> DataFrame:
-    return _one(apps, "null_application_id", APPLICATION_ROW_CHECKS["null_application_id"]())
+    return _one(apps, APPLICATION_ROW_CHECKS["null_application_id"]())
 
 
 def nonpositive_loan_amount(apps: DataFrame) -> DataFrame:
-    return _one(apps, "nonpositive_loan_amount", APPLICATION_ROW_CHECKS["nonpositive_loan_amount"]())
+    return _one(apps, APPLICATION_ROW_CHECKS["nonpositive_loan_amount"]())
 
 
 def ltv_out_of_range(apps: DataFrame) -> DataFrame:
-    return _one(apps, "ltv_out_of_range", APPLICATION_ROW_CHECKS["ltv_out_of_range"]())
+    return _one(apps, APPLICATION_ROW_CHECKS["ltv_out_of_range"]())
 
 
 def invalid_status(apps: DataFrame) -> DataFrame:
-    return _one(apps, "invalid_status", APPLICATION_ROW_CHECKS["invalid_status"]())
+    return _one(apps, APPLICATION_ROW_CHECKS["invalid_status"]())
 
 
 def invalid_credit_score(people: DataFrame) -> DataFrame:
-    return _one(people, "invalid_credit_score", APPLICANT_ROW_CHECKS["invalid_credit_score"]())
+    return _one(people, APPLICANT_ROW_CHECKS["invalid_credit_score"]())
 
 
 def invalid_employment_type(people: DataFrame) -> DataFrame:
-    return _one(people, "invalid_employment_type", APPLICANT_ROW_CHECKS["invalid_employment_type"]())
+    return _one(people, APPLICANT_ROW_CHECKS["invalid_employment_type"]())
 
 
 def duplicate_application_id(apps: DataFrame) -> DataFrame:
