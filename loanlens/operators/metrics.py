@@ -185,8 +185,9 @@ def _rows(table: str, tables: dict[str, DataFrame], dims: list[Field], filters)
     ``(applicant_id, dims...)`` pairs joined on the key, so every row of
     ``table`` appears once per distinct combination of the other side.
     """
-    own = [d for d in dims if d.source_table == table]
-    other = [d for d in dims if d.source_table != table]
+    # the join key exists in both tables; it resolves to the metric's own table
+    own = [d for d in dims if d.source_table == table or d.name == JOIN_KEY]
+    other = [d for d in dims if d not in own]
     own_f = [(f, op, v) for f, op, v in filters if f.source_table == table]
     other_f = [(f, op, v) for f, op, v in filters if f.source_table != table]
     base = tables[table]

@@ -49,3 +49,12 @@ def test_unknown_names_are_rejected(spark):
         metric_query(LENDING_MODEL, _tables(spark), ["no such metric"])
     with pytest.raises(KeyError):
         metric_query(LENDING_MODEL, _tables(spark), ["LTV"])  # a field, not a metric
+
+
+def test_applicant_id_resolves_to_each_metrics_table(spark):
+    out = metric_query(LENDING_MODEL, _tables(spark), ["applicant_count", "application_count"],
+                       by=["applicant_id"]).collect()
+    rows = {r["applicant_id"]: r for r in out}
+    assert rows["A1"]["application_count"] == 5 and rows["A1"]["applicant_count"] == 1
+    assert rows["A5"]["application_count"] is None  # a profile without loans
+    assert rows["A9"]["applicant_count"] is None  # loans without a profile
