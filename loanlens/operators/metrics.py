@@ -225,7 +225,11 @@ def metric_query(model: SemanticModel, tables: dict[str, DataFrame], metrics: Se
         aggs = [m.agg().alias(m.name) for m in mine]
         per_table.append(rows.groupBy(*dim_names).agg(*aggs) if dim_names else rows.agg(*aggs))
     if not dim_names:
-        result = reduce(lambda a, b: a.crossJoin(b), per_table)
+        # one-row aggregates side by side: the others are scalar subqueries
+        result = per_table[0]
+        for other in per_table[1:]:
+            row = other.select(F.struct(*other.columns)).scalar()
+            result = result.select("*", *[row[c].alias(c) for c in other.columns])
     else:
         def combine(a: DataFrame, b: DataFrame) -> DataFrame:
             cond = reduce(lambda x, y: x & y, [a[n].eqNullSafe(b[n]) for n in dim_names])

@@ -105,11 +105,9 @@ def run_checks(apps: DataFrame, people: DataFrame, as_of) -> DataFrame:
     aggregation each.
     """
     app_wide = apps.agg(*[_count_if(f()).alias(n) for n, f in APPLICATION_ROW_CHECKS.items()])
-    app_wide = (app_wide
-                .crossJoin(duplicate_application_id(apps).withColumnRenamed("violations",
-                                                                            "duplicate_application_id"))
-                .crossJoin(orphan_applications(apps, people).withColumnRenamed("violations",
-                                                                               "orphan_applications")))
+    app_wide = app_wide.select(
+        "*", duplicate_application_id(apps).scalar().alias("duplicate_application_id"),
+        orphan_applications(apps, people).scalar().alias("orphan_applications"))
     people_wide = people.agg(*[_count_if(f()).alias(n) for n, f in APPLICANT_ROW_CHECKS.items()])
     app_names = list(APPLICATION_ROW_CHECKS) + ["duplicate_application_id", "orphan_applications"]
     measured = _long(app_wide, "loan_applications", app_names).unionByName(

@@ -13,7 +13,8 @@ Query terms (a bounded request table, size-checked) are broadcast and joined
 to postings on the term, so only postings of query terms are touched. Top-k
 per query is a ``row_number() <= k`` filter, which Spark evaluates partly
 before the shuffle (a per-task group limit), so no task receives all
-candidates of a popular query.
+candidates of a popular query. The collection statistics (N, avgdl) are a
+one-row aggregate read as a scalar subquery.
 """
 
 from __future__ import annotations
@@ -103,15 +104,16 @@ def bm25(index: DataFrame, queries: DataFrame, keys: Sequence[str] = ("doc_filen
     """
     qt = query_terms(queries)
     qt = F.broadcast(qt) if fits(qt) else qt
-    stats = F.broadcast(collection_stats(index, keys))
+    # one-row collection statistics, evaluated once as a scalar subquery
+    stats = collection_stats(index, keys).select(F.struct("n_docs", "avgdl")).scalar()
     cand = (index.join(qt, "term", "inner")
             .filter(F.col("category_filter").isNull()
                     | (F.col("doc_category") == F.col("category_filter")))
             .filter(F.col("title_filter").isNull() | (F.col("doc_title") == F.col("title_filter"))))
-    idf = F.log(F.lit(1.0) + (F.col("n_docs") - F.col("df") + F.lit(0.5)) / (F.col("df") + F.lit(0.5)))
-    norm = F.lit(k1) * (F.lit(1 - b) + F.lit(b) * F.col("doc_length") / F.col("avgdl"))
+    idf = F.log(F.lit(1.0) + (stats["n_docs"] - F.col("df") + F.lit(0.5)) / (F.col("df") + F.lit(0.5)))
+    norm = F.lit(k1) * (F.lit(1 - b) + F.lit(b) * F.col("doc_length") / stats["avgdl"])
     contrib = idf * F.col("tf") * F.lit(k1 + 1) / (F.col("tf") + norm)
-    scored = (cand.crossJoin(stats).withColumn("_c", contrib)
+    scored = (cand.withColumn("_c", contrib)
               .groupBy("query_id", *keys, *carry).agg(F.sum("_c").alias("score")))
     order = [F.round("score", RANK_PLACES).desc()] + [F.col(c).asc() for c in keys]
     ranked = scored.withColumn("position", F.row_number().over(
