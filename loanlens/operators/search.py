@@ -93,19 +93,31 @@ def collection_stats(index: DataFrame, keys: Sequence[str]) -> DataFrame:
                        F.avg(F.col("dl").cast("double")).alias("avgdl"))
 
 
+def text_stats(docs: DataFrame, text: str = "doc_content", title: str = "doc_title") -> DataFrame:
+    """Collection statistics straight from the texts: one row of N (documents
+    with terms) and avgdl. Equal to ``collection_stats`` of their index, but
+    needs only a tokenising pass, no shuffle."""
+    dl = F.size(terms(_text(text, title)))
+    lengths = docs.select(dl.alias("dl")).filter(F.col("dl") > 0)
+    return lengths.agg(F.count(F.lit(1)).alias("n_docs"),
+                       F.avg(F.col("dl").cast("double")).alias("avgdl"))
+
+
 def bm25(index: DataFrame, queries: DataFrame, keys: Sequence[str] = ("doc_filename",),
          k: int = TOP_K, carry: Sequence[str] = ("doc_title", "doc_category"),
-         k1: float = K1, b: float = B) -> DataFrame:
+         k1: float = K1, b: float = B, stats: DataFrame | None = None) -> DataFrame:
     """Top ``k`` documents per query: ``(query_id, position, *keys, *carry, score)``.
 
     A query's category filter (and title filter, when given), when not NULL,
     keeps only documents of that category (title); the statistics always
-    cover the whole index.
+    cover the whole index. ``stats`` (one row of ``n_docs`` and ``avgdl``,
+    see ``text_stats``) saves recomputing them from the index.
     """
     qt = query_terms(queries)
     qt = F.broadcast(qt) if fits(qt) else qt
     # one-row collection statistics, evaluated once as a scalar subquery
-    stats = collection_stats(index, keys).select(F.struct("n_docs", "avgdl")).scalar()
+    stats = (collection_stats(index, keys) if stats is None else stats) \
+        .select(F.struct("n_docs", "avgdl")).scalar()
     cand = (index.join(qt, "term", "inner")
             .filter(F.col("category_filter").isNull()
                     | (F.col("doc_category") == F.col("category_filter")))
@@ -122,8 +134,9 @@ def bm25(index: DataFrame, queries: DataFrame, keys: Sequence[str] = ("doc_filen
             .select("query_id", F.col("position").cast("int"), *keys, *carry, "score"))
 
 
-def search_documents(index: DataFrame, queries: DataFrame, k: int = TOP_K) -> DataFrame:
-    return bm25(index, queries, ("doc_filename",), k)
+def search_documents(index: DataFrame, queries: DataFrame, k: int = TOP_K,
+                     stats: DataFrame | None = None) -> DataFrame:
+    return bm25(index, queries, ("doc_filename",), k, stats=stats)
 
 
 def passage_index(passages: DataFrame) -> DataFrame:
@@ -134,7 +147,7 @@ def passage_index(passages: DataFrame) -> DataFrame:
 
 def search_passages(passages: DataFrame, queries: DataFrame, k: int = TOP_K) -> DataFrame:
     return bm25(passage_index(passages), queries, ("doc_filename", "passage_no"), k,
-                carry=("doc_category",))
+                carry=("doc_category",), stats=text_stats(passages, text="passage_text"))
 
 
 def _norm(v: Column) -> Column:
@@ -283,20 +296,22 @@ def refresh_search_index(index: DataFrame, changed_docs: DataFrame,
     return kept_new.unionByName(added_new)
 
 
-def best_policy_for_categories(index: DataFrame, categories: DataFrame) -> DataFrame:
+def best_policy_for_categories(index: DataFrame, categories: DataFrame,
+                               stats: DataFrame | None = None) -> DataFrame:
     """For each category, the rank-1 document of a search whose text and
     category filter are both the category name (NULL columns when none)."""
     queries = categories.select(F.xxhash64("doc_category").alias("query_id"),
                                 F.col("doc_category").alias("query_text"),
                                 F.col("doc_category").alias("category_filter"))
-    top = bm25(index, queries, ("doc_filename",), 1)
+    top = bm25(index, queries, ("doc_filename",), 1, stats=stats)
     return (queries.join(top, "query_id", "left")
             .select(F.col("category_filter").alias("doc_category"), "doc_filename",
                     "doc_title", "score"))
 
 
 def assess_with_policy(assessment: DataFrame, index: DataFrame,
-                       categories: DataFrame | None = None) -> DataFrame:
+                       categories: DataFrame | None = None,
+                       stats: DataFrame | None = None) -> DataFrame:
     """Each violation of a rule with a policy category, citing the best policy document.
 
     ``categories`` (one ``doc_category`` column) may name the rules'
@@ -305,7 +320,7 @@ def assess_with_policy(assessment: DataFrame, index: DataFrame,
     v = assessment.filter((F.col("verdict") == "violation") & F.col("doc_category").isNotNull())
     cats = (v if categories is None else categories).select("doc_category") \
         .filter(F.col("doc_category").isNotNull()).distinct()
-    best = best_policy_for_categories(index, cats)
+    best = best_policy_for_categories(index, cats, stats)
     # one row per category: broadcast when the category list is bounded, so
     # the violations are never shuffled onto a handful of category keys
     if fits(cats):

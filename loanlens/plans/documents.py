@@ -83,8 +83,10 @@ def build_search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def search_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top five policy documents per search request by BM25, honouring category filters."""
-    index = se.build_search_index(_ingested(spark, tables_dir))
-    return se.search_documents(index, read_table(spark, tables_dir, "search_requests"))
+    docs = _ingested(spark, tables_dir)
+    return se.search_documents(se.build_search_index(docs),
+                               read_table(spark, tables_dir, "search_requests"),
+                               stats=se.text_stats(docs))
 
 
 def search_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -133,8 +135,9 @@ def assess_with_policy(spark: SparkSession, tables_dir: str) -> DataFrame:
     apps, people, rules = read_tables(spark, tables_dir, "loan_applications",
                                       "applicant_profiles", "lending_rules")
     assessment = uw.evaluate_applications(apps, people, rules)
-    index = se.build_search_index(_ingested(spark, tables_dir))
-    return se.assess_with_policy(assessment, index, rules.select("doc_category"))
+    docs = _ingested(spark, tables_dir)
+    return se.assess_with_policy(assessment, se.build_search_index(docs), rules.select("doc_category"),
+                                 stats=se.text_stats(docs))
 
 
 def refresh_index_from_directory(spark: SparkSession, docs_root: str, stored_index: str,

@@ -260,3 +260,10 @@ def test_refresh_from_directory_equals_rebuild(spark):
     rebuilt = se.build_search_index(
         classified_files_under(scan_policy_files(spark, root), prefix).filter("error IS NULL"))
     assert sorted(refreshed.collect()) == sorted(rebuilt.collect())
+
+
+def test_text_stats_equal_index_stats(spark):
+    docs = spark.createDataFrame(DOCS, DOC_SCHEMA)
+    a = se.text_stats(docs).first()
+    b = se.collection_stats(se.build_search_index(docs), ["doc_filename"]).first()
+    assert (a["n_docs"], round(a["avgdl"], 12)) == (b["n_docs"], round(b["avgdl"], 12))
