@@ -169,3 +169,24 @@ def test_alert_stream_restart_repeats_no_alert(spark):
                                                       mon.daily_credit_stats(metering), baseline).collect())
     assert results[0] == want and {r[0] for r in want} == {"latency_degradation", "error_spike",
                                                            "cost_spike"}
+
+
+def test_monitoring_over_landed_spans_equals_raw(spark):
+    from loanlens.operators import monitoring as mon
+    from loanlens.operators import telemetry as tel
+    from loanlens.sources.tables import read_table
+    from tests.support import data_dir, normalized
+    require_utc(spark)
+    d = data_dir("odd")
+    root = tempfile.mkdtemp(prefix="landed-")
+    path, ckpt = os.path.join(root, "spans"), os.path.join(root, "ckpt")
+    src = (spark.readStream.schema(SCHEMAS["agent_events"])
+           .option("pathGlobFilter", "agent_events.parquet").parquet(d))
+    run_to_end(landing.start_telemetry_ingest(src, path, ckpt, available_now=True))
+    landed = spark.read.parquet(path)
+    raw = tel.agent_events_typed(read_table(spark, d, "agent_events").dropDuplicates(
+        ["event_ts", "record", "record_attributes", "resource_attributes"]))
+    as_of = "2026-03-15 12:00:00"
+    for fn in (lambda t: mon.health_check(t, as_of), lambda t: mon.error_alert(t, as_of),
+               lambda t: tel.user_activity(t)):
+        assert normalized(fn(landed).collect(), 9) == normalized(fn(raw).collect(), 9)
