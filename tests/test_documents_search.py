@@ -267,3 +267,23 @@ def test_text_stats_equal_index_stats(spark):
     a = se.text_stats(docs).first()
     b = se.collection_stats(se.build_search_index(docs), ["doc_filename"]).first()
     assert (a["n_docs"], round(a["avgdl"], 12)) == (b["n_docs"], round(b["avgdl"], 12))
+
+
+def test_words_split_like_unicode_white_space(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    spaces = st.sampled_from([" ", "\t", "\n", "\r", "\x0b", "\x0c", "\x1c", "\x1f", "\x85", "\xa0",
+                              " ", " ", " ", " ", " ", " ", " ",
+                              "　"])
+    word = st.text(alphabet=st.characters(blacklist_categories=("Cs",)), min_size=1, max_size=6) \
+        .filter(lambda w: not any(c.isspace() for c in w))
+
+    @settings(max_examples=25, deadline=None)
+    @given(st.lists(st.tuples(word, spaces), max_size=20))
+    def check(parts):
+        text = "".join(w + s for w, s in parts)
+        got = spark.createDataFrame([(text,)], "t string").select(words(F.col("t"))).first()[0]
+        assert got == text.split()
+
+    check()
