@@ -18,11 +18,11 @@ import sys
 
 from pyspark.sql import DataFrame
 
-from loanlens.plans import budget, daily, documents, flagging, governance, metrics, monitoring, streams
-from loanlens.plans import underwriting
+from loanlens.plans import budget, daily, documents, flagging, governance, ingest, metrics, monitoring
+from loanlens.plans import quality, streams, underwriting
 
-PLAN_MODULES = (underwriting, flagging, governance, metrics, monitoring, budget, documents, streams,
-                daily)
+PLAN_MODULES = (underwriting, flagging, ingest, quality, governance, metrics, monitoring, budget,
+                documents, streams, daily)
 
 
 def jobs() -> dict[str, object]:

@@ -1,4 +1,4 @@
-"""Runnable governance, ingest and quality jobs over a folder of tables."""
+"""Runnable governance jobs: governed snapshots and views for a restricted role."""
 
 from __future__ import annotations
 
@@ -7,16 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.operators import governance as gov
-from loanlens.operators import quality as q
 from loanlens.operators import underwriting as uw
 from loanlens.session import run_folder
-from loanlens.sources import ingest
-from loanlens.sources.sinks import append_rows, snapshot, write_snapshot
+from loanlens.sources.sinks import snapshot
 from loanlens.sources.tables import read_table, read_tables
 
 # Role whose view the governed jobs publish by default.
 RESTRICTED_ROLE = "MORTGAGE_AGENT_USER"
-# Measuring time of the default quality run.
+# Run time stamped on governed breach lists when the caller gives none.
 DEFAULT_AS_OF = "2026-03-15 12:00:00"
 
 
@@ -53,91 +51,6 @@ def governed_portfolio_risk_report(spark: SparkSession, tables_dir: str,
                                     gov.governed_applicant_profiles(people, role), logs)
 
 
-def _ingest(spark: SparkSession, conformed: DataFrame, job: str) -> DataFrame:
-    """Write valid rows to the table and rejected rows to the quarantine; return
-    the checked rows as written (valid and rejected together)."""
-    out = run_folder(spark, job)
-    checked = snapshot(conformed, os.path.join(out, "checked"))
-    valid, rejected = ingest.split(checked)
-    write_snapshot(valid, os.path.join(out, "table"))
-    write_snapshot(rejected, os.path.join(out, "quarantine"))
-    return checked
-
-
-def ingest_applicant_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Validate landed applicant rows; valid rows to the table, the rest quarantined."""
-    raw = read_table(spark, tables_dir, "applicant_profiles")
-    return _ingest(spark, ingest.conform(raw, ingest.APPLICANT_RULES), "ingest_applicant_profiles")
-
-
-def ingest_loan_applications(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Validate landed application rows, defaulting status; the rest quarantined."""
-    raw = read_table(spark, tables_dir, "loan_applications")
-    return _ingest(spark, ingest.conform(raw, ingest.APPLICATION_RULES), "ingest_loan_applications")
-
-
-def ingest_exception_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Validate landed audit rows, one per log id; the rest quarantined."""
-    raw = read_table(spark, tables_dir, "exception_logs")
-    return _ingest(spark, ingest.conform_exception_logs(raw), "ingest_exception_logs")
-
-
-def _apps(spark, tables_dir):
-    return read_table(spark, tables_dir, "loan_applications")
-
-
-def _people(spark, tables_dir):
-    return read_table(spark, tables_dir, "applicant_profiles")
-
-
-def null_application_id(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Loan application rows with a NULL application id."""
-    return q.null_application_id(_apps(spark, tables_dir))
-
-
-def duplicate_application_id(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Application ids that occur on more than one row."""
-    return q.duplicate_application_id(_apps(spark, tables_dir))
-
-
-def invalid_credit_score(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Applicant rows with a credit score outside 300-850."""
-    return q.invalid_credit_score(_people(spark, tables_dir))
-
-
-def nonpositive_loan_amount(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Loan application rows with an amount of zero or less."""
-    return q.nonpositive_loan_amount(_apps(spark, tables_dir))
-
-
-def ltv_out_of_range(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Loan applications whose unrounded LTV exceeds 100%."""
-    return q.ltv_out_of_range(_apps(spark, tables_dir))
-
-
-def invalid_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Loan applications with a status outside the four allowed values."""
-    return q.invalid_status(_apps(spark, tables_dir))
-
-
-def orphan_applications(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Loan applications whose applicant has no profile."""
-    return q.orphan_applications(_apps(spark, tables_dir), _people(spark, tables_dir))
-
-
-def invalid_employment_type(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Applicant rows with an employment type other than PAYG or Self-Employed."""
-    return q.invalid_employment_type(_people(spark, tables_dir))
-
-
-def quality_run(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Measure every bound check and append the measurements to the results table."""
-    measured = q.run_checks(_apps(spark, tables_dir), _people(spark, tables_dir), as_of)
-    path = os.path.join(run_folder(spark, "quality_run"), "quality_results")
-    append_rows(measured, path)
-    return spark.read.schema(measured.schema).parquet(path)
-
-
 def register_governed_views(spark: SparkSession, tables_dir: str, role: str = RESTRICTED_ROLE,
                             suffix: str = "") -> list[str]:
     """Register every table as a temporary view as ``role`` may see it, so SQL
