@@ -13,10 +13,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def publish(df: DataFrame, name: str) -> DataFrame:
-    """Register ``df`` as the temporary view ``name`` (a stored query) and return it."""
-    df.createOrReplaceTempView(name)
-    return df
+def publish(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
+    """Publish ``df`` under ``name``: as a view (a stored query, recomputed on
+    every read) or, with ``path``, as a snapshot written there and read back.
+    Returns what was published."""
+    out = df if path is None else snapshot(df, path)
+    out.createOrReplaceTempView(name)
+    return out
 
 
 def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

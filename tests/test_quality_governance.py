@@ -99,3 +99,15 @@ def test_governed_views_for_sql_users(spark):
     assert [r[0] for r in names] == ["***MASKED***"]
     purposes = spark.sql("SELECT DISTINCT loan_purpose, status FROM loan_applications_gov").collect()
     assert {r[0] for r in purposes} == {"Owner-Occupier"} and {r[1] for r in purposes} <= {"Pending", "Approved"}
+
+
+def test_publish_as_view_or_snapshot(spark):
+    import tempfile
+    from loanlens.sources.sinks import publish
+    df = er.loans(spark)
+    publish(df, "loans_view")
+    assert spark.table("loans_view").count() == 9
+    path = tempfile.mkdtemp(prefix="pub-") + "/loans"
+    snap = publish(df, "loans_snapshot", path)
+    assert spark.read.parquet(path).count() == 9 and spark.table("loans_snapshot").count() == 9
+    assert "parquet" in snap._jdf.queryExecution().executedPlan().toString().lower()
