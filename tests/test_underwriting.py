@@ -173,3 +173,25 @@ def test_flagging_without_broadcast_agrees(spark, monkeypatch):
     full = sorted(fl.flag_exceptions(requests, apps).outcomes.collect())
     assert narrowed == full
     assert [r["flagged"] for r in sorted(full, key=lambda r: r["request_id"])] == [True, False, False]
+
+
+def test_review_queue_oldest_first_with_unlogged_last(spark):
+    import datetime as dt
+    from decimal import Decimal as D2
+    from loanlens.sources.tables import SCHEMAS
+    t = dt.datetime(2026, 2, 1)
+    apps = spark.createDataFrame(
+        [("Q1", "A1", D2("100"), D2("200"), "Investment", "Pending", t),
+         ("Q2", "A1", D2("100"), D2("200"), "Investment", "Exception Review", t),
+         ("Q3", "A1", D2("100"), D2("0"), "Investment", "Pending", t),
+         ("Q3", "A1", D2("150"), D2("300"), "Investment", "Pending", t + dt.timedelta(days=1))],
+        SCHEMAS["loan_applications"])
+    logs = spark.createDataFrame(
+        [("g1", "Q1", "made-up reason late", t + dt.timedelta(days=3)),
+         ("g2", "Q3", "made-up reason early", t + dt.timedelta(days=2))], SCHEMAS["exception_logs"])
+    rows = fl.exception_review_queue(apps, logs).collect()
+    assert [r["application_id"] for r in rows] == ["Q3", "Q1", "Q2"]
+    q3 = rows[0]
+    assert (q3["loan_amount"], q3["ltv_ratio"], q3["latest_reason"]) == (D2("150.00"), D2("50.00"),
+                                                                         "made-up reason early")
+    assert rows[2]["last_flagged_at"] is None and rows[2]["exception_count"] == 0
