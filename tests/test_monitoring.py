@@ -155,3 +155,19 @@ def test_budget_crossings_match_brute_force(spark):
                     want.append((action, t, spent))
                     break
     assert got == sorted(want)
+
+
+def test_request_trace_picks_latest_request_span(spark):
+    t = NOW - dt.timedelta(hours=2)
+    rows = [span(t, duration=100, req="r1", user="early"),
+            span(t + dt.timedelta(seconds=5), duration=None, req="r1", user="late-null"),
+            span(t + dt.timedelta(seconds=5), duration=300, req="r1", user="late-300"),
+            span(t, name="ToolCall-policy_search", tool="ERROR", req="r1"),
+            span(t, name="ToolCall-data_to_chart", req="r2")]
+    out = {r["request_id"]: r for r in tel.request_traces(tel.agent_events_typed(events(spark, rows))).collect()}
+    r1 = out["r1"]
+    assert (r1["user_name"], r1["duration_ms"], r1["spans"], r1["tool_calls"], r1["tool_errors"]) == \
+        ("late-300", 300, 4, 1, 1)
+    assert r1["failed"] is True
+    r2 = out["r2"]
+    assert r2["event_ts"] is None and r2["failed"] is False and r2["tool_calls"] == 1
