@@ -195,3 +195,24 @@ def test_review_queue_oldest_first_with_unlogged_last(spark):
     assert (q3["loan_amount"], q3["ltv_ratio"], q3["latest_reason"]) == (D2("150.00"), D2("50.00"),
                                                                          "made-up reason early")
     assert rows[2]["last_flagged_at"] is None and rows[2]["exception_count"] == 0
+
+
+def test_exposure_and_status_defaults(spark):
+    import datetime as dt
+    from decimal import Decimal as D2
+    from loanlens.sources.tables import SCHEMAS
+    t = dt.datetime(2026, 2, 1)
+    rows = [("E1", "APL-0000000", D2("100"), D2("200"), "Investment", "Pending", t)] * 3 + [
+        ("E2", "APL-0000000", D2("400"), D2("200"), "Investment", "Approved", t),
+        ("E3", "APL-0000000", D2("900"), D2("100"), "Investment", "Declined", t),
+        ("E4", "NOBODY", None, D2("0"), "Investment", None, t)]
+    apps = spark.createDataFrame(rows, SCHEMAS["loan_applications"])
+    people = spark.createDataFrame([("APL-0000000", "Desk", D2("1"), 700, "PAYG", D2("1"))],
+                                   SCHEMAS["applicant_profiles"])
+    exp = {r["applicant_id"]: r for r in uw.applicant_exposure(apps, people).collect()}
+    desk = exp["APL-0000000"]
+    assert (desk["loans"], desk["distinct_applications"], desk["total_exposure"], desk["max_loan_amount"],
+            desk["max_ltv_ratio"], desk["has_profile"]) == (4, 2, D2("700.00"), D2("400.00"), D2("200.00"), True)
+    assert "NOBODY" not in exp  # a NULL status is not live
+    status = {r["application_id"]: r for r in fl.current_application_status(apps, er.logs(spark)).collect()}
+    assert status["E4"]["base_status"] == "Pending" and status["E4"]["current_status"] == "Pending"
