@@ -171,3 +171,18 @@ def test_request_trace_picks_latest_request_span(spark):
     assert r1["failed"] is True
     r2 = out["r2"]
     assert r2["event_ts"] is None and r2["failed"] is False and r2["tool_calls"] == 1
+
+
+def test_daily_summary_fills_missing_sides(spark):
+    day1 = dt.datetime(2026, 3, 1, 9)
+    typed = tel.agent_events_typed(events(spark, [span(day1, duration=100, desc="ERROR")]))
+    start = dt.datetime(2026, 3, 2, 1)
+    metering = spark.createDataFrame(
+        [(start, start + dt.timedelta(hours=1), start.date(), "MORTGAGE_WH", D("2"), D("2"), D("0")),
+         (start, start + dt.timedelta(hours=1), start.date(), "mortgage_wh", D("9"), D("9"), D("0"))],
+        SCHEMAS["warehouse_metering"])
+    out = {str(r["event_day"]): r for r in tel.daily_agent_summary(typed, metering).collect()}
+    assert (out["2026-03-01"]["requests"], out["2026-03-01"]["errors"], out["2026-03-01"]["p95_ms"],
+            out["2026-03-01"]["credits"]) == (1, 1, 100, None)
+    assert (out["2026-03-02"]["requests"], out["2026-03-02"]["errors"], out["2026-03-02"]["p95_ms"],
+            out["2026-03-02"]["credits"]) == (0, 0, None, D("2"))
