@@ -111,3 +111,16 @@ def test_publish_as_view_or_snapshot(spark):
     snap = publish(df, "loans_snapshot", path)
     assert spark.read.parquet(path).count() == 9 and spark.table("loans_snapshot").count() == 9
     assert "parquet" in snap._jdf.queryExecution().executedPlan().toString().lower()
+
+
+def test_governed_report_sees_banded_scores_and_no_declines(spark):
+    from loanlens.operators import underwriting as uw
+    role = "MORTGAGE_AGENT_USER"
+    report = uw.portfolio_risk_report(gov.governed_loan_applications(er.loans(spark), role),
+                                      gov.governed_applicant_profiles(er.applicants(spark), role),
+                                      er.logs(spark)).collect()
+    assert {r["loan_purpose"] for r in report} == {"Owner-Occupier"}
+    assert all(r["declined_exposure"] == 0 for r in report)
+    payg = {r["employment_type"]: r for r in report}["PAYG"]
+    # banded PAYG scores: 700 -> 700, 619 -> 625, 850 -> 825
+    assert payg["avg_credit_score"] == (700 + 625 + 825) / 3
