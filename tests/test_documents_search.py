@@ -287,3 +287,18 @@ def test_words_split_like_unicode_white_space(spark):
         assert got == text.split()
 
     check()
+
+
+def test_ingest_quarantines_files_that_fail(spark):
+    import tempfile
+    from loanlens.plans.documents import classified_files, ingest_documents
+    from loanlens.sources.tables import read_table
+    from tests.support import data_dir
+    files = read_table(spark, data_dir("sf0.1"), "policy_files")
+    out = tempfile.mkdtemp(prefix="ingest-")
+    table = ingest_documents(files, out)
+    classified = classified_files(files)
+    failed = classified.filter("error IS NOT NULL").count()
+    assert spark.read.parquet(out + "/quarantine").count() == failed
+    assert table.count() + failed == classified.count()
+    assert table.filter("doc_content IS NULL").count() == 0
