@@ -186,3 +186,14 @@ def test_daily_summary_fills_missing_sides(spark):
             out["2026-03-01"]["credits"]) == (1, 1, 100, None)
     assert (out["2026-03-02"]["requests"], out["2026-03-02"]["errors"], out["2026-03-02"]["p95_ms"],
             out["2026-03-02"]["credits"]) == (0, 0, None, D("2"))
+
+
+def test_tool_usage_newest_day_then_busiest_tool(spark):
+    d1, d2 = dt.datetime(2026, 3, 1, 8), dt.datetime(2026, 3, 2, 8)
+    rows = ([span(d1, name="ToolCall-policy_search")] * 3 + [span(d1, name="ToolCall-data_to_chart")]
+            + [span(d2, name="ToolCall-mortgage_analyst")] + [span(d2, name="toolcall-lowercase")])
+    out = [(str(r["event_date"]), r["span_name"], r["call_count"])
+           for r in tel.agent_tool_usage(tel.agent_events_typed(events(spark, rows))).collect()]
+    assert out == [("2026-03-02 00:00:00", "ToolCall-mortgage_analyst", 1),
+                   ("2026-03-01 00:00:00", "ToolCall-policy_search", 3),
+                   ("2026-03-01 00:00:00", "ToolCall-data_to_chart", 1)]
