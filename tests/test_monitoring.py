@@ -197,3 +197,15 @@ def test_tool_usage_newest_day_then_busiest_tool(spark):
     assert out == [("2026-03-02 00:00:00", "ToolCall-mortgage_analyst", 1),
                    ("2026-03-01 00:00:00", "ToolCall-policy_search", 3),
                    ("2026-03-01 00:00:00", "ToolCall-data_to_chart", 1)]
+
+
+def test_latency_seconds_round_half_up_and_previews_count_characters(spark):
+    rows = [span(NOW, duration=d) for d in (1005, 1004, 999)]
+    msg = "é" * 250  # made-up user message of two-byte characters
+    attrs = json.loads(rows[0][3])
+    attrs[P + "agent.messages"] = msg
+    rows[0] = rows[0][:3] + (json.dumps(attrs),) + rows[0][4:]
+    out = tel.agent_latency(tel.agent_events_typed(events(spark, rows))).collect()
+    assert sorted(r["duration_sec"] for r in out) == [D("1.00"), D("1.00"), D("1.01")]
+    preview = [r["user_message_preview"] for r in out if r["duration_ms"] == 1005][0]
+    assert preview == "é" * 200
