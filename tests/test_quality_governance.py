@@ -124,3 +124,15 @@ def test_governed_report_sees_banded_scores_and_no_declines(spark):
     payg = {r["employment_type"]: r for r in report}["PAYG"]
     # banded PAYG scores: 700 -> 700, 619 -> 625, 850 -> 825
     assert payg["avg_credit_score"] == (700 + 625 + 825) / 3
+
+
+def test_audit_ingest_drops_copies_and_checks_lengths(spark):
+    t = dt.datetime(2026, 2, 1)
+    rows = [("l1", "APP-1", "made-up reason", t), ("l1", "APP-1", "made-up reason", t),
+            ("l2", "app-1 ", "R" * 2001, t), ("x" * 37, "APP-2", "ok", None)]
+    logs = spark.createDataFrame(rows, SCHEMAS["exception_logs"])
+    out = {r["log_id"]: r for r in ingest.conform_exception_logs(logs).collect()}
+    assert len(out) == 3
+    assert out["l1"]["valid"] and list(out["l1"]["reject_reasons"]) == []
+    assert list(out["l2"]["reject_reasons"]) == ["LONG_FLAG_REASON"] and out["l2"]["application_id"] == "app-1 "
+    assert list(out["x" * 37]["reject_reasons"]) == ["NULL_LOGGED_AT", "LONG_LOG_ID"]
