@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.llm import bpe, language, mixing, multi_index, pivot_search, token_files, toxicity
+from loanlens.llm import bpe, language, mixing, multi_index, pivot_search, secrets, token_files, toxicity
 from loanlens.llm.tables import held_out, read
 
 DOC_ID = F.col("doc_id")
@@ -41,6 +41,18 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mixing.mix_sources(docs, mixing.source_rates(docs))
 
 
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credentials of every document: how many of each kind, and all their spans."""
+    found = secrets.find_secrets(read(spark, tables_dir, "documents"))
+    alone = [kind for kind, _, _, counts_alone in secrets.KINDS if counts_alone]
+    written = lambda spans: F.array_join(F.transform(
+        spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    number = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    return found.select("doc_id", *(number(kind).alias(f"n_{kind}") for kind in alone),
+                        F.sha2(written(F.filter("spans", lambda s: s["kind"].isin(alone))), 256).alias("base_sha256"),
+                        written(F.col("spans")).alias("spans"))
+
+
 def token_file_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents as token ids and read each one back through the key index."""
     docs = read(spark, tables_dir, "documents")
