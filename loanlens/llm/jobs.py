@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.llm import bpe, language, mixing, multi_index, pivot_search, secrets, token_files, toxicity
+from loanlens.llm import bpe, language, minhash, mixing, multi_index, pivot_search, secrets, token_files, toxicity
 from loanlens.llm.tables import held_out, read
 
 DOC_ID = F.col("doc_id")
@@ -65,6 +65,11 @@ def largest_inner_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pivot_search.top_inner_products(read(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
 
 
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 80% of their four-word shingles."""
+    return minhash.near_duplicates(read(spark, tables_dir, "documents"), words=4)
+
+
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Byte-pair encode every document and decode it again; digests of both."""
     return bpe.encode_and_decode(read(spark, tables_dir, "documents"), tokenizer("byte_bpe_50k.json"),
