@@ -21,8 +21,9 @@ U64 = np.uint64
 @lru_cache(4)
 def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of RATIO and of its inverse modulo 2^64."""
-    return tuple(np.cumprod(np.concatenate([[1], np.full(count - 1, base, dtype=U64)]).astype(U64), dtype=U64)
-                 for base in (RATIO, pow(RATIO, -1, 1 << 64)))
+    steps = np.full((2, count), [[RATIO], [pow(RATIO, -1, 1 << 64)]], dtype=U64)
+    steps[:, 0] = 1
+    return tuple(np.cumprod(steps, axis=1, dtype=U64))
 
 
 @lru_cache(1)
