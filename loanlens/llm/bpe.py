@@ -22,6 +22,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loanlens.llm.memo import Memo
 
@@ -179,7 +180,7 @@ def encode_and_decode(docs: DataFrame, tokenizer_file: str, keep: dict[str, Colu
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         specification = f.read()
-    added = {"ids_sha256": "string", "decoded_sha256": "string"} if digests else {"ids": "array<int>", "decoded": "string"}
+    added = {"ids_sha256": "string", "decoded_sha256": "string"} if digests else {"ids": T.ArrayType(T.IntegerType()), "decoded": "string"}
 
     names = [*keep, "n_tokens", *added]
 
@@ -197,5 +198,7 @@ def encode_and_decode(docs: DataFrame, tokenizer_file: str, keep: dict[str, Colu
                 names)
 
     rows = docs.select(*(c.alias(n) for n, c in keep.items()), F.col(text).alias("_text"))
-    kept = rows.drop("_text").schema.simpleString()[7:-1]
-    return rows.mapInArrow(run, ", ".join([kept, "n_tokens long", *(f"{n} {t}" for n, t in added.items())]))
+    schema = rows.drop("_text").schema.add("n_tokens", "long")
+    for name, kind in added.items():
+        schema = schema.add(name, kind)
+    return rows.mapInArrow(run, schema)

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.llm import bpe, language, minhash, mixing, multi_index, pivot_search, secrets, token_files, toxicity
+from loanlens.llm import bpe, language, line_dedup, minhash, mixing, multi_index, pivot_search, secrets, token_files, toxicity
 from loanlens.llm.tables import held_out, read
 
 DOC_ID = F.col("doc_id")
@@ -70,6 +70,11 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return minhash.near_duplicates(read(spark, tables_dir, "documents"), words=4)
 
 
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents without the lines that an earlier line already holds."""
+    return line_dedup.remove_repeated_lines(read(spark, tables_dir, "documents"))
+
+
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Byte-pair encode every document and decode it again; digests of both."""
     return bpe.encode_and_decode(read(spark, tables_dir, "documents"), tokenizer("byte_bpe_50k.json"),

@@ -85,5 +85,4 @@ def predict_languages(docs: DataFrame, model: LanguageModel, keep: dict[str, Col
                                              names)
 
     rows = docs.select(*(c.alias(n) for n, c in keep.items()), F.col(text).alias("_text"))
-    kept = rows.drop("_text").schema.simpleString()[7:-1]
-    return rows.mapInArrow(predict, f"{kept}, lang_pred string, score double")
+    return rows.mapInArrow(predict, rows.drop("_text").schema.add("lang_pred", "string").add("score", "double"))

@@ -87,13 +87,12 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int
 
     def compare(batches):
         for batch in batches:
-            ids, sets = {}, []
-            for side in ("a", "b"):  # a document of many pairs is hashed once per batch
-                names = batch[side].to_pylist()
-                new = {i: t for i, t in zip(names, batch[f"text_{side}"]) if i not in ids}
-                ids |= dict(zip(new, shingle_sets([t.as_py() for t in new.values()], words)))
-            for i, j in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                x, y = ids[i], ids[j]
+            hashed, sets = {}, []
+            for side in ("a", "b"):  # a text of many pairs is hashed once per batch
+                new = list({t for t in batch[f"text_{side}"].to_pylist() if t not in hashed})
+                hashed |= dict(zip(new, shingle_sets(new, words)))
+            for i, j in zip(batch["text_a"].to_pylist(), batch["text_b"].to_pylist()):
+                x, y = hashed[i], hashed[j]
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 sets.append(both >= threshold * (len(x) + len(y) - both) - 1e-9)
             yield batch.select(["a", "b"]).filter(pa.array(sets, pa.bool_()))
@@ -112,14 +111,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8, doc
 
     Returns ``doc_id, n_shingles, component_id, kept`` for every row with an id:
     ``component_id`` is the smallest id of its group and ``kept`` marks that
-    document. Null and empty texts link with nothing. Rows that repeat an id
-    count as one document with the smallest of their texts.
+    document. Null and empty texts link with nothing. Every row with an id has a
+    row in the result; where an id repeats, its rows' links are joined.
     """
     docs = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null")
     made = stored(sketches(docs, words), "minhash-sketches")
     filled = made.where("n > 0")
     names = filled.groupBy("set_id").agg(F.min("id").alias("class"))
-    classes = stored(filled.join(names, "set_id").where("id = class").select("id", "n", "sketch"), "minhash-classes")
+    classes = stored(filled.join(names, "set_id").where("id = class")
+                     .dropDuplicates(["id", "set_id"]).select("id", "n", "sketch"), "minhash-classes")
     lists = stored(_listed(classes, threshold), "minhash-lists")
 
     hubs = lists.groupBy("value").agg(F.min("id").alias("b"))
@@ -143,3 +143,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8, doc
     return (members.join(final.withColumnRenamed("node", "class"), "class", "left")
             .select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), F.coalesce("component", "class").alias("component_id"))
             .withColumn("kept", F.col("doc_id") == F.col("component_id")))
+
+
+def without_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8, doc_id: str = "doc_id",
+                            text: str = "text") -> DataFrame:
+    """``docs`` with one document of each group of near-duplicates, the one with
+    the smallest id. Rows without an id stay; rows that repeat one share its fate."""
+    groups = near_duplicates(docs, words, threshold, doc_id, text)
+    surplus = groups.groupBy("doc_id").agg(F.max("kept").alias("kept")).where("not kept").select(F.col("doc_id").alias("_surplus"))
+    return docs.join(surplus, docs[doc_id] == F.col("_surplus"), "left_anti")

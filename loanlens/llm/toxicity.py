@@ -217,5 +217,10 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel, keep: dict[str, Colum
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(scores, pa.float64())], names)
 
     rows = docs.select(*(c.alias(n) for n, c in keep.items()), F.col(text).alias("_text"))
-    kept = rows.drop("_text").schema.simpleString()[7:-1]
-    return rows.mapInArrow(score, f"{kept}, toxicity double")
+    return rows.mapInArrow(score, rows.drop("_text").schema.add("toxicity", "double"))
+
+
+def reject_toxic(docs: DataFrame, model: ToxicityModel, reject_from: float = 0.3, text: str = "text") -> DataFrame:
+    """``docs`` without the rows whose toxicity is ``reject_from`` or more."""
+    scored = toxicity_scores(docs, model, {"_row": F.struct("*")}, text)
+    return scored.where(F.col("toxicity") < reject_from).select("_row.*")
