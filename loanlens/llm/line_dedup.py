@@ -70,14 +70,26 @@ def _first_words(words: Column, rarities: Column, similarity: float) -> Column:
     return F.transform(F.slice(ordered, 1, length.cast("int")), lambda k: (k.bitwiseAND(F.lit(0xFFFFFFFF)) - (1 << 31)).cast("int"))
 
 
+def _parity(words: Column, part: int) -> Column:
+    """Half of a 128-bit parity sketch: every word flips one bit. Two sketches
+    differ in at most as many bits as their lines do in words."""
+    def flip(bits: Column, word: Column) -> Column:
+        at = F.pmod(F.hash(word), F.lit(128)) - 64 * part
+        return F.when((at >= 0) & (at < 64), bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), at))).otherwise(bits)
+
+    return F.aggregate(words, F.lit(0).cast("long"), flip)
+
+
 def _similar_earlier(lines: DataFrame, distinct: DataFrame, similarity: float) -> DataFrame:
     """Places of the distinct lines that are similar to an earlier one."""
-    listed = distinct.select("place", "n", F.posexplode("first").alias("at", "word"))
+    listed = distinct.select("place", "n", "parity0", "parity1", F.posexplode("first").alias("at", "word"))
     one, two = listed.alias("one"), listed.alias("two")
     n1, n2 = F.col("one.n"), F.col("two.n")
     needed = (n1 + n2) * (similarity / (1 + similarity)) - 1e-9
     possible = ((n1 >= n2 * similarity - 1e-9) & (n2 >= n1 * similarity - 1e-9)
-                & (F.least(n1 - F.col("one.at"), n2 - F.col("two.at")) >= needed))
+                & (F.least(n1 - F.col("one.at"), n2 - F.col("two.at")) >= needed)
+                & (sum(F.bit_count(F.col(f"one.parity{i}").bitwiseXOR(F.col(f"two.parity{i}"))) for i in (0, 1))
+                   <= n1 + n2 - 2 * needed))
     pairs = (one.join(two, F.col("one.word") == F.col("two.word"))
              .where((F.col("one.place") < F.col("two.place")) & possible)
              .select(F.col("one.place").alias("earlier"), F.col("two.place").alias("later")).distinct())
@@ -115,6 +127,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int =
     occurrences = lines.select(F.struct(*PLACE).alias("place"), F.xxhash64(F.lower("content")).alias("h1"),
                                F.hash(F.lower("content")).alias("h2"), words.alias("words"))
     occurrences = stored(occurrences.select("place", "h1", "h2", F.size("words").alias("n"),
+                                            *(_parity(F.col("words"), i).alias(f"parity{i}") for i in (0, 1)),
                                             _first_words(F.col("words"), rarities, similarity).alias("first")), "lines")
     earliest = occurrences.groupBy("h1", "h2").agg(F.min("place").alias("earliest"))
     known = stored(occurrences.select("place", "h1", "h2").join(earliest, ["h1", "h2"]).select("place", "earliest"), "line-places")

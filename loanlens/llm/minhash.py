@@ -4,12 +4,12 @@ A document's sketch holds the smallest hashes of its shingle set. Documents with
 equal sets form a class, represented by the smallest id. Inverted lists of the
 sketch values generate candidate pairs of classes. A similar pair shares most of
 its sketches, so it must share one of their rarest values: only those are listed,
-which keeps passages that many documents quote out of the lists. The overlap of
+which keeps passages that many documents quote out of most lists. The overlap of
 two sketches within the sketch of their union estimates the similarity and
 filters pairs; the full sets confirm them.
 
-Big groups of near-copies don't become all pairs. Every list first links its
-members to its smallest one. Once those links are confirmed, only pairs across
+Big groups of near-copies don't become all pairs. Every document is first compared
+with the smallest one that its lists name. Once those links are confirmed, only pairs across
 different components remain to be compared.
 """
 
@@ -30,22 +30,32 @@ from loanlens.llm.tables import stored
 #: similarity of 0.8 the expected share is over 0.8; less than 0.56 is five
 #: standard deviations away.
 SKETCH, SHARED = 64, 36
+#: Words of 64 bits in a parity sketch.
+PARITY = 8
+
+
+def _parity(found: np.ndarray) -> np.ndarray:
+    """Every shingle flips one bit, so two sketches differ in at most as many
+    bits as their sets do in shingles."""
+    flipped = np.bincount((found >> np.uint64(32)).astype(np.int64) % (64 * PARITY), minlength=64 * PARITY) & 1
+    return np.packbits(flipped.astype(np.uint8)).view(np.int64)
 
 
 def sketches(docs: DataFrame, words: int) -> DataFrame:
-    """``(id, n, set_id, sketch)`` of every row of ``docs (id, text)``."""
+    """``(id, n, set_id, sketch, parity)`` of every row of ``docs (id, text)``."""
     def run(batches):
         for batch in batches:
-            n, names, lowest = [], [], []
+            n, names, lowest, parity = [], [], [], []
             for found in shingle_sets(batch["text"].to_pylist(), words):
                 n.append(len(found))
                 names.append(blake2b(found.tobytes(), digest_size=16).digest())
                 lowest.append(found[:SKETCH].view(np.int64))
+                parity.append(_parity(found))
             yield pa.RecordBatch.from_arrays(
-                [batch["id"], pa.array(n, pa.int64()), pa.array(names, pa.binary()), pa.array(lowest, pa.list_(pa.int64()))],
-                ["id", "n", "set_id", "sketch"])
+                [batch["id"], pa.array(n, pa.int64()), pa.array(names, pa.binary()), *(pa.array(x, pa.list_(pa.int64())) for x in (lowest, parity))],
+                ["id", "n", "set_id", "sketch", "parity"])
 
-    return docs.mapInArrow(run, "id long, n long, set_id binary, sketch array<long>")
+    return docs.mapInArrow(run, "id long, n long, set_id binary, sketch array<long>, parity array<long>")
 
 
 def _needed(threshold: float) -> Column:
@@ -55,22 +65,24 @@ def _needed(threshold: float) -> Column:
 
 
 def _listed(classes: DataFrame, threshold: float) -> DataFrame:
-    """``(value, id, n)``: each class under the rarest of its sketch values."""
+    """``(value, id, n, before)``: each class under the rarest of its sketch
+    values, with those it is listed under before."""
     values = classes.select("id", F.explode("sketch").alias("value"))
     common = values.groupBy("value").agg(F.count("*").alias("classes")).where("classes > 1")
     shared = values.join(common, "value").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("classes", "value"))).alias("shared"))
     # values of one class only are the rarest, and fill the first places
     places = F.size("sketch") - _needed(threshold) + 1 - (F.size("sketch") - F.size("shared"))
-    return (classes.join(shared, "id").withColumn("places", places).where("places > 0")
-            .select("id", "n", F.explode(F.slice("shared", 1, F.col("places"))).alias("at"))
-            .select(F.col("at.value").alias("value"), "id", "n"))
+    return (classes.join(shared, "id").withColumn("places", F.greatest(places, F.lit(0)))
+            .select("id", "n", F.transform(F.slice("shared", 1, F.col("places")), lambda x: x["value"]).alias("all"))
+            .select("id", "n", "all", F.posexplode("all").alias("at", "value"))
+            .select("value", "id", "n", F.slice("all", 1, F.col("at")).alias("before")))
 
 
 def _overlap_estimate(first: pa.Array, second: pa.Array) -> list[float]:
     """Share of the union's sketch that lies in both sketches."""
     out = []
     for a, b in zip(first, second):
-        a, b = (x.values.to_numpy().view(np.uint64) for x in (a, b))
+        a, b = (x.values.to_numpy() for x in (a, b))
         union = np.union1d(a, b)[:SKETCH]
         out.append(len(np.intersect1d(np.intersect1d(a, b, True), union, True)) / len(union))
     return out
@@ -97,7 +109,9 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int
                 sets.append(both >= threshold * (len(x) + len(y) - both) - 1e-9)
             yield batch.select(["a", "b"]).filter(pa.array(sets, pa.bool_()))
 
-    sketch = lambda side: classes.select(F.col("id").alias(side), F.col("sketch").alias(f"sketch_{side}"))
+    # the upper half of each value is enough to estimate, and keeps the order
+    upper = F.transform("sketch", lambda x: (F.shiftrightunsigned(x, 32) - (1 << 31)).cast("int"))
+    sketch = lambda side: classes.select(F.col("id").alias(side), upper.alias(f"sketch_{side}"))
     text = lambda side: docs.select(F.col("id").alias(side), F.col("text").alias(f"text_{side}"))
     likely = stored(pairs.join(sketch("a"), "a").join(sketch("b"), "b").mapInArrow(estimate, "a long, b long"), "minhash-likely")
     involved = likely.select(F.explode(F.array("a", "b")).alias("id")).distinct()
@@ -119,22 +133,25 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8, doc
     filled = made.where("n > 0")
     names = filled.groupBy("set_id").agg(F.min("id").alias("class"))
     classes = stored(filled.join(names, "set_id").where("id = class")
-                     .dropDuplicates(["id", "set_id"]).select("id", "n", "sketch"), "minhash-classes")
+                     .dropDuplicates(["id", "set_id"]).select("id", "n", "sketch", "parity"), "minhash-classes")
     lists = stored(_listed(classes, threshold), "minhash-lists")
 
     hubs = lists.groupBy("value").agg(F.min("id").alias("b"))
-    sizes = lambda a, b: F.least(a, b) >= threshold * F.greatest(a, b) - 1e-9
-    to_hub = lists.join(hubs, "value").where("id > b").select(F.col("id").alias("a"), "b").distinct()
+    to_hub = lists.join(hubs, "value").where("id > b").groupBy(F.col("id").alias("a")).agg(F.min("b").alias("b"))
     first = _confirmed(to_hub, classes, docs, words, threshold)
     groups = stored(connected_components(first), "minhash-groups")
 
     grouped = lists.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = grouped.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_ = stored(grouped.join(mixed.select("value"), "value"), "minhash-open")
+    open_ = stored(grouped.join(mixed.select("value"), "value").join(classes.select("id", "parity"), "id"), "minhash-open")
     one, two = open_.alias("one"), open_.alias("two")
+    n1, n2 = F.col("one.n"), F.col("two.n")
+    most = (n1 + n2) * ((1 - threshold) / (1 + threshold)) + 1e-9
+    differing = sum(F.bit_count(F.get("one.parity", F.lit(i)).bitwiseXOR(F.get("two.parity", F.lit(i)))) for i in range(PARITY))
     across = (one.join(two, F.col("one.value") == F.col("two.value"))
               .where((F.col("one.id") > F.col("two.id")) & (F.col("one.component") != F.col("two.component"))
-                     & sizes(F.col("one.n"), F.col("two.n")))
+                     & (F.least(n1, n2) >= threshold * F.greatest(n1, n2) - 1e-9) & (differing <= most)
+                     & ~F.arrays_overlap("one.before", "two.before"))  # a pair meets in its first common list only
               .select(F.col("one.id").alias("a"), F.col("two.id").alias("b")).distinct())
     second = _confirmed(across.join(to_hub, ["a", "b"], "left_anti"), classes, docs, words, threshold)
     final = connected_components(first.union(second))
