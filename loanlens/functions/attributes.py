@@ -30,5 +30,6 @@ def attr(m: Column, key: str) -> Column:
 
 
 def whole_number(c: Column) -> Column:
-    """A number or numeric string rounded half-up to a whole number ('812.5' -> 813)."""
-    return c.try_cast("decimal(38,0)").cast("long")
+    """A number or numeric string rounded half-up to a whole number ('812.5' -> 813);
+    NULL for anything else and for numbers beyond 64 bits."""
+    return c.try_cast("decimal(38,0)").try_cast("long")

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.functions.ratios import LTV_SQL, duckdb_ratio_sql, ltv_ratio
-from loanlens.operators.sizing import fits
 
 EXCEPTION_REVIEW = "Exception Review"
 
@@ -67,16 +66,14 @@ def known_ids(apps: DataFrame, among: DataFrame | None = None) -> DataFrame:
     """Distinct non-null application ids, optionally only those in ``among``.
 
     ``among`` (an ``application_id`` column, such as the ids of a batch of
-    requests) is usually far smaller than the applications. When its
-    distinct ids fit the broadcast bound, the application ids are first
-    narrowed by a broadcast semi join, so only the requested ids are
-    deduplicated and shuffled instead of every application id.
+    requests) is usually far smaller than the applications. The
+    application ids are first narrowed by a semi join, so only requested ids
+    are deduplicated.
     """
     ids = apps.select("application_id").filter(F.col("application_id").isNotNull())
     if among is not None:
         wanted = among.select("application_id").filter(F.col("application_id").isNotNull()).distinct()
-        if fits(wanted):
-            ids = ids.join(F.broadcast(wanted), "application_id", "left_semi")
+        ids = ids.join(wanted, "application_id", "left_semi")
     return ids.distinct()
 
 

@@ -114,7 +114,6 @@ def bm25(index: DataFrame, queries: DataFrame, keys: Sequence[str] = ("doc_filen
     see ``text_stats``) saves recomputing them from the index.
     """
     qt = query_terms(queries)
-    qt = F.broadcast(qt) if fits(qt) else qt
     # one-row collection statistics, evaluated once as a scalar subquery
     stats = (collection_stats(index, keys) if stats is None else stats) \
         .select(F.struct("n_docs", "avgdl")).scalar()
@@ -267,13 +266,15 @@ def refresh_search_index(index: DataFrame, changed_docs: DataFrame,
     """Bring ``index`` up to date, re-indexing only changed documents.
 
     ``changed_docs`` are ingested documents modified since the index was
-    built; ``current_names`` (one ``doc_filename`` column), when given, lists
+    built (those with an ``error`` lose their postings); ``current_names`` (one ``doc_filename`` column), when given, lists
     every document that still exists, so that documents gone from it are
     deleted. Untouched postings are kept as they are except for df, which is
     corrected by the terms of the removed and added documents only; the
     result equals a rebuild over the current documents.
     """
     changed_names = changed_docs.select("doc_filename").distinct()
+    if "error" in changed_docs.columns:
+        changed_docs = changed_docs.filter(F.col("error").isNull())
     removed_names = changed_names
     if current_names is not None:
         gone = (index.select("doc_filename").distinct()
@@ -321,10 +322,6 @@ def assess_with_policy(assessment: DataFrame, index: DataFrame,
     cats = (v if categories is None else categories).select("doc_category") \
         .filter(F.col("doc_category").isNotNull()).distinct()
     best = best_policy_for_categories(index, cats, stats)
-    # one row per category: broadcast when the category list is bounded, so
-    # the violations are never shuffled onto a handful of category keys
-    if fits(cats):
-        best = F.broadcast(best)
     return (v.join(best, "doc_category", "left")
             .select("application_id", "rule_id", "observed", "threshold", "doc_category",
                     "doc_filename", "doc_title", "score"))

@@ -18,7 +18,7 @@ from loanlens.operators import underwriting as uw
 from loanlens.session import run_folder
 from loanlens.sources.files import DEFAULT_ROOT, list_policy_files as _list, scan_policy_files
 from loanlens.sources.sinks import snapshot, write_snapshot
-from loanlens.sources.tables import read_table, read_tables
+from loanlens.sources.tables import read_table, read_tables, stored_at
 
 # Files modified at or after this time are the changes since the stored index.
 DEFAULT_CUTOFF = "2026-03-01 00:00:00"
@@ -111,7 +111,7 @@ def refresh_index(spark: SparkSession, files: DataFrame, stored_index: str, new_
     """
     index = spark.read.parquet(stored_index)
     changed_files = files.filter(F.col("modification_time") >= F.lit(str(since)).cast("timestamp_ntz"))
-    changed = classified_files(changed_files).filter(F.col("error").isNull())
+    changed = classified_files(changed_files)
     current = (_list(files.select("path", "length", "modification_time",
                                   F.lit(None).cast("binary").alias("content")))
                .select(F.col("relative_path").alias("doc_filename")))
@@ -148,9 +148,12 @@ def refresh_index_from_directory(spark: SparkSession, docs_root: str, stored_ind
     the current file names come from a listing that never reads contents
     (the binary file source reads content only when it is selected).
     """
-    root = docs_root if docs_root.endswith("/") else docs_root + "/"
+    folder = stored_at(spark, docs_root)
+    if folder is None:
+        raise FileNotFoundError(docs_root)
+    root = folder.getPath().toString().rstrip("/") + "/"  # as scanned files are named
     changed_files = scan_policy_files(spark, root, modified_after=since)
-    changed = classified_files_under(changed_files, root, decoder).filter(F.col("error").isNull())
+    changed = classified_files_under(changed_files, root, decoder)
     current = (scan_policy_files(spark, root).select("path")
                .select(F.substring(F.col("path"), len(root) + 1, 1 << 30).alias("doc_filename")))
     index = spark.read.parquet(stored_index)

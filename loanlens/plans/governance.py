@@ -58,10 +58,10 @@ def register_governed_views(spark: SparkSession, tables_dir: str, role: str = RE
 
     Tables without policies are registered unchanged. Returns the view names.
     """
-    from loanlens.sources.tables import SCHEMAS, table_path
+    from loanlens.sources.tables import SCHEMAS, stored_at, table_path
     names = []
     for table in SCHEMAS:
-        if not os.path.exists(table_path(tables_dir, table)) and "://" not in tables_dir:
+        if stored_at(spark, table_path(tables_dir, table)) is None:
             continue
         view = table + suffix
         gov.apply_policies(read_table(spark, tables_dir, table), table, role).createOrReplaceTempView(view)

@@ -32,7 +32,7 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str | None = "local[*]", app_name: str = "loanlens",
-                  shuffle_partitions: int | None = 8, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Create or reuse a session with the settings the jobs expect.
 
     ``master=None`` keeps the master that the launcher (spark-submit) set;
@@ -58,6 +58,8 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="loanlens-"))
         root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")

@@ -89,5 +89,7 @@ def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     been written there yet."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)

@@ -70,6 +70,14 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
+def stored_at(spark: SparkSession, path: str):
+    """Status of a file or folder in whatever file system the path belongs to;
+    None when there is nothing. The status also has the fully qualified path."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = where.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return files.getFileStatus(where) if files.exists(where) else None
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
@@ -84,13 +92,14 @@ def read_stream(spark: SparkSession, tables_dir: str, name: str,
     """Read a table as a stream of landed files, with its declared schema.
 
     A streaming file source watches a folder; when the table is a single
-    local file the folder is its parent and a glob filter keeps only that
+    file the folder is its parent and a glob filter keeps only that
     file. Tables on distributed storage are folders of files.
     """
     path = table_path(tables_dir, name)
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if "://" in path or os.path.isdir(path):
+    status = stored_at(spark, path)
+    if status is None or status.isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
