@@ -160,7 +160,7 @@ def test_rule_matching_without_broadcast_agrees(spark, monkeypatch):
     assert ("L6", "X-BOTH") in {(r["application_id"], r["rule_id"]) for r in shuffled}
 
 
-def test_flagging_without_broadcast_agrees(spark, monkeypatch):
+def test_flagging_without_broadcast_agrees(spark):
     import datetime as dt
     at = dt.datetime(2026, 1, 6)
     requests = spark.createDataFrame(
@@ -169,8 +169,11 @@ def test_flagging_without_broadcast_agrees(spark, monkeypatch):
         "requested_at timestamp_ntz")
     apps = er.loans(spark)
     narrowed = sorted(fl.flag_exceptions(requests, apps).outcomes.collect())
-    monkeypatch.setattr(fl, "fits", lambda df, max_rows=0: False)
-    full = sorted(fl.flag_exceptions(requests, apps).outcomes.collect())
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # every join shuffles
+    try:
+        full = sorted(fl.flag_exceptions(requests, apps).outcomes.collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert narrowed == full
     assert [r["flagged"] for r in sorted(full, key=lambda r: r["request_id"])] == [True, False, False]
 
