@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from loanlens.llm import bpe, language, line_dedup, minhash, mixing, multi_index, pivot_search, secrets, token_files, toxicity
 from loanlens.llm.tables import held_out, read
 
-DOC_ID = F.col("doc_id")
 TOXIC_FROM = 0.3
 
 
@@ -31,8 +30,8 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language of every document, learned from the labelled ones outside the held-out fold."""
     docs = read(spark, tables_dir, "documents")
-    model = language.fit_languages(docs.where(~held_out(DOC_ID)))
-    return language.predict_languages(docs, model, {"doc_id": DOC_ID, "held_out": held_out(DOC_ID)})
+    model = language.fit_languages(docs.where(~held_out(F.col("doc_id"))))
+    return language.predict_languages(docs, model, {"doc_id": F.col("doc_id"), "held_out": held_out(F.col("doc_id"))})
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,16 +77,16 @@ def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> Da
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Byte-pair encode every document and decode it again; digests of both."""
     return bpe.encode_and_decode(read(spark, tables_dir, "documents"), tokenizer("byte_bpe_50k.json"),
-                                 {"doc_id": DOC_ID}, digests=True)
+                                 {"doc_id": F.col("doc_id")}, digests=True)
 
 
 def toxicity_model(spark: SparkSession, tables_dir: str) -> toxicity.ToxicityModel:
     """Model learned from labelled documents outside the held-out fold."""
-    return toxicity.fit_toxicity(read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels"), ~held_out(DOC_ID))
+    return toxicity.fit_toxicity(read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels"), ~held_out(F.col("doc_id")))
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, whatever its spelling hides."""
     scores = toxicity.toxicity_scores(read(spark, tables_dir, "documents"), toxicity_model(spark, tables_dir),
-                                      {"doc_id": DOC_ID, "held_out": held_out(DOC_ID)})
+                                      {"doc_id": F.col("doc_id"), "held_out": held_out(F.col("doc_id"))})
     return scores.withColumnRenamed("toxicity", "score").withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
