@@ -4,7 +4,8 @@ An exact set-similarity join on the words of lines. Words are ordered from rare
 to common, and lines that are similar enough must share one of their first few
 words in that order; only those are joined. Lengths, and the places of a shared
 word in both lines, rule out most of the remaining pairs. The others are compared
-word by word. Equal lines are compared once.
+word by word. Equal lines are compared once, and most members of a large group of
+similar lines only with the earliest one.
 
 Rarity comes from word counts over all texts, in a table of fixed size by hash.
 Any order gives the same pairs; a good one gives few candidates.
@@ -70,29 +71,33 @@ def _first_words(words: Column, rarities: Column, similarity: float) -> Column:
     return F.transform(F.slice(ordered, 1, length.cast("int")), lambda k: (k.bitwiseAND(F.lit(0xFFFFFFFF)) - (1 << 31)).cast("int"))
 
 
-def _parity(words: Column, part: int) -> Column:
+def _parity(hashes: Column, part: int) -> Column:
     """Half of a 128-bit parity sketch: every word flips one bit. Two sketches
     differ in at most as many bits as their lines do in words."""
-    def flip(bits: Column, word: Column) -> Column:
-        at = F.pmod(F.hash(word), F.lit(128)) - 64 * part
+    def flip(bits: Column, number: Column) -> Column:
+        at = F.pmod(number, F.lit(128)) - 64 * part
         return F.when((at >= 0) & (at < 64), bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), at))).otherwise(bits)
 
-    return F.aggregate(words, F.lit(0).cast("long"), flip)
+    return F.aggregate(hashes, F.lit(0).cast("long"), flip)
 
 
-def _similar_earlier(lines: DataFrame, distinct: DataFrame, similarity: float) -> DataFrame:
-    """Places of the distinct lines that are similar to an earlier one."""
-    listed = distinct.select("place", "n", "parity0", "parity1", F.posexplode("first").alias("at", "word"))
-    one, two = listed.alias("one"), listed.alias("two")
+def _possible_pairs(earlier: DataFrame, later: DataFrame, key: str, similarity: float) -> DataFrame:
+    """``(earlier, later)`` for lines that share ``key`` and whose lengths, sketches
+    and, where given, places of the shared word allow the similarity."""
+    one, two = earlier.alias("one"), later.alias("two")
     n1, n2 = F.col("one.n"), F.col("two.n")
     needed = (n1 + n2) * (similarity / (1 + similarity)) - 1e-9
-    possible = ((n1 >= n2 * similarity - 1e-9) & (n2 >= n1 * similarity - 1e-9)
-                & (F.least(n1 - F.col("one.at"), n2 - F.col("two.at")) >= needed)
-                & (sum(F.bit_count(F.col(f"one.parity{i}").bitwiseXOR(F.col(f"two.parity{i}"))) for i in (0, 1))
-                   <= n1 + n2 - 2 * needed))
-    pairs = (one.join(two, F.col("one.word") == F.col("two.word"))
-             .where((F.col("one.place") < F.col("two.place")) & possible)
-             .select(F.col("one.place").alias("earlier"), F.col("two.place").alias("later")).distinct())
+    differing = sum(F.bit_count(F.col(f"one.parity{i}").bitwiseXOR(F.col(f"two.parity{i}"))) for i in (0, 1))
+    possible = ((n1 >= n2 * similarity - 1e-9) & (n2 >= n1 * similarity - 1e-9) & (differing <= n1 + n2 - 2 * needed)
+                & (F.col("one.place") < F.col("two.place")))
+    if "at" in earlier.columns:
+        possible &= F.least(n1 - F.col("one.at"), n2 - F.col("two.at")) >= needed
+    return (one.join(two, F.col(f"one.{key}") == F.col(f"two.{key}")).where(possible)
+            .select(F.col("one.place").alias("earlier"), F.col("two.place").alias("later")).distinct())
+
+
+def _similar(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+    """The later places of those ``pairs`` whose lines are similar word by word."""
     pairs = stored(pairs, "line-pairs")
     involved = pairs.select(F.explode(F.array("earlier", "later")).alias("place"))
     spot = lambda c: F.pmod(F.xxhash64(c), F.lit(FILTER_BITS)).cast("int")
@@ -106,10 +111,27 @@ def _similar_earlier(lines: DataFrame, distinct: DataFrame, similarity: float) -
              .join(involved.distinct(), "place", "left_semi"))
     words = stored(words, "line-words")
     both = F.size(F.array_intersect("w1", "w2"))
-    return (pairs.join(words.select(F.col("place").alias("earlier"), F.col("words").alias("w1")), "earlier")
-            .join(words.select(F.col("place").alias("later"), F.col("words").alias("w2")), "later")
-            .where(both >= (F.size("w1") + F.size("w2") - both) * similarity - 1e-9)
-            .select(F.col("later").alias("place")).distinct())
+    found = (pairs.join(words.select(F.col("place").alias("earlier"), F.col("words").alias("w1")), "earlier")
+             .join(words.select(F.col("place").alias("later"), F.col("words").alias("w2")), "later")
+             .where(both >= (F.size("w1") + F.size("w2") - both) * similarity - 1e-9)
+             .select(F.col("later").alias("place")).distinct())
+    return stored(found, "similar-lines")
+
+
+def _similar_earlier(lines: DataFrame, distinct: DataFrame, similarity: float) -> DataFrame:
+    """Places of the distinct lines that are similar to an earlier one.
+
+    Most copies in a large group are similar to the earliest line with the same
+    least or greatest word hash. One comparison settles them, so that only the
+    other lines are joined with all earlier ones that share a first word.
+    """
+    sketch = ["place", "n", "parity0", "parity1"]
+    marked = distinct.select(*sketch, F.explode(F.array("least", "greatest")).alias("mark"))
+    heads = marked.groupBy("mark").agg(F.min(F.struct(*sketch)).alias("head")).select("mark", "head.*")
+    settled = _similar(_possible_pairs(heads, marked, "mark", similarity), lines, similarity)
+    listed = lambda rows: rows.select(*sketch, F.posexplode("first").alias("at", "word"))
+    open_ = distinct.join(settled, "place", "left_anti")
+    return settled.union(_similar(_possible_pairs(listed(distinct), listed(open_), "word", similarity), lines, similarity))
 
 
 def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int = 5, doc_id: str = "doc_id",
@@ -123,16 +145,17 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int =
     docs = docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text")).dropna()
     lines = _lines(docs, least_words)
     rarities = word_rarities(docs)
-    words = F.array_distinct(_words(F.col("content")))
-    occurrences = lines.select(F.struct(*PLACE).alias("place"), F.xxhash64(F.lower("content")).alias("h1"),
-                               F.hash(F.lower("content")).alias("h2"), words.alias("words"))
-    occurrences = stored(occurrences.select("place", "h1", "h2", F.size("words").alias("n"),
-                                            *(_parity(F.col("words"), i).alias(f"parity{i}") for i in (0, 1)),
-                                            _first_words(F.col("words"), rarities, similarity).alias("first")), "lines")
+    occurrences = (lines.select(F.struct(*PLACE).alias("place"), F.xxhash64(F.lower("content")).alias("h1"),
+                                F.hash(F.lower("content")).alias("h2"), F.array_distinct(_words(F.col("content"))).alias("words"))
+                   .withColumn("hashes", F.transform("words", lambda w: F.hash(w))))
+    occurrences = stored(occurrences.select(
+        "place", "h1", "h2", F.size("words").alias("n"), *(_parity(F.col("hashes"), i).alias(f"parity{i}") for i in (0, 1)),
+        F.array_min("hashes").alias("least"), F.array_max("hashes").alias("greatest"),
+        _first_words(F.col("words"), rarities, similarity).alias("first")), "lines")
     earliest = occurrences.groupBy("h1", "h2").agg(F.min("place").alias("earliest"))
     known = stored(occurrences.select("place", "h1", "h2").join(earliest, ["h1", "h2"]).select("place", "earliest"), "line-places")
     distinct = occurrences.join(known.where("place = earliest").select("place"), "place", "left_semi")
-    similar = stored(_similar_earlier(lines, distinct, similarity), "similar-lines")
+    similar = _similar_earlier(lines, distinct, similarity)
     gone = (known.join(similar.select(F.col("place").alias("earliest"), F.lit(True).alias("similar")), "earliest", "left")
             .withColumn("gone", F.coalesce("similar", F.col("place") != F.col("earliest"))))
     return (gone.groupBy(F.col("place.doc").alias("doc"))
