@@ -23,6 +23,8 @@ from loanlens.llm.tables import stored
 #: Sizes of the rarity table and of the filter for lines worth a second look.
 RARITIES, FILTER_BITS = 1 << 16, 1 << 20
 PLACE = ["doc", "line"]
+#: Added to the places of words in settled lines; more than any line has words.
+SETTLED = 1 << 30
 
 
 def _place(word: Column, size: int) -> Column:
@@ -83,15 +85,15 @@ def _parity(hashes: Column, part: int) -> Column:
 
 def _possible_pairs(earlier: DataFrame, later: DataFrame, key: str, similarity: float) -> DataFrame:
     """``(earlier, later)`` for lines that share ``key`` and whose lengths, sketches
-    and, where given, places of the shared word allow the similarity."""
+    and places of a shared word allow the similarity, if the later isn't settled."""
     one, two = earlier.alias("one"), later.alias("two")
     n1, n2 = F.col("one.n"), F.col("two.n")
     needed = (n1 + n2) * (similarity / (1 + similarity)) - 1e-9
     differing = sum(F.bit_count(F.col(f"one.parity{i}").bitwiseXOR(F.col(f"two.parity{i}"))) for i in (0, 1))
     possible = ((n1 >= n2 * similarity - 1e-9) & (n2 >= n1 * similarity - 1e-9) & (differing <= n1 + n2 - 2 * needed)
                 & (F.col("one.place") < F.col("two.place")))
-    if "at" in earlier.columns:
-        possible &= F.least(n1 - F.col("one.at"), n2 - F.col("two.at")) >= needed
+    if key == "word":
+        possible &= F.least(n1 - F.pmod(F.col("one.at"), F.lit(SETTLED)), n2 - F.col("two.at")) >= needed
     return (one.join(two, F.col(f"one.{key}") == F.col(f"two.{key}")).where(possible)
             .select(F.col("one.place").alias("earlier"), F.col("two.place").alias("later")).distinct())
 
@@ -122,16 +124,18 @@ def _similar_earlier(lines: DataFrame, distinct: DataFrame, similarity: float) -
     """Places of the distinct lines that are similar to an earlier one.
 
     Most copies in a large group are similar to the earliest line with the same
-    least or greatest word hash. One comparison settles them, so that only the
-    other lines are joined with all earlier ones that share a first word.
+    least word hash. One comparison settles them, so that only the other lines
+    are joined with all earlier ones that share a first word.
     """
     sketch = ["place", "n", "parity0", "parity1"]
-    marked = distinct.select(*sketch, F.explode(F.array("least", "greatest")).alias("mark"))
-    heads = marked.groupBy("mark").agg(F.min(F.struct(*sketch)).alias("head")).select("mark", "head.*")
-    settled = _similar(_possible_pairs(heads, marked, "mark", similarity), lines, similarity)
-    listed = lambda rows: rows.select(*sketch, F.posexplode("first").alias("at", "word"))
-    open_ = distinct.join(settled, "place", "left_anti")
-    return settled.union(_similar(_possible_pairs(listed(distinct), listed(open_), "word", similarity), lines, similarity))
+    heads = distinct.groupBy("least").agg(F.min(F.struct(*sketch)).alias("head")).select("least", "head.*")
+    settled = _similar(_possible_pairs(heads, distinct, "least", similarity), lines, similarity)
+    # Both sides of the join list the same rows, so Spark shuffles them once. Words of
+    # settled lines are placed out of reach: such lines match only as the earlier one.
+    listed = (distinct.join(settled.withColumn("settled", F.lit(SETTLED)), "place", "left")
+              .select(*sketch, "settled", F.posexplode("first").alias("at", "word"))
+              .select(*sketch, "word", (F.col("at") + F.coalesce("settled", F.lit(0))).alias("at")))
+    return settled.union(_similar(_possible_pairs(listed, listed, "word", similarity), lines, similarity))
 
 
 def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int = 5, doc_id: str = "doc_id",
@@ -150,13 +154,16 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int =
                    .withColumn("hashes", F.transform("words", lambda w: F.hash(w))))
     occurrences = stored(occurrences.select(
         "place", "h1", "h2", F.size("words").alias("n"), *(_parity(F.col("hashes"), i).alias(f"parity{i}") for i in (0, 1)),
-        F.array_min("hashes").alias("least"), F.array_max("hashes").alias("greatest"),
+        F.array_min("hashes").alias("least"),
         _first_words(F.col("words"), rarities, similarity).alias("first")), "lines")
     earliest = occurrences.groupBy("h1", "h2").agg(F.min("place").alias("earliest"))
-    known = stored(occurrences.select("place", "h1", "h2").join(earliest, ["h1", "h2"]).select("place", "earliest"), "line-places")
-    distinct = occurrences.join(known.where("place = earliest").select("place"), "place", "left_semi")
+    first = F.col("place") == F.col("earliest")
+    details = ["n", "parity0", "parity1", "least", "first"]
+    known = stored(occurrences.join(earliest, ["h1", "h2"]).select(
+        "place", "earliest", *(F.when(first, F.col(c)).alias(c) for c in details)), "line-places")
+    distinct = known.where(first).select("place", *details)
     similar = _similar_earlier(lines, distinct, similarity)
-    gone = (known.join(similar.select(F.col("place").alias("earliest"), F.lit(True).alias("similar")), "earliest", "left")
+    gone = (known.select("place", "earliest").join(similar.select(F.col("place").alias("earliest"), F.lit(True).alias("similar")), "earliest", "left")
             .withColumn("gone", F.coalesce("similar", F.col("place") != F.col("earliest"))))
     return (gone.groupBy(F.col("place.doc").alias("doc"))
             .agg(F.collect_list(F.when(F.col("gone"), F.col("place.line"))).alias("lines"), F.min("gone").alias("all_gone"))
