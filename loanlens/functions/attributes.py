@@ -3,8 +3,8 @@
 Telemetry attributes arrive as JSON objects whose keys are whole flat strings
 containing dots (``xo.telemetry.agent.duration``), not nested paths. Each
 column is parsed once into a ``map<string,string>``: scalars become their JSON
-text, so numbers and numeric strings read alike, and a truncated or
-non-object document parses to NULL.
+text, so numbers and numeric strings read alike. A truncated or non-object
+document, text after the object and single-quoted keys or values parse to NULL.
 """
 
 from __future__ import annotations
@@ -21,7 +21,11 @@ DEFAULT_PREFIX = "xo.telemetry."
 
 def parse_attributes(c: str | Column) -> Column:
     """JSON object text to a string map; NULL when it does not parse."""
-    return F.from_json(F.col(c) if isinstance(c, str) else c, ATTR_MAP)
+    # A parser stops after the first complete value. Inside an outer list and
+    # object, text that follows the value is an error.
+    wrapped = F.concat(F.lit('[{"v":'), F.col(c) if isinstance(c, str) else c, F.lit("}]"))
+    outer = T.ArrayType(T.StructType().add("v", ATTR_MAP))
+    return F.get(F.from_json(wrapped, outer, {"allowSingleQuotes": "false"}), 0).getField("v")
 
 
 def attr(m: Column, key: str) -> Column:

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.ratios import (LTV_SQL, dti_ratio, duckdb_ratio_sql, exact_mean,
                                        loan_to_income, ltv_ratio, pct_half_up)
-from loanlens.operators.sizing import fits
 
 LIVE_STATUSES = ("Pending", "Approved")
 KNOWN_STATUSES = ("Pending", "Approved", "Declined", "Exception Review")
@@ -127,9 +126,9 @@ def evaluate_applications(apps: DataFrame, people: DataFrame, rules: DataFrame)
     ``verdict`` is ``violation``, ``pass`` or ``unknown`` for a NULL value.
 
     The metrics are unpivoted to ``(metric, observed)`` and matched to rules on
-    the metric. A rule table of bounded size is broadcast; a larger one is
-    matched by equi-joins on every key a rule fixes, one join per wildcard
-    pattern, so no join key is low in cardinality.
+    the metric. Spark broadcasts the rules while they are small, which leaves the
+    applications where they are; beyond that, adaptive execution splits the few
+    large metrics of the shuffled join.
     """
     m = (application_metrics(apps, people)
          .withColumn("loan_to_income", loan_to_income()))
@@ -142,26 +141,10 @@ def evaluate_applications(apps: DataFrame, people: DataFrame, rules: DataFrame)
     r = rules.select("rule_id", "metric", "op", "threshold",
                      F.col("loan_purpose").alias("rule_purpose"),
                      F.col("employment_type").alias("rule_type"), "doc_category")
-    if fits(r):
-        cond = ((long.metric == r.metric)
-                & (r.rule_purpose.isNull() | (r.rule_purpose == long.loan_purpose))
-                & (r.rule_type.isNull() | (r.rule_type == long.employment_type)))
-        joined = long.join(F.broadcast(r), cond, "inner").drop(r.metric)
-    else:
-        parts = []
-        for purpose_fixed in (True, False):
-            for type_fixed in (True, False):
-                sub = r.filter((F.col("rule_purpose").isNotNull() == purpose_fixed)
-                               & (F.col("rule_type").isNotNull() == type_fixed))
-                keys = [long.metric == sub.metric]
-                if purpose_fixed:
-                    keys.append(long.loan_purpose == sub.rule_purpose)
-                if type_fixed:
-                    keys.append(long.employment_type == sub.rule_type)
-                parts.append(long.join(sub, keys, "inner").drop(sub.metric))
-        joined = parts[0]
-        for p in parts[1:]:
-            joined = joined.unionByName(p)
+    applies = ((long.metric == r.metric)
+               & (r.rule_purpose.isNull() | (r.rule_purpose == long.loan_purpose))
+               & (r.rule_type.isNull() | (r.rule_type == long.employment_type)))
+    joined = long.join(r, applies).drop(r.metric)
     return joined.select(
         "application_id", "rule_id", "metric", "observed",
         F.col("threshold").cast("decimal(10,2)").alias("threshold"),

@@ -205,14 +205,18 @@ def test_title_filter(spark):
     assert got == ["a.pdf", "d.pdf"]
 
 
-def test_search_without_broadcast_agrees(spark, monkeypatch):
+def test_search_without_broadcast_agrees(spark):
     index = se.build_search_index(spark.createDataFrame(DOCS, DOC_SCHEMA))
     qdf = spark.createDataFrame([(1, "investment loan value", None, None), (2, "credit", "Credit Score Rules", None)],
                                 "query_id long, query_text string, category_filter string, "
                                 "query_vector array<float>")
     small = sorted(se.search_documents(index, qdf).collect())
-    monkeypatch.setattr(se, "fits", lambda df, max_rows=0: False)
-    large = sorted(se.search_documents(index, qdf).collect())
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # every join shuffles
+    try:
+        large = sorted(se.search_documents(index, qdf).collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert small == large and len(small) > 0
 
 

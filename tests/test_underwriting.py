@@ -144,7 +144,7 @@ def test_copies_are_numbered_across_chunks(spark, monkeypatch):
     assert out == [("a", i) for i in range(1, 11)] + [("b", i) for i in range(1, 4)] + [("c", 1)]
 
 
-def test_rule_matching_without_broadcast_agrees(spark, monkeypatch):
+def test_rule_matching_without_broadcast_agrees(spark):
     rules = spark.createDataFrame(
         [("LTV-OO", "ltv_ratio", ">", D("90.00"), "Owner-Occupier", None, "LTV Limits"),
          ("DTI-ALL", "dti_ratio", ">", D("40.00"), None, None, "DTI Thresholds"),
@@ -154,8 +154,12 @@ def test_rule_matching_without_broadcast_agrees(spark, monkeypatch):
         "employment_type string, doc_category string")
     apps, people = er.loans(spark), er.applicants(spark)
     broadcast = sorted(uw.evaluate_applications(apps, people, rules).collect())
-    monkeypatch.setattr(uw, "fits", lambda df, max_rows=0: False)
-    shuffled = sorted(uw.evaluate_applications(apps, people, rules).collect())
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # every join shuffles
+    try:
+        shuffled = sorted(uw.evaluate_applications(apps, people, rules).collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert broadcast == shuffled and len(broadcast) > 0
     assert ("L6", "X-BOTH") in {(r["application_id"], r["rule_id"]) for r in shuffled}
 
