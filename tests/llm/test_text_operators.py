@@ -74,6 +74,23 @@ def test_repeated_lines_equal_all_pairs(docs):
     assert texts_of(result) == want
 
 
+def test_lines_of_a_large_similar_group_equal_all_pairs(spark):
+    """Variants of one line, some of them similar only to other variants."""
+    import random
+    draw = random.Random(5)
+    base, rows = [f"w{i}" for i in range(30)], []
+    for i in range(150):
+        words = list(base)
+        for at in draw.sample(range(30), draw.randint(0, 6)):
+            words[at] = f"x{draw.randint(0, 40)}"
+        rows.append((i, " ".join(words)))
+    sets = [set(text.split()) for _, text in rows]
+    want = {i for i, w in enumerate(sets) if any(len(w & v) >= 0.8 * len(w | v) - 1e-9 for v in sets[:i])}
+    gone = line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["doc"] for r in gone.collect()} == want
+    assert 0 < len(want) < 149
+
+
 def test_secrets_and_linked_parts(spark):
     rows = ['é password = "hunter22" token: short', "key AKIA" + "A1" * 8, None, "", "f" * 24 + " " + "e" * 23,
             "client_id=desk42 then Zx9" + "aB3" * 7, "client_id=desk42 alone", "é " * 400 + "api-key api_key:abcdef7"]
