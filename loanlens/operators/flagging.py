@@ -9,6 +9,7 @@ landed records and the audit log (``current_application_status``).
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -99,19 +100,23 @@ def numbered_copies(df: DataFrame, key: list[str]) -> DataFrame:
     return spread.select(*key, F.explode(F.sequence(first, last)).alias("_occurrence"))
 
 
-def flag_exceptions(requests: DataFrame, apps: DataFrame, run_id: str = "flag",
-                    logged_at=None) -> FlagResult:
+def flag_exceptions(requests: DataFrame, apps: DataFrame, run_id: str = "flag", logged_at=None,
+                    store: Callable[[DataFrame], DataFrame] | None = None) -> FlagResult:
     """Apply flag requests ``(request_id, application_id, reason, requested_at)``.
 
     A request is known when its id equals a non-null application id exactly.
     Every request gets an outcome row, retries included; every known request
     appends one audit row, repeats included. Log ids hash the run id, the
     request and its occurrence number, so replaying a run rewrites the same ids.
-    ``logged_at`` defaults to the request time.
+    ``logged_at`` defaults to the request time. ``store``, when given, writes the
+    requests with their decisions and reads them back, so that all results come
+    from one look-up.
     """
     ids = known_ids(apps, among=requests).withColumn("_known", F.lit(True))
     req = requests.join(ids, "application_id", "left") \
         .withColumn("flagged", F.coalesce("_known", F.lit(False))).drop("_known")
+    if store is not None:
+        req = store(req)
     message = F.when(F.col("flagged"), _template(FLAGGED_MESSAGE, id=F.col("application_id"),
                                                  reason=F.col("reason"))) \
         .otherwise(_template(NOT_FOUND_MESSAGE, id=F.col("application_id")))

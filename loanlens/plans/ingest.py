@@ -7,9 +7,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanlens.session import run_folder
+from loanlens.session import output_folder, run_folder
 from loanlens.sources import ingest
-from loanlens.sources.sinks import snapshot, write_snapshot
+from loanlens.sources.sinks import append_new_rows, append_rows, snapshot, write_snapshot
 from loanlens.sources.tables import read_table
 
 
@@ -36,7 +36,14 @@ def ingest_loan_applications(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _ingest(spark, ingest.conform(raw, ingest.APPLICATION_RULES), "ingest_loan_applications")
 
 
-def ingest_exception_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Validate landed audit rows, one per log id; the rest quarantined."""
+def ingest_exception_logs(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Validate landed audit rows, one per log id; append valid rows that are new
+    to the audit table ``audit_log`` and the rest to ``audit_log_quarantine``."""
     raw = read_table(spark, tables_dir, "exception_logs")
-    return _ingest(spark, ingest.conform_exception_logs(raw), "ingest_exception_logs")
+    checked = snapshot(ingest.conform_exception_logs(raw),
+                       os.path.join(run_folder(spark, "ingest_exception_logs"), "checked"))
+    out = output_folder(spark, "ingest_exception_logs", output_dir)
+    valid, rejected = ingest.split(checked)
+    append_new_rows(valid, os.path.join(out, "audit_log"), "log_id")
+    append_rows(rejected, os.path.join(out, "audit_log_quarantine"))
+    return checked

@@ -1,4 +1,9 @@
-"""Runnable telemetry and monitoring jobs over a folder of tables."""
+"""Runnable telemetry and monitoring jobs over a folder of tables.
+
+Jobs that keep a baseline or a log take ``output_dir``, the folder where these
+tables last from run to run. Alerts given the same folder compare with the
+baseline stored there; without one they compute the baseline first.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.operators import monitoring as mon
 from loanlens.operators import telemetry as tel
-from loanlens.session import run_folder
+from loanlens.session import output_folder, run_folder
 from loanlens.sources.sinks import append_rows, snapshot
 from loanlens.sources.tables import read_table
 
@@ -83,24 +88,33 @@ def compute_baseline(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF)
     return mon.baseline_metrics(_typed(spark, tables_dir), _metering(spark, tables_dir), as_of)
 
 
-def baseline_metrics(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Overwrite the one-row baseline table and return it."""
-    path = os.path.join(run_folder(spark, "baseline_metrics"), "baseline_metrics")
+def baseline_metrics(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
+                     output_dir: str | None = None) -> DataFrame:
+    """Overwrite the one-row baseline table ``baseline_metrics`` and return it."""
+    path = os.path.join(output_folder(spark, "baseline_metrics", output_dir), "baseline_metrics")
     return snapshot(compute_baseline(spark, tables_dir, as_of), path)
 
 
-def health_check(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Append the last hour's health row to the health check log and return the row."""
-    row = mon.health_check(_typed(spark, tables_dir), as_of)
-    path = os.path.join(run_folder(spark, "health_check"), "health_check_log")
-    append_rows(row, path)
-    return spark.read.schema(row.schema).parquet(path)
+def _baseline(spark: SparkSession, tables_dir: str, as_of, output_dir: str | None) -> DataFrame:
+    """The baseline that alerts compare with."""
+    if output_dir is None:
+        return compute_baseline(spark, tables_dir, as_of)
+    return spark.read.parquet(os.path.join(output_dir, "baseline_metrics"))
+
+
+def health_check(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
+                 output_dir: str | None = None) -> DataFrame:
+    """Append the last hour's health row to the log ``health_check_log`` and return the row."""
+    row = snapshot(mon.health_check(_typed(spark, tables_dir), as_of),
+                   os.path.join(run_folder(spark, "health_check"), "row"))
+    append_rows(row, os.path.join(output_folder(spark, "health_check", output_dir), "health_check_log"))
+    return row
 
 
-def latency_alert(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def latency_alert(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
+                  output_dir: str | None = None) -> DataFrame:
     """Alert when the last hour's p95 latency exceeds twice the baseline's."""
-    typed = _typed(spark, tables_dir)
-    return mon.latency_alert(typed, compute_baseline(spark, tables_dir, as_of), as_of)
+    return mon.latency_alert(_typed(spark, tables_dir), _baseline(spark, tables_dir, as_of, output_dir), as_of)
 
 
 def error_alert(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -108,10 +122,10 @@ def error_alert(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> Da
     return mon.error_alert(_typed(spark, tables_dir), as_of)
 
 
-def cost_alert(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def cost_alert(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
+               output_dir: str | None = None) -> DataFrame:
     """Alert when the last 24 hours of warehouse credits exceed twice the baseline mean."""
-    return mon.cost_alert(_metering(spark, tables_dir),
-                          compute_baseline(spark, tables_dir, as_of), as_of)
+    return mon.cost_alert(_metering(spark, tables_dir), _baseline(spark, tables_dir, as_of, output_dir), as_of)
 
 
 def health_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -119,10 +133,11 @@ def health_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mon.health_windows(_typed(spark, tables_dir))
 
 
-def alert_windows(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def alert_windows(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
+                  output_dir: str | None = None) -> DataFrame:
     """Latency and error alerts over sliding hours and cost alerts per day, replayed."""
     return mon.alert_windows(_typed(spark, tables_dir), _metering(spark, tables_dir),
-                             compute_baseline(spark, tables_dir, as_of))
+                             _baseline(spark, tables_dir, as_of, output_dir))
 
 
 def tool_error_rates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,8 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.operators import quality as q
-from loanlens.session import run_folder
-from loanlens.sources.sinks import append_rows
+from loanlens.session import output_folder, run_folder
+from loanlens.sources.sinks import append_rows, snapshot
 from loanlens.sources.tables import read_table
 
 # Measuring time of the default quality run.
@@ -64,9 +64,11 @@ def invalid_employment_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     return q.invalid_employment_type(_people(spark, tables_dir))
 
 
-def quality_run(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Measure every bound check and append the measurements to the results table."""
-    measured = q.run_checks(_apps(spark, tables_dir), _people(spark, tables_dir), as_of)
-    path = os.path.join(run_folder(spark, "quality_run"), "quality_results")
-    append_rows(measured, path)
-    return spark.read.schema(measured.schema).parquet(path)
+def quality_run(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
+                output_dir: str | None = None) -> DataFrame:
+    """Measure every bound check, append the measurements to the results table
+    ``quality_results`` and return them."""
+    measured = snapshot(q.run_checks(_apps(spark, tables_dir), _people(spark, tables_dir), as_of),
+                        os.path.join(run_folder(spark, "quality_run"), "measured"))
+    append_rows(measured, os.path.join(output_folder(spark, "quality_run", output_dir), "quality_results"))
+    return measured

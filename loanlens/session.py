@@ -65,6 +65,12 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def output_folder(spark: SparkSession, job: str, output_dir: str | None) -> str:
+    """``output_dir``, where a job's tables last from run to run, or without one a
+    folder of this run."""
+    return run_folder(spark, job) if output_dir is None else output_dir.rstrip("/")
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A folder unique to one run of ``job`` under the work root."""
     return os.path.join(work_root(spark), "loanlens", job, uuid.uuid4().hex)
