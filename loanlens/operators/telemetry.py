@@ -129,9 +129,10 @@ def agent_quality(typed: DataFrame) -> DataFrame:
                     preview("response", 500).alias("response_preview")))
 
 
-def latency_percentiles(c: str, probs: tuple[float, ...]) -> Column:
-    """Exact continuous percentiles (linear interpolation) of a column."""
-    return F.percentile(F.col(c), F.array(*[F.lit(p) for p in probs]))
+def latency_percentiles(c: str, probs: tuple[float, ...], times: str | None = None) -> Column:
+    """Exact continuous percentiles (linear interpolation) of a column, whose values
+    count as often as the column ``times`` says (once without it)."""
+    return F.percentile(F.col(c), F.array(*[F.lit(p) for p in probs]), F.lit(1) if times is None else F.col(times))
 
 
 def request_traces(typed: DataFrame) -> DataFrame:
@@ -153,12 +154,19 @@ def request_traces(typed: DataFrame) -> DataFrame:
 
 
 def user_activity(typed: DataFrame) -> DataFrame:
-    req = typed.filter(is_request())
-    agg = req.groupBy("user_name").agg(
+    """Per user: requests, errors, latency percentiles, first and last request.
+
+    Requests are counted per user and duration first, so that the busiest user's
+    percentiles come from one row per distinct duration.
+    """
+    durations = typed.filter(is_request()).groupBy("user_name", "duration_ms").agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_if(is_error("status_desc")).alias("errors"),
-        latency_percentiles("duration_ms", (0.5, 0.95)).alias("_p"),
         F.min("event_ts").alias("first_seen"), F.max("event_ts").alias("last_seen"))
+    agg = durations.groupBy("user_name").agg(
+        latency_percentiles("duration_ms", (0.5, 0.95), "requests").alias("_p"),
+        F.sum("requests").alias("requests"), F.sum("errors").alias("errors"),
+        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
     return agg.select("user_name", "requests", "errors",
                       round_ms(F.col("_p")[0]).alias("p50_ms"),
                       round_ms(F.col("_p")[1]).alias("p95_ms"), "first_seen", "last_seen")
