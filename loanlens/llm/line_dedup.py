@@ -27,8 +27,8 @@ PLACE = ["doc", "line"]
 SETTLED = 1 << 30
 
 
-def _place(word: Column, size: int) -> Column:
-    return F.pmod(F.xxhash64(word), F.lit(size)).cast("int")
+def _rarity_at(hashed: Column) -> Column:
+    return F.pmod(hashed, F.lit(RARITIES))
 
 
 def _bit(number: Column) -> Column:
@@ -46,39 +46,40 @@ def _lines(docs: DataFrame, least_words: int) -> DataFrame:
     return every.where(spaces >= least_words - 1)
 
 
-def _lookup(rows: DataFrame, size: int, value) -> Column:
-    """A constant byte table from ``(at, n)`` rows with ``at`` below ``size``."""
+def _lookup(rows: DataFrame, size: int, value) -> bytes:
+    """A byte table from ``(at, n)`` rows with ``at`` below ``size``."""
     table = bytearray(size)
     counts = rows.toArrow()
     for at, n in zip(counts["at"].to_pylist(), counts["n"].to_pylist()):
         table[at] = value(n)
-    return F.lit(bytes(table))
+    return bytes(table)
 
 
 def word_rarities(docs: DataFrame) -> Column:
-    """Byte table: how common the words of each hash are, in steps of a quarter octave."""
+    """Constant array: how common the words of each hash are, in steps of a quarter octave."""
     counts = (docs.select(F.explode(_words(F.col("text"))).alias("word"))
-              .groupBy(_place(F.col("word"), RARITIES).alias("at")).agg(F.count("*").alias("n")))
-    return _lookup(counts, RARITIES, lambda n: min(127, 1 + int(4 * math.log2(n))))
+              .groupBy(_rarity_at(F.hash("word")).alias("at")).agg(F.count("*").alias("n")))
+    table = _lookup(counts, RARITIES, lambda n: min(255, 1 + int(4 * math.log2(n))))
+    return F.split(F.lit(",".join(map(str, table))), ",").cast("array<long>")
 
 
-def _first_words(words: Column, rarities: Column, similarity: float) -> Column:
-    """Hashes of the words, rarest first, that a similar line must share one of."""
-    def key(word: Column) -> Column:
-        common = F.ascii(F.substring(rarities, _place(word, RARITIES) + 1, 1).cast("string"))
-        return F.shiftleft(common.cast("long"), 32).bitwiseOR(F.hash(word).cast("long").bitwiseAND(F.lit(0xFFFFFFFF)))
+def _first_words(hashes: Column, rarities: Column, similarity: float) -> Column:
+    """The word hashes, rarest first, that a similar line must share one of."""
+    def key(hashed: Column) -> Column:
+        return F.shiftleft(F.get(rarities, _rarity_at(hashed)), 32) + hashed + (1 << 31)
 
-    ordered = F.sort_array(F.transform(words, key))
-    length = F.size(words) - F.ceil(F.size(words) * similarity - 1e-9) + 1
+    ordered = F.sort_array(F.transform(hashes, key))
+    length = F.size(hashes) - F.ceil(F.size(hashes) * similarity - 1e-9) + 1
     return F.transform(F.slice(ordered, 1, length.cast("int")), lambda k: (k.bitwiseAND(F.lit(0xFFFFFFFF)) - (1 << 31)).cast("int"))
 
 
 def _parity(hashes: Column, part: int) -> Column:
     """Half of a 128-bit parity sketch: every word flips one bit. Two sketches
     differ in at most as many bits as their lines do in words."""
-    def flip(bits: Column, number: Column) -> Column:
-        at = F.pmod(number, F.lit(128)) - 64 * part
-        return F.when((at >= 0) & (at < 64), bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), at))).otherwise(bits)
+    def flip(bits: Column, hashed: Column) -> Column:
+        # the seventh bit of the hash names the half; a shift heeds the lowest six only
+        here = F.shiftright(hashed if part else F.bitwise_not(hashed), 6).bitwiseAND(F.lit(1))
+        return bits.bitwiseXOR(F.call_function("shiftleft", here.cast("long"), hashed))
 
     return F.aggregate(hashes, F.lit(0).cast("long"), flip)
 
@@ -105,7 +106,7 @@ def _similar(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame
     spot = lambda c: F.pmod(F.xxhash64(c), F.lit(FILTER_BITS)).cast("int")
     marks = involved.groupBy((spot(F.col("place")) / 8).cast("int").alias("at")).agg(
         F.bit_or(_bit(spot(F.col("place")))).alias("n"))
-    table = _lookup(marks, FILTER_BITS // 8, int)
+    table = F.lit(_lookup(marks, FILTER_BITS // 8, int))
     here = F.struct(*PLACE)
     byte = F.conv(F.hex(F.substring(table, (spot(here) / 8).cast("int") + 1, 1)), 16, 10).cast("int")
     marked = byte.bitwiseAND(_bit(spot(here))) != 0
@@ -155,7 +156,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int =
     occurrences = stored(occurrences.select(
         "place", "h1", "h2", F.size("words").alias("n"), *(_parity(F.col("hashes"), i).alias(f"parity{i}") for i in (0, 1)),
         F.array_min("hashes").alias("least"),
-        _first_words(F.col("words"), rarities, similarity).alias("first")), "lines")
+        _first_words(F.col("hashes"), rarities, similarity).alias("first")), "lines")
     earliest = occurrences.groupBy("h1", "h2").agg(F.min("place").alias("earliest"))
     first = F.col("place") == F.col("earliest")
     details = ["n", "parity0", "parity1", "least", "first"]

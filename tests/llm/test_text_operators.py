@@ -11,6 +11,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from loanlens.llm import bpe, language, line_dedup, minhash, mixing, secrets, token_files, toxicity
@@ -196,3 +197,14 @@ def test_empty_tables(spark):
                    language.predict_languages(docs, model, {"doc_id": F.col("doc_id")}),
                    toxicity.reject_toxic(docs, toxicity.fit_toxicity(docs, labels, F.lit(True)))):
         assert result.count() == 0
+
+
+def test_line_sketches_flip_one_bit_per_word(spark):
+    hashes = [[], [0], [0, 0], [5, 69, 133, -1, -64, -65, 2**31 - 1, -2**31], list(range(-300, 300, 7))]
+    rows = spark.createDataFrame([(i, h) for i, h in enumerate(hashes)], "i int, h array<int>")
+    got = rows.select("i", *(line_dedup._parity(F.col("h"), part).alias(f"p{part}") for part in (0, 1))).collect()
+    for i, low, high in got:
+        expected = 0
+        for h in hashes[i]:
+            expected ^= 1 << h % 128
+        assert (high % 2**64 << 64) + low % 2**64 == expected
