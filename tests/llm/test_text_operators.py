@@ -55,26 +55,36 @@ def test_near_duplicates_equal_all_pairs(docs):
 
 
 def test_repeated_lines_equal_all_pairs(docs):
-    seen, want = [], {}
+    seen, short, want = [], set(), {}
     for i, text in sorted(texts_of(docs).items()):
-        kept, long_kept, long = [], 0, 0
+        kept, new, removed = [], 0, 0
         for line in (text or "").split("\n"):
             words = set(line.lower().split(" "))
             if line.count(" ") < 4:
                 kept.append(line)
+                new += bool(line.strip()) and line.lower() not in short
+                short.add(line.lower())
                 continue
-            long += 1
-            if not any(len(words & w) >= 0.8 * len(words | w) - 1e-9 for w in seen):
+            if any(len(words & w) >= 0.8 * len(words | w) - 1e-9 for w in seen):
+                removed += 1
+            else:
                 kept.append(line)
-                long_kept += 1
+                new += 1
             seen.append(words)
-        if long_kept or not long:
+        if new or not removed:
             want[i] = None if text is None else "\n".join(kept)
     result = line_dedup.remove_repeated_lines(docs)
     assert result.columns == docs.columns
     assert texts_of(result) == want
 
 
+def test_new_short_lines_keep_a_document(spark):
+    header = "This text is free for everyone to use"
+    texts = [f"{header}\nred rose", f"{header}\nblue sky\n\nred rose", f"{header}\n \u3000\nRed rose", f"{header}\n\t"]
+    result = line_dedup.remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {i: text.split("\n")[0] for i, text in texts_of(result).items()} == {0: header, 1: "blue sky"}
+
+
 def test_lines_of_a_large_similar_group_equal_all_pairs(spark):
     """Variants of one line, some of them similar only to other variants."""
     import random
