@@ -1,6 +1,7 @@
 """Remove lines that repeat, exactly or nearly, an earlier line of the collection.
 
-An exact set-similarity join on the words of lines. Words are ordered from rare
+Equal lines of any length are found by hash, similar ones by an exact
+set-similarity join on the words of longer lines. Words are ordered from rare
 to common, and lines that are similar enough must share one of their first few
 words in that order; only those are joined. Lengths, and the places of a shared
 word in both lines, rule out most of the remaining pairs. The others are compared
@@ -143,46 +144,44 @@ def _similar_earlier(lines: DataFrame, distinct: DataFrame, similarity: float) -
 def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int = 5, doc_id: str = "doc_id",
                    text: str = "text") -> DataFrame:
     """``(doc, lines, all_gone)``: per document, the numbers of the lines to remove
-    and whether the document holds nothing else that is new: all its other lines
-    are blank, or repeat an earlier line.
+    and whether all its other lines are blank.
 
-    A line of ``least_words`` words or more goes if an earlier one (by document id,
-    then position) is equal but for case, or shares at least ``similarity`` of the
-    two lines' distinct words.
+    A line goes if an earlier one (by document id, then position) is equal but for
+    case, or if both have at least ``least_words`` words and share at least
+    ``similarity`` of their distinct words. Blank lines stay.
     """
     docs = docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text")).dropna()
     lines = _lines(docs, least_words)
     rarities = word_rarities(docs)
     occurrences = (lines.select(F.struct(*PLACE).alias("place"), F.xxhash64(F.lower("content")).alias("h1"),
-                                F.hash(F.lower("content")).alias("h2"), "long",
+                                F.hash(F.lower("content")).alias("h2"),
                                 F.when(F.col("long"), F.array_distinct(_words(F.col("content")))).alias("words"))
                    .withColumn("hashes", F.transform("words", lambda w: F.hash(w))))
     occurrences = stored(occurrences.select(
-        "place", "h1", "h2", "long", F.size("words").alias("n"), *(_parity(F.col("hashes"), i).alias(f"parity{i}") for i in (0, 1)),
+        "place", "h1", "h2", F.size("words").alias("n"), *(_parity(F.col("hashes"), i).alias(f"parity{i}") for i in (0, 1)),
         F.array_min("hashes").alias("least"),
         _first_words(F.col("hashes"), rarities, similarity).alias("first")), "lines")
     earliest = occurrences.groupBy("h1", "h2").agg(F.min("place").alias("earliest"))
     first = F.col("place") == F.col("earliest")
     details = ["n", "parity0", "parity1", "least", "first"]
     known = stored(occurrences.join(earliest, ["h1", "h2"]).select(
-        "place", "earliest", "long", *(F.when(first, F.col(c)).alias(c) for c in details)), "line-places")
-    distinct = known.where(first & F.col("long")).select("place", *details)
+        "place", "earliest", *(F.when(first, F.col(c)).alias(c) for c in details)), "line-places")
+    distinct = known.where(F.col("least").isNotNull()).select("place", *details)
     similar = _similar_earlier(lines, distinct, similarity)
-    gone = (known.select("place", "earliest", "long").join(similar.select(F.col("place").alias("earliest"), F.lit(True).alias("similar")), "earliest", "left")
+    gone = (known.select("place", "earliest").join(similar.select(F.col("place").alias("earliest"), F.lit(True).alias("similar")), "earliest", "left")
             .withColumn("gone", F.coalesce("similar", F.col("place") != F.col("earliest"))))
     return (gone.groupBy(F.col("place.doc").alias("doc"))
-            .agg(F.collect_list(F.when(F.col("gone") & F.col("long"), F.col("place.line"))).alias("lines"), F.min("gone").alias("all_gone"))
+            .agg(F.collect_list(F.when(F.col("gone"), F.col("place.line"))).alias("lines"), F.min("gone").alias("all_gone"))
             .where(F.size("lines") > 0))
 
 
 def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int = 5, doc_id: str = "doc_id",
                           text: str = "text") -> DataFrame:
     """``docs`` without the lines that ``repeated_lines`` names, and without the
-    documents that then hold nothing new.
+    documents of which nothing but blank lines is then left.
 
-    Shorter lines stay, as do documents that only have such, and rows whose text
-    is empty or null or whose id is null. Rows that repeat an id and a text are
-    treated alike.
+    Rows whose text is blank or null or whose id is null stay. Rows that repeat an
+    id and a text are treated alike.
     """
     gone = repeated_lines(docs, similarity, least_words, doc_id, text)
     rows = docs.select(F.struct("*").alias("_row"), F.col(doc_id).alias("doc")).join(gone, "doc", "left")

@@ -55,23 +55,19 @@ def test_near_duplicates_equal_all_pairs(docs):
 
 
 def test_repeated_lines_equal_all_pairs(docs):
-    seen, short, want = [], set(), {}
+    seen, equal, want = [], set(), {}
     for i, text in sorted(texts_of(docs).items()):
-        kept, new, removed = [], 0, 0
+        kept, removed = [], 0
         for line in (text or "").split("\n"):
-            words = set(line.lower().split(" "))
-            if line.count(" ") < 4:
-                kept.append(line)
-                new += bool(line.strip()) and line.lower() not in short
-                short.add(line.lower())
-                continue
-            if any(len(words & w) >= 0.8 * len(words | w) - 1e-9 for w in seen):
+            words = set(line.lower().split(" ")) if line.count(" ") >= 4 else set()
+            if line.strip() and (line.lower() in equal or words and any(
+                    len(words & w) >= 0.8 * len(words | w) - 1e-9 for w in seen)):
                 removed += 1
             else:
                 kept.append(line)
-                new += 1
+            equal.add(line.lower())
             seen.append(words)
-        if new or not removed:
+        if "".join(kept).strip() or not removed:
             want[i] = None if text is None else "\n".join(kept)
     result = line_dedup.remove_repeated_lines(docs)
     assert result.columns == docs.columns
@@ -85,6 +81,12 @@ def test_new_short_lines_keep_a_document(spark):
     assert {i: text.split("\n")[0] for i, text in texts_of(result).items()} == {0: header, 1: "blue sky"}
 
 
+def test_equal_lines_go_whatever_their_length(spark):
+    texts = ["All rights reserved.\n\n春眠不覚暁処処聞啼鳥\n      \none two three", "春眠不覚暁処処聞啼鳥\n\n      \nall rights reserved.\none two four"]
+    result = line_dedup.remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert texts_of(result) == {0: texts[0], 1: "\n      \none two four"}
+
+
 def test_lines_of_a_large_similar_group_equal_all_pairs(spark):
     """Variants of one line, some of them similar only to other variants."""
     import random
