@@ -99,7 +99,7 @@ def visit_order(left: np.ndarray, right: np.ndarray, sizes: np.ndarray, enough:
     return visited
 
 
-def nearest_neighbours(df: DataFrame, is_query, k: int = 10, share: float = 0.5, centroids: int = 32,
+def nearest_neighbours(df: DataFrame, is_query, k: int = 10, share: float = 0.7, centroids: int = 32,
                        sample: int = 8192, block_rows: int = 8192, id_col: str = "vec_id",
                        vector_col: str = "embedding") -> DataFrame:
     """The k nearest rows of each query found through the index.

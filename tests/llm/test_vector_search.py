@@ -48,6 +48,15 @@ def test_neighbours_reach_the_recall(vectors, points):
     assert found >= 0.9 * 60
 
 
+def test_neighbours_of_long_scattered_vectors_reach_the_recall(spark):
+    x = np.random.default_rng(6).normal(size=(1000, 64))
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = {(r["query_id"], r["vec_id"]) for r in multi_index.nearest_neighbours(rows, F.col("vec_id") % 10 == 0).collect()}
+    distance = ((x[::10, None] - x[None]) ** 2).sum(2)
+    near = {(10 * q, int(i)) for q, row in enumerate(distance) for i in np.argsort(row)[1:11]}
+    assert len(got & near) >= 0.93 * len(near)
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert multi_index.nearest_neighbours(empty, F.lit(True)).count() == 0
