@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.llm import bpe, language, line_dedup, minhash, mixing, multi_index, pivot_search, secrets, token_files, toxicity
+from loanlens.llm import (bpe, divergence, language, line_dedup, minhash, mixing, multi_index, ngram_join, pivot_search, secrets,
+                          token_files, toxicity)
 from loanlens.llm.tables import held_out, read
 
 TOXIC_FROM = 0.3
@@ -90,3 +91,13 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     scores = toxicity.toxicity_scores(read(spark, tables_dir, "documents"), toxicity_model(spark, tables_dir),
                                       {"doc_id": F.col("doc_id"), "held_out": held_out(F.col("doc_id"))})
     return scores.withColumnRenamed("toxicity", "score").withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language lie apart, and which terms set each one apart."""
+    return divergence.source_divergence(read(spark, tables_dir, "documents"))
+
+
+def linked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85% of their four-word n-grams."""
+    return ngram_join.linked_documents(read(spark, tables_dir, "documents"), words=4, percent=85)
