@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loanlens.llm.batches import by_text_size
 from loanlens.llm.memo import Memo
 
 #: How byte-level vocabularies cut text before encoding.
@@ -64,8 +65,8 @@ class BytePairCodec:
         for (a, b), rank in self.merges.items():
             self.made.setdefault(self.vocabulary[self.pieces[a] + self.pieces[b]], (rank, a, b))
         self.fits = lru_cache(1 << 18)(self._fits)
-        self.chunks = Memo(self._chunk, 400_000)
-        self.words = Memo(lambda piece: np.array(self.encode_piece(piece.encode()), "<u4").tobytes(), 400_000)
+        self.chunks = Memo(self._chunk)
+        self.words = Memo(lambda piece: np.array(self.encode_piece(piece.encode()), "<u4").tobytes())
         self.special = regex.compile("(" + "|".join(map(regex.escape, self.specials)) + ")") if self.specials else None
 
     @classmethod
@@ -186,7 +187,7 @@ def encode_and_decode(docs: DataFrame, tokenizer_file: str, keep: dict[str, Colu
 
     def run(batches):
         codec = _codec(specification)
-        for batch in batches:
+        for batch in by_text_size(batches, "_text", 1 << 20):
             ids = [codec.encode(t or "") for t in batch["_text"].to_pylist()]
             texts = map(codec.decode, ids)
             if digests:

@@ -36,14 +36,21 @@ def _bit(number: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1), F.pmod(number, F.lit(8)))
 
 
+def _mark(text: Column) -> Column:
+    """A number from 0 that tells apart the texts of one document id."""
+    return F.hash(text).cast("long").bitwiseAND(F.lit(0x7FFFFFFF))
+
+
 def _words(line: Column) -> Column:
     return F.split(F.lower(line), " ")
 
 
 def _lines(docs: DataFrame, least_words: int) -> DataFrame:
     """``(doc, line, content, long)``: every line that isn't blank, and whether it
-    has at least ``least_words`` words."""
-    every = docs.select("doc", F.posexplode(F.split("text", "\n")).alias("line", "content"))
+    has at least ``least_words`` words. Line numbers go on from the text's mark, so
+    that rows with the same id and different texts don't share them."""
+    every = (docs.select("doc", _mark(F.col("text")).alias("mark"), F.posexplode(F.split("text", "\n")).alias("at", "content"))
+             .select("doc", (F.shiftleft("mark", 32) + F.col("at")).alias("line"), "content"))
     spaces = F.length("content") - F.length(F.replace("content", F.lit(" "), F.lit("")))
     return every.where(F.col("content").rlike(r"(?U)\S")).withColumn("long", spaces >= least_words - 1)
 
@@ -143,8 +150,9 @@ def _similar_earlier(lines: DataFrame, distinct: DataFrame, similarity: float) -
 
 def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int = 5, doc_id: str = "doc_id",
                    text: str = "text") -> DataFrame:
-    """``(doc, lines, all_gone)``: per document, the numbers of the lines to remove
-    and whether all its other lines are blank.
+    """``(doc, mark, lines, all_gone)``: per document, the numbers of the lines to remove
+    and whether all its other lines are blank. ``mark`` tells apart different texts of
+    one document id.
 
     A line goes if an earlier one (by document id, then position) is equal but for
     case, or if both have at least ``least_words`` words and share at least
@@ -170,8 +178,9 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int =
     similar = _similar_earlier(lines, distinct, similarity)
     gone = (known.select("place", "earliest").join(similar.select(F.col("place").alias("earliest"), F.lit(True).alias("similar")), "earliest", "left")
             .withColumn("gone", F.coalesce("similar", F.col("place") != F.col("earliest"))))
-    return (gone.groupBy(F.col("place.doc").alias("doc"))
-            .agg(F.collect_list(F.when(F.col("gone"), F.col("place.line"))).alias("lines"), F.min("gone").alias("all_gone"))
+    position = F.col("place.line").bitwiseAND(F.lit(0xFFFFFFFF)).cast("int")
+    return (gone.groupBy(F.col("place.doc").alias("doc"), F.shiftright("place.line", 32).alias("mark"))
+            .agg(F.collect_list(F.when(F.col("gone"), position)).alias("lines"), F.min("gone").alias("all_gone"))
             .where(F.size("lines") > 0))
 
 
@@ -184,7 +193,8 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words:
     id and a text are treated alike.
     """
     gone = repeated_lines(docs, similarity, least_words, doc_id, text)
-    rows = docs.select(F.struct("*").alias("_row"), F.col(doc_id).alias("doc")).join(gone, "doc", "left")
+    rows = (docs.select(F.struct("*").alias("_row"), F.col(doc_id).alias("doc"), _mark(F.col(text)).alias("mark"))
+            .join(gone, ["doc", "mark"], "left"))
     every = F.split(F.col("_row")[text], "\n")
     left = F.array_except(F.sequence(F.lit(0), F.size(every) - 1), F.col("lines"))
     kept = F.when(F.col("lines").isNull(), F.col("_row")[text]).otherwise(

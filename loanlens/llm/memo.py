@@ -3,23 +3,30 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from sys import getsizeof
+
+#: Longer keys are hardly ever met again.
+LONGEST = 100
 
 
 class Memo(dict):
-    """Computes missing values and keeps them in two generations of at most
-    ``most`` entries: when the newer one is full it becomes the older one, from
-    which entries still in use are taken over."""
+    """Computes missing values and keeps them in two generations of about ``most``
+    bytes each: when the newer one is full it becomes the older one, from which
+    entries still in use are taken over."""
 
-    def __init__(self, compute: Callable, most: int = 500_000):
+    def __init__(self, compute: Callable, most: int = 48 << 20):
         super().__init__()
-        self.compute, self.most, self.older = compute, most, {}
+        self.compute, self.most, self.older, self.held = compute, most, {}, 0
 
     def __missing__(self, key):
         value = self.older.get(key)
         if value is None:
             value = self.compute(key)
-        if len(self) >= self.most:
-            self.older = dict(self)
+        if len(key) > LONGEST:
+            return value
+        if self.held >= self.most:
+            self.older, self.held = dict(self), 0
             self.clear()
+        self.held += getsizeof(key) + getsizeof(value) + 100
         self[key] = value
         return value

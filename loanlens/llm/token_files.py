@@ -14,6 +14,7 @@ reads one run of ids; keys themselves aren't stored.
 from __future__ import annotations
 
 import zlib
+from array import array
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -25,38 +26,68 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
-from loanlens.llm.memo import Memo
+from loanlens.llm.batches import by_text_size
 from loanlens.llm.tables import stored
 
 #: Ids per payload block (a longer document has a block of its own), and mean keys per index bucket.
 BLOCK_IDS, BUCKET_KEYS = 1 << 20, 1 << 12
+#: Bytes of words and ids that a worker keeps from batch to batch.
+REMEMBERED = 96 << 20
 PLACE = ["shard", "block", "offset", "length"]
 
 
-@lru_cache(1)
-def _words(specification: str) -> Memo:
-    """Ids of text without white space, remembered by this Python worker."""
-    tokenizer = Tokenizer.from_str(specification)
+class WordIds(dict):
+    """Ids of text without white space, as little-endian 32-bit integers.
+
+    For tokenizers that lower-case, drop white space and never join what white space
+    parts. Distinct words are encoded together, once per worker.
+    """
 
-    def encode(word: str) -> bytes:
-        if word.isascii():
-            lower = word.lower()
-            if lower != word:
-                return words[lower]
-            if len(word) > 1 and word[-1] in ".,;:!?" and word[-2].isalnum():  # a mark of its own
-                return words[word[:-1]] + words[word[-1]]
-        return np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+    def __init__(self, specification: str):
+        super().__init__()
+        self.tokenizer, self.held = Tokenizer.from_str(specification), 0
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+
+    def _parts(self, word: str) -> list[str]:
+        """Simpler texts that give the same ids one after the other."""
+        if not word.isascii():
+            return [word]
+        lower = word.lower()
+        if any(t in lower for t in self.special):  # these count only as they are written
+            return [word]
+        if len(lower) > 1 and lower[-1] in ".,;:!?" and lower[-2].isalnum():  # a mark of its own
+            return [lower[:-1], lower[-1]]
+        return [lower]
+
+    def learn(self, words: set[str]) -> None:
+        """Make sure that all ``words`` are known."""
+        if self.held > REMEMBERED:
+            self.clear()
+            self.held = 0
+        parts = {w: self._parts(w) for w in words - self.keys()}
+        new = list({p for found in parts.values() for p in found} - self.keys())
+        for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self[part] = array("I", found.ids).tobytes()
+            self.held += len(part) + len(self[part]) + 200
+        for word, found in parts.items():
+            if found != [word]:
+                self[word] = b"".join(map(self.__getitem__, found))
+                self.held += len(word) + len(self[word]) + 200
 
-    words = Memo(encode)
-    return words
+
+@lru_cache(1)
+def _words(specification: str) -> WordIds:
+    """The word ids of this Python worker, kept from task to task."""
+    return WordIds(specification)
 
 
 def encode_words(texts: list[str | None], specification: str, end_id: int) -> list[np.ndarray]:
-    """Ids of whole texts, each with ``end_id`` at its end, for a tokenizer that
-    lower-cases, drops white space and never joins what white space parts."""
+    """Ids of whole texts, each with ``end_id`` at its end."""
     words = _words(specification)
+    split = [(t or "").split(" ") for t in texts]
+    words.learn(set().union(*split))
     end = end_id.to_bytes(4, "little")
-    return [np.frombuffer(b"".join([*map(words.__getitem__, (t or "").split(" ")), end]), "<u4") for t in texts]
+    return [np.frombuffer(b"".join([*map(words.__getitem__, found), end]), "<u4") for found in split]
 
 
 # --- minimal perfect hashing -------------------------------------------------
@@ -123,7 +154,7 @@ def _ordered_blocks(docs: DataFrame, specification: str, end_id: int, width: int
                  pa.array([np.concatenate(ids).astype(f"<u{width}").tobytes()])],
                 ["shard", "block", "n_ids", "keys", "lengths", "ids"])
 
-        for batch in batches:
+        for batch in by_text_size(batches):
             for key, encoded in zip(batch["key"].to_pylist(), encode_words(batch["text"].to_pylist(), specification, end_id)):
                 if ids and size + len(encoded) > BLOCK_IDS:
                     yield full()

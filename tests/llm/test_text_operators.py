@@ -81,6 +81,12 @@ def test_new_short_lines_keep_a_document(spark):
     assert {i: text.split("\n")[0] for i, text in texts_of(result).items()} == {0: header, 1: "blue sky"}
 
 
+def test_repeated_ids_lose_only_their_own_repeats(spark):
+    texts = [(1, "one two three four five six\nfirst"), (2, "wholly new line that nobody else has\nother"), (2, "one two three four five six\nlast")]
+    result = line_dedup.remove_repeated_lines(spark.createDataFrame([*texts, texts[1]], "doc_id long, text string"))
+    assert sorted(tuple(r) for r in result.collect()) == sorted([*texts[:2], texts[1], (2, "last")])
+
+
 def test_equal_lines_go_whatever_their_length(spark):
     texts = ["All rights reserved.\n\n春眠不覚暁処処聞啼鳥\n      \none two three", "春眠不覚暁処処聞啼鳥\n\n      \nall rights reserved.\none two four"]
     result = line_dedup.remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
@@ -155,6 +161,17 @@ def test_token_files_give_back_every_document(docs):
     assert [r["key"] for r in token_files.read_documents(files, unknown).collect()] == [3]
 
 
+def test_words_are_encoded_as_in_whole_texts():
+    """Marks, capitals, odd characters, and special tokens in any spelling."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer, draw = Tokenizer.from_file(path), random.Random(6)
+    pieces = ["<|endoftext|>", "<|ENDOFTEXT|>", "<|StartOfText|>", "It's", "OK.", "a.b", "12,", "É", "e\u0301", "日本", "\n", "\t\u00a0", "'LL", "?", "!!", "İ", "ß", "x"]
+    texts = ["".join(draw.choice(pieces) + draw.choice(["", " ", " ", "  "]) for _ in range(draw.randrange(30))) for _ in range(400)]
+    with open(path, encoding="utf-8") as f:
+        got = token_files.encode_words([*texts, None], f.read(), end_id=2)
+    assert [g.tolist() for g in got] == [[*tokenizer.encode(t, add_special_tokens=False).ids, 2] for t in [*texts, ""]]
+
+
 def test_perfect_hash_is_minimal():
     keys = np.unique(np.random.default_rng(1).integers(-2 ** 62, 2 ** 62, 5000))
     slots = token_files.find_slots(token_files.build_slots(keys), keys)
