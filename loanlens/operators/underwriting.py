@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.ratios import (LTV_SQL, dti_ratio, duckdb_ratio_sql, exact_mean,
                                        loan_to_income, ltv_ratio, pct_half_up)
+from loanlens.operators.as_of import latest_known
 
 LIVE_STATUSES = ("Pending", "Approved")
 KNOWN_STATUSES = ("Pending", "Approved", "Declined", "Exception Review")
@@ -32,6 +33,11 @@ INCOME_MULTIPLE = 6
 
 BREACH_LABELS = ("LTV_BREACH", "DTI_BREACH", "CREDIT_SCORE_BREACH", "INCOME_MULTIPLE_BREACH")
 
+# Applicant data that lending rules look at.
+PROFILE_FIGURES = ("annual_income", "credit_score", "employment_type", "monthly_debt_obligations")
+
+ASSESSMENT_COLUMNS = ["application_id", "rule_id", "metric", "observed", "threshold", "verdict", "doc_category"]
+
 METRIC_COLUMNS = [
     "application_id", "applicant_id", "full_name", "loan_amount", "property_value",
     "loan_purpose", "status", "credit_score", "employment_type", "annual_income",
@@ -130,28 +136,89 @@ def evaluate_applications(apps: DataFrame, people: DataFrame, rules: DataFrame)
     applications where they are; beyond that, adaptive execution splits the few
     large metrics of the shuffled join.
     """
-    m = (application_metrics(apps, people)
-         .withColumn("loan_to_income", loan_to_income()))
+    return assess(application_metrics(apps, people), rules, ["application_id"]).select(*ASSESSMENT_COLUMNS)
+
+
+def assess(metrics: DataFrame, rules: DataFrame, keep: list[str], when: str | None = None) -> DataFrame:
+    """Match rows of ratios and applicant data to the rules that apply to them.
+
+    Returns the columns ``keep`` of every row, once per rule, with the rule's columns,
+    ``observed`` and ``verdict``. With ``when``, the name of a time column in ``keep``,
+    ``rules`` are versions, and only those in force on that day apply.
+    """
+    m = metrics.withColumn("loan_to_income", loan_to_income())
     long = m.select(
-        "application_id", "loan_purpose", "employment_type",
+        *keep, "loan_purpose", "employment_type",
         F.explode(F.array(*[
             F.struct(F.lit(name).alias("metric"), F.col(name).cast("decimal(20,2)").alias("observed"))
             for name in ("ltv_ratio", "dti_ratio", "credit_score", "loan_to_income")])).alias("mv"))
-    long = long.select("application_id", "loan_purpose", "employment_type", "mv.metric", "mv.observed")
+    long = long.select(*keep, "loan_purpose", "employment_type", "mv.metric", "mv.observed")
+    validity = [] if when is None else ["valid_from", "valid_to"]
     r = rules.select("rule_id", "metric", "op", "threshold",
                      F.col("loan_purpose").alias("rule_purpose"),
-                     F.col("employment_type").alias("rule_type"), "doc_category")
+                     F.col("employment_type").alias("rule_type"), "doc_category", *validity)
     applies = ((long.metric == r.metric)
                & (r.rule_purpose.isNull() | (r.rule_purpose == long.loan_purpose))
                & (r.rule_type.isNull() | (r.rule_type == long.employment_type)))
+    if when is not None:
+        day = F.to_date(long[when])
+        applies = applies & (r.valid_from <= day) & (r.valid_to.isNull() | (r.valid_to > day))
     joined = long.join(r, applies).drop(r.metric)
     return joined.select(
-        "application_id", "rule_id", "metric", "observed",
+        *keep, "rule_id", *validity, "metric", "observed",
         F.col("threshold").cast("decimal(10,2)").alias("threshold"),
         _verdict(F.col("observed"), F.col("op"), F.col("threshold")).alias("verdict"),
         "doc_category")
 
 
+def assess_at_submission(apps: DataFrame, submissions: DataFrame, versions: DataFrame) -> DataFrame:
+    """Every application against the rules in force on the day it was submitted, with
+    the applicant's profile as it was known then.
+
+    An application without a profile at that time is assessed on its own figures; what
+    needs the profile is ``unknown``. Later corrections and rules change nothing.
+    """
+    known = latest_known(apps, submissions, "applicant_id", "submitted_at", "received_at", "submission_id", into="profile")
+    metrics = (known.select("application_id", "submitted_at", "loan_amount", "property_value", "loan_purpose",
+                            *(F.col(f"profile.{c}").alias(c) for c in ("submission_id", *PROFILE_FIGURES)))
+               .withColumn("ltv_ratio", ltv_ratio()).withColumn("dti_ratio", dti_ratio()))
+    return assess(metrics, versions, ["application_id", "submitted_at", "submission_id"], when="submitted_at").select(
+        "application_id", "submitted_at", "submission_id", "rule_id", "valid_from", "metric", "observed", "threshold",
+        "verdict", "doc_category")
+
+
+def current_profiles(submissions: DataFrame) -> DataFrame:
+    """One profile per applicant: the record received last, the greatest
+    ``submission_id`` among equal times.
+
+    Its columns are taken as they are, nulls included. ``versions`` counts the
+    applicant's different records. Records are first reduced per submission, so copies
+    change nothing and an applicant with many records isn't one task's work.
+    """
+    record = F.struct("received_at", "submission_id", "full_name", *PROFILE_FIGURES)
+    once = submissions.groupBy("applicant_id", "submission_id").agg(
+        F.max(record).alias("latest"), F.min("received_at").alias("first"))
+    return (once.groupBy("applicant_id")
+            .agg(F.max("latest").alias("latest"), F.count("submission_id").alias("versions"), F.min("first").alias("first_received_at"))
+            .select("applicant_id", "latest.submission_id", "latest.full_name", *(f"latest.{c}" for c in PROFILE_FIGURES),
+                    "latest.received_at", "versions", "first_received_at"))
+
+
+def rule_breaches_by_day(apps: DataFrame, people: DataFrame, rules: DataFrame) -> DataFrame:
+    """Violations per lending rule and day of submission.
+
+    ``violations`` counts every assessment that failed, ``applications`` the distinct
+    applications among them.
+    """
+    base = (apps.join(people.drop("full_name"), "applicant_id")
+            .withColumn("ltv_ratio", ltv_ratio()).withColumn("dti_ratio", dti_ratio()))
+    failed = assess(base, rules, ["application_id", "submitted_at"]).where(F.col("verdict") == "violation")
+    day = ["submitted_day", "rule_id", "doc_category"]
+    each = failed.groupBy(F.to_date("submitted_at").alias("submitted_day"), "rule_id", "doc_category", "application_id").agg(
+        F.count("*").alias("violations"))
+    return each.groupBy(*day).agg(F.sum("violations").alias("violations"), F.count("application_id").alias("applications"))
+
+
 def portfolio_risk_report(apps: DataFrame, people: DataFrame, logs: DataFrame) -> DataFrame:
     """Portfolio risk by employment type and loan purpose.
 
@@ -388,3 +455,53 @@ SELECT *, CASE WHEN violations + passes = 0 THEN NULL
          AS violation_rate_pct
 FROM g
 """
+
+_VERDICT_SQL = """CASE WHEN v.observed IS NULL THEN 'unknown'
+            WHEN r.op = '>' THEN CASE WHEN v.observed > r.threshold THEN 'violation' ELSE 'pass' END
+            WHEN r.op = '<' THEN CASE WHEN v.observed < r.threshold THEN 'violation' ELSE 'pass' END
+            ELSE 'unknown' END"""
+
+ASSESS_AT_SUBMISSION_SQL = f"""
+WITH a AS (SELECT *, row_number() OVER () AS n FROM loan_applications),
+p AS (SELECT a.*, s.submission_id, s.annual_income, s.credit_score, s.employment_type, s.monthly_debt_obligations
+      FROM a LEFT JOIN applicant_submissions s
+        ON s.applicant_id = a.applicant_id AND s.received_at <= a.submitted_at
+      QUALIFY row_number() OVER (PARTITION BY a.n ORDER BY s.received_at DESC NULLS LAST, s.submission_id DESC) = 1),
+v AS (
+  SELECT n, 'ltv_ratio' AS metric, {LTV_SQL} AS observed FROM p
+  UNION ALL SELECT n, 'dti_ratio', {duckdb_ratio_sql("monthly_debt_obligations", "annual_income", 1200)} FROM p
+  UNION ALL SELECT n, 'credit_score', CAST(credit_score AS DECIMAL(20,2)) FROM p
+  UNION ALL SELECT n, 'loan_to_income', {duckdb_ratio_sql("loan_amount", "annual_income", 1)} FROM p)
+SELECT p.application_id, p.submitted_at, p.submission_id, r.rule_id, r.valid_from, r.metric, v.observed, r.threshold,
+       {_VERDICT_SQL} AS verdict, r.doc_category
+FROM p JOIN v USING (n) JOIN lending_rule_versions r ON r.metric = v.metric
+ AND (r.loan_purpose IS NULL OR r.loan_purpose = p.loan_purpose)
+ AND (r.employment_type IS NULL OR r.employment_type = p.employment_type)
+ AND r.valid_from <= CAST(p.submitted_at AS DATE) AND (r.valid_to IS NULL OR r.valid_to > CAST(p.submitted_at AS DATE))
+"""
+
+APPLICANT_DEDUP_SQL = """
+WITH f AS (SELECT applicant_id, count(DISTINCT submission_id) AS versions, min(received_at) AS first_received_at
+           FROM applicant_submissions GROUP BY 1)
+SELECT applicant_id, submission_id, full_name, annual_income, credit_score, employment_type,
+       monthly_debt_obligations, received_at, versions, first_received_at
+FROM applicant_submissions JOIN f USING (applicant_id)
+QUALIFY row_number() OVER (PARTITION BY applicant_id ORDER BY received_at DESC, submission_id DESC) = 1
+"""
+
+RULE_BREACH_SUMMARY_SQL = f"""
+WITH p AS (SELECT row_number() OVER () AS n, a.*, q.annual_income, q.credit_score, q.employment_type, q.monthly_debt_obligations
+           FROM loan_applications a JOIN applicant_profiles q USING (applicant_id)),
+v AS (
+  SELECT n, 'ltv_ratio' AS metric, {LTV_SQL} AS observed FROM p
+  UNION ALL SELECT n, 'dti_ratio', {duckdb_ratio_sql("monthly_debt_obligations", "annual_income", 1200)} FROM p
+  UNION ALL SELECT n, 'credit_score', CAST(credit_score AS DECIMAL(20,2)) FROM p
+  UNION ALL SELECT n, 'loan_to_income', {duckdb_ratio_sql("loan_amount", "annual_income", 1)} FROM p)
+SELECT CAST(p.submitted_at AS DATE) AS submitted_day, r.rule_id, r.doc_category, count(*) AS violations,
+       count(DISTINCT p.application_id) AS applications
+FROM p JOIN v USING (n) JOIN lending_rules r ON r.metric = v.metric
+ AND (r.loan_purpose IS NULL OR r.loan_purpose = p.loan_purpose)
+ AND (r.employment_type IS NULL OR r.employment_type = p.employment_type)
+WHERE {_VERDICT_SQL} = 'violation'
+GROUP BY 1, 2, 3
+"""

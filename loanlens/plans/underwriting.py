@@ -71,3 +71,20 @@ def ltv_band_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rule_violation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Assessed rows, violations and violation rate per lending rule."""
     return uw.rule_violation_summary(evaluate_applications(spark, tables_dir))
+
+
+def assess_at_submission(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every application assessed with the profile and the rules of its day of submission."""
+    return uw.assess_at_submission(*read_tables(
+        spark, tables_dir, "loan_applications", "applicant_submissions", "lending_rule_versions"))
+
+
+def applicant_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current profile per applicant from all records received."""
+    return uw.current_profiles(read_table(spark, tables_dir, "applicant_submissions"))
+
+
+def rule_breach_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Violations per lending rule and day of submission."""
+    return uw.rule_breaches_by_day(*read_tables(
+        spark, tables_dir, "loan_applications", "applicant_profiles", "lending_rules"))

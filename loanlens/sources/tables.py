@@ -33,6 +33,10 @@ SCHEMAS: dict[str, T.StructType] = {
         ("applicant_id", S), ("full_name", S), ("annual_income", _dec(12, 2)),
         ("credit_score", T.IntegerType()), ("employment_type", S),
         ("monthly_debt_obligations", _dec(10, 2))),
+    "applicant_submissions": _schema(
+        ("submission_id", T.LongType()), ("applicant_id", S), ("full_name", S),
+        ("annual_income", _dec(12, 2)), ("credit_score", T.IntegerType()), ("employment_type", S),
+        ("monthly_debt_obligations", _dec(10, 2)), ("received_at", TS)),
     "loan_applications": _schema(
         ("application_id", S), ("applicant_id", S), ("loan_amount", _dec(14, 2)),
         ("property_value", _dec(14, 2)), ("loan_purpose", S), ("status", S),
@@ -56,6 +60,10 @@ SCHEMAS: dict[str, T.StructType] = {
     "lending_rules": _schema(
         ("rule_id", S), ("metric", S), ("op", S), ("threshold", _dec(10, 2)),
         ("loan_purpose", S), ("employment_type", S), ("doc_category", S)),
+    "lending_rule_versions": _schema(
+        ("rule_id", S), ("metric", S), ("op", S), ("threshold", _dec(10, 2)),
+        ("loan_purpose", S), ("employment_type", S), ("doc_category", S),
+        ("valid_from", D), ("valid_to", D)),
     "search_requests": _schema(
         ("query_id", T.LongType()), ("query_text", S), ("category_filter", S),
         ("query_vector", T.ArrayType(T.FloatType()))),
