@@ -10,11 +10,13 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from loanlens.operators import incidents as inc
 from loanlens.operators import monitoring as mon
 from loanlens.operators import telemetry as tel
 from loanlens.session import output_folder, run_folder
-from loanlens.sources.sinks import append_rows, snapshot
+from loanlens.sources.sinks import append_new_rows, append_rows, snapshot
 from loanlens.sources.tables import read_table
 
 DEFAULT_AS_OF = mon.DEFAULT_AS_OF
@@ -143,3 +145,25 @@ def alert_windows(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
 def tool_error_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily calls and failure share per assistant tool span."""
     return tel.tool_error_rates(_typed(spark, tables_dir))
+
+
+def alert_incidents(spark: SparkSession, tables_dir: str, baseline_at="2026-03-01 00:00:00",
+                    output_dir: str | None = None) -> DataFrame:
+    """Run the monitoring schedule after ``baseline_at`` and group its alerts into incidents.
+
+    The baseline is captured once and kept. Health checks and alerts go to
+    ``health_check_log`` and ``alerts``; another run adds only what these don't hold yet.
+    """
+    out = output_folder(spark, "alert_incidents", output_dir)
+    columns = ["event_ts", "span_name", "duration_ms", "status_desc", "tool_status"]
+    spans = snapshot(_typed(spark, tables_dir).select(*columns), os.path.join(run_folder(spark, "alert_incidents"), "spans"))
+    metering = _metering(spark, tables_dir)
+    path = os.path.join(out, "incident_baselines")
+    append_new_rows(mon.baseline_metrics(spans, metering, baseline_at), path, "baseline_captured_at")
+    baseline = spark.read.parquet(path).where(F.col("baseline_captured_at") == mon.ts(baseline_at))
+    figures = snapshot(inc.request_figures(spans, baseline_at), os.path.join(run_folder(spark, "alert_incidents"), "figures"))
+    append_new_rows(inc.health_checks(figures, spans, baseline_at), os.path.join(out, "health_check_log"), "check_ts")
+    alerts = snapshot(inc.scheduled_alerts(figures, metering, baseline, baseline_at),
+                      os.path.join(run_folder(spark, "alert_incidents"), "alerts"))
+    append_new_rows(alerts.drop("due"), os.path.join(out, "alerts"), ["alert", "evaluated_at"])
+    return inc.incidents(alerts)

@@ -48,7 +48,7 @@ def append_rows(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
-def append_new_rows(df: DataFrame, path: str, key: str) -> None:
+def append_new_rows(df: DataFrame, path: str, key: str | list[str]) -> None:
     """Append the rows of ``df`` whose ``key`` the table at ``path`` doesn't hold yet,
     so that a job that runs again on the same input adds nothing."""
     known = read_or_empty(df.sparkSession, path, df.schema).select(key)
