@@ -11,7 +11,9 @@ other pairs: their differences add up to no more than the sets differ by.
 
 Documents with equal sets are one class with one representative. A large group of
 similar documents is linked to its smallest member first; after that, only pairs that
-would join two groups are compared.
+would join two groups are left. For the documents of these, all n-grams are counted: two
+sets differ by at least those that each has for itself, which rules out most pairs of
+variants whose changes are their own.
 """
 
 from __future__ import annotations
@@ -100,18 +102,34 @@ def _listed(classes: DataFrame, percent: int) -> DataFrame:
 
 
 def _possible(one: str, two: str, percent: int) -> Column:
-    """Whether the numbers of n-grams per fragment allow two sets to be similar."""
-    n = F.col(f"{one}.n") + F.col(f"{two}.n")
+    """Whether two sets can be similar, given how many n-grams of each no other document
+    holds (``own``) and how many others lie in each fragment (``sizes``)."""
+    n, own = (F.col(f"{one}.{c}") + F.col(f"{two}.{c}") for c in ("n", "own"))
     apart = sum(F.abs(F.get(f"{one}.sizes", F.lit(i)) - F.get(f"{two}.sizes", F.lit(i))) for i in range(FRAGMENTS))
-    return apart * (100 + percent) <= n * (100 - percent)
+    least = lambda differing: differing * (100 + percent) <= n * (100 - percent)
+    return least(own) & least(own + apart)  # most pairs fail the first, which costs less
 
 
-def _linked(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+def _fragments_of(ids: DataFrame, classes: DataFrame, docs: DataFrame, words: int) -> DataFrame:
+    named = classes.select("id", "name").join(ids.distinct(), "id", "left_semi").distinct()
+    return stored(gram_fragments(docs.join(named, "id"), words), "ngram-fragments")
+
+
+def _own_grams(grams: DataFrame) -> DataFrame:
+    """``(id, own, sizes)``: how many n-grams of each document no other one holds, and
+    how many others it has per fragment."""
+    holders = grams.select("id", "fragment", F.explode("grams").alias("gram")).groupBy("gram").agg(
+        F.min("fragment").alias("fragment"), F.min("id").alias("id"), F.max("id").alias("last"))
+    own = holders.where("id = last").groupBy("id", "fragment").agg(F.count("*").alias("own"))
+    parts = (grams.select("id", "fragment", F.size("grams").alias("n")).distinct().join(own, ["id", "fragment"], "left")
+             .fillna(0, ["own"]).groupBy("id")
+             .agg(F.sum("own").alias("own"), F.map_from_entries(F.collect_list(F.struct("fragment", F.col("n") - F.col("own")))).alias("others")))
+    sizes = F.array(*(F.coalesce(F.col("others")[i], F.lit(0)) for i in range(FRAGMENTS)))
+    return parts.select("id", "own", sizes.alias("sizes"))
+
+
+def _linked(pairs: DataFrame, grams: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """The ``pairs (a, b)`` whose overlaps, summed over all fragments, make them similar."""
-    pairs = stored(pairs, "ngram-pairs")
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    named = classes.select("id", "name").join(involved, "id", "left_semi").distinct()
-    grams = stored(gram_fragments(docs.join(named, "id"), words), "ngram-fragments")
     side = lambda name: grams.select(F.col("id").alias(name), "fragment", F.col("grams").alias(f"grams_{name}"))
     partial = (pairs.join(side("a"), "a").join(side("b"), ["b", "fragment"])
                .select("a", "b", "fragment", F.size(F.array_intersect("grams_a", "grams_b")).alias("shared"))
@@ -137,24 +155,29 @@ def linked_documents(docs: DataFrame, words: int = 5, percent: int = 80, doc_id:
     leaders = names.groupBy(F.col("class").alias("id")).agg(F.min("name").alias("name"))
     classes = stored(made.join(leaders, ["id", "name"], "left_semi"), "ngram-classes")
     lists = stored(_listed(classes, percent), "ngram-lists")
-    sizes = classes.select("id", "n", "sizes")
+    sizes = classes.select("id", "n", "sizes", F.lit(0).alias("own"))
 
     first = lists.groupBy("gram").agg(F.min("id").alias("b"))
     to_first = lists.join(first, "gram").where("id > b").select(F.col("id").alias("a"), "b").distinct()
-    near = (to_first.join(sizes.select(F.col("id").alias("a"), F.struct("n", "sizes").alias("one")), "a")
-            .join(sizes.select(F.col("id").alias("b"), F.struct("n", "sizes").alias("two")), "b").where(_possible("one", "two", percent)))
-    links = _linked(near.groupBy("a").agg(F.min("b").alias("b")), classes, docs, words, percent)
+    near = (to_first.join(sizes.select(F.col("id").alias("a"), F.struct("n", "sizes", "own").alias("one")), "a")
+            .join(sizes.select(F.col("id").alias("b"), F.struct("n", "sizes", "own").alias("two")), "b").where(_possible("one", "two", percent)))
+    near = stored(near.groupBy("a").agg(F.min("b").alias("b")), "ngram-pairs")
+    links = _linked(near, _fragments_of(near.select(F.explode(F.array("a", "b")).alias("id")), classes, docs, words), classes, percent)
     groups = stored(connected_components(links), "ngram-groups")
 
     grouped = (lists.join(groups.withColumnRenamed("node", "id"), "id", "left")
                .withColumn("component", F.coalesce("component", "id")))
     mixed = grouped.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_ = stored(grouped.join(mixed.select("gram"), "gram").join(sizes, "id"), "ngram-open")
+    open_ = stored(grouped.join(mixed.select("gram"), "gram"), "ngram-open")
+    grams = _fragments_of(open_.select("id"), classes, docs, words)
+    # a document with too many n-grams of its own is similar to no other one
+    left = classes.select("id", "n").join(_own_grams(grams), "id").where(F.col("own") * 100 <= F.col("n") * (100 - percent))
+    open_ = stored(open_.join(left, "id"), "ngram-open")
     one, two = open_.alias("one"), open_.alias("two")
     across = (one.join(two, (F.col("one.gram") == F.col("two.gram")) & (F.col("one.id") > F.col("two.id"))
                        & (F.col("one.component") != F.col("two.component")) & _possible("one", "two", percent))
               .select(F.col("one.id").alias("a"), F.col("two.id").alias("b")).distinct())
-    final = connected_components(links.union(_linked(across, classes, docs, words, percent)))
+    final = connected_components(links.union(_linked(stored(across, "ngram-pairs"), grams, classes, percent)))
 
     # only sets that occur more than once need the name of their class
     copies = names.where("copies > 1").select("name", "class")

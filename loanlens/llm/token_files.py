@@ -13,6 +13,7 @@ reads one run of ids; keys themselves aren't stored.
 
 from __future__ import annotations
 
+import re
 import zlib
 from array import array
 from dataclasses import dataclass
@@ -46,14 +47,15 @@ class WordIds(dict):
     def __init__(self, specification: str):
         super().__init__()
         self.tokenizer, self.held = Tokenizer.from_str(specification), 0
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(special) or "(?!)")
 
     def _parts(self, word: str) -> list[str]:
         """Simpler texts that give the same ids one after the other."""
         if not word.isascii():
             return [word]
         lower = word.lower()
-        if any(t in lower for t in self.special):  # these count only as they are written
+        if self.special.search(lower):  # these count only as they are written
             return [word]
         if len(lower) > 1 and lower[-1] in ".,;:!?" and lower[-2].isalnum():  # a mark of its own
             return [lower[:-1], lower[-1]]
@@ -64,8 +66,8 @@ class WordIds(dict):
         if self.held > REMEMBERED:
             self.clear()
             self.held = 0
-        parts = {w: self._parts(w) for w in words - self.keys()}
-        new = list({p for found in parts.values() for p in found} - self.keys())
+        parts = {w: self._parts(w) for w in words if w not in self}
+        new = list({p for found in parts.values() for p in found if p not in self})
         for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self[part] = array("I", found.ids).tobytes()
             self.held += len(part) + len(self[part]) + 200
