@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def publish(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
@@ -72,6 +73,20 @@ def write_batch(df: DataFrame, path: str, batch_id: int,
         .partitionBy(*parts).parquet(path))
 
 
+def emit_once(df: DataFrame, path: str, key: list[str], batch_id: int | None = None) -> None:
+    """Write the rows whose ``key`` the table at ``path`` doesn't hold yet.
+
+    A batch that is replayed writes its own rows again, in the same place. Without a
+    ``batch_id`` the rows don't belong to a batch, such as those written when a stream's
+    input ends.
+    """
+    held = read_or_empty(df.sparkSession, path, T.StructType([*df.schema.fields, T.StructField("batch_id", T.LongType())]))
+    if batch_id is None:
+        batch_id = min(held.agg(F.min("batch_id")).first()[0] or 0, 0) - 1
+    known = held.where(F.col("batch_id") != batch_id).select(*key).distinct()
+    write_batch(df.join(known, key, "left_anti").select(*df.columns), path, batch_id)
+
+
 def latest_per_key(df: DataFrame, keys: list[str], order: str = "batch_id") -> DataFrame:
     """Keep, per key, the row of the greatest ``order`` value (the latest batch).
 
@@ -97,6 +112,6 @@ def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     try:
         return spark.read.parquet(path)
     except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
+        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # the latter: a folder without files
             raise
         return spark.createDataFrame([], schema)

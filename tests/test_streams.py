@@ -127,7 +127,9 @@ def test_health_stream_drops_only_late_spans(spark):
     for _ in range(2):
         run_to_end(smon.start_health_windows(_stream(spark, land, "agent_events"), log, ckpt,
                                              available_now=True))
+        smon.write_open_health(_static(spark, land, "agent_events"), log)
     got = {str(r["window_start"]): r for r in smon.health_log(spark, log).collect()}
+    assert spark.read.parquet(log).count() == 2  # the log has no interim figures
     assert sorted(got) == ["2026-03-02 10:00:00", "2026-03-02 11:00:00"]
     assert got["2026-03-02 11:00:00"]["requests"] == 2
     # the late span may be dropped, the on-time one may not
@@ -153,22 +155,29 @@ def test_alert_stream_restart_repeats_no_alert(spark):
         "baseline_captured_at timestamp_ntz, agent_name string, total_requests long, "
         "latency_p50_ms long, latency_p95_ms long, latency_p99_ms long, latency_avg_ms long, "
         "error_count long, error_rate_pct decimal(10,2), avg_daily_credits decimal(18,6)")
-    req, day, ckpt = (os.path.join(root, x) for x in ("req", "day", "ckpt"))
-    results = []
-    for _ in range(2):
-        q1, q2 = smon.start_alert_windows(_stream(spark, land_e, "agent_events"),
-                                          _stream(spark, land_m, "warehouse_metering"), req, day, ckpt,
-                                          available_now=True)
-        run_to_end(q1)
-        run_to_end(q2)
-        results.append(sorted(tuple(r) for r in smon.alerts_from_logs(spark, req, day, baseline).collect()))
-    assert results[0] == results[1]
-    typed = tel.agent_events_typed(events(spark, rows))
-    metering = spark.read.schema(SCHEMAS["warehouse_metering"]).parquet(os.path.join(land_m, "part1"))
-    want = sorted(tuple(r) for r in mon.window_alerts(mon.sliding_request_stats(typed),
-                                                      mon.daily_credit_stats(metering), baseline).collect())
-    assert results[0] == want and {r[0] for r in want} == {"latency_degradation", "error_spike",
-                                                           "cost_spike"}
+    tables, ckpt = smon.AlertTables(os.path.join(root, "out")), os.path.join(root, "ckpt")
+
+    def run():
+        for query in smon.start_alert_windows(_stream(spark, land_e, "agent_events"), _stream(spark, land_m, "warehouse_metering"),
+                                              baseline, tables, ckpt, available_now=True):
+            run_to_end(query)
+        smon.raise_open_alerts(_static(spark, land_e, "agent_events"), _static(spark, land_m, "warehouse_metering"), baseline, tables)
+        return sorted(tuple(r) for r in smon.raised_alerts(spark, tables).collect())
+
+    def batch(rows):
+        typed = tel.agent_events_typed(events(spark, rows))
+        return sorted(tuple(r) for r in mon.window_alerts(mon.sliding_request_stats(typed), mon.daily_credit_stats(
+            _static(spark, land_m, "warehouse_metering")), baseline).collect())
+
+    first = run()
+    assert first == run() == batch(rows)
+    assert {r[0] for r in first} == {"latency_degradation", "error_spike", "cost_spike"}
+    # hours later the open windows close: what was raised stays as it is, new windows add theirs
+    more = [span(t + dt.timedelta(minutes=m), duration=200) for m in (40, 300, 310)]
+    _land(events(spark, more), land_e, "part3")
+    later = run()
+    key = lambda r: r[:2]
+    assert set(first) <= set(later) and sorted(map(key, later)) == sorted(map(key, batch(rows + more)))
 
 
 def test_monitoring_over_landed_spans_equals_raw(spark):
