@@ -98,14 +98,6 @@ def latest_per_key(df: DataFrame, keys: list[str], order: str = "batch_id") -> D
             .filter(F.col("_rank") == 1).drop("_rank", order))
 
 
-def latest_batch_rows(df: DataFrame, keys: list[str], order: str = "batch_id") -> DataFrame:
-    """All rows of the latest batch per key: each batch restates the key's whole
-    result (for example every decision of one budget)."""
-    latest = df.groupBy(*keys).agg(F.max(order).alias("_latest"))
-    return (df.join(latest, keys, "inner").filter(F.col(order) == F.col("_latest"))
-            .drop("_latest", order))
-
-
 def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     """The table at ``path``, or an empty table of ``schema`` when nothing has
     been written there yet."""

@@ -7,13 +7,11 @@ the copy arrives: each micro-batch keeps the earliest copy of every span key,
 then drops keys already landed by earlier batches. A copy has the same event
 date as the original, so only the batch's own date partitions are read.
 
-``start_budget_stream`` keeps month-to-date spend in a ledger of charged
-credits per budget and start time, written per batch. After each batch the
-crossings of the months it touched are recomputed from those months' ledger
-rows, and the reinstatements of the budgets it touched from their active
-months; the current decisions are the latest restatement of each.
-The result equals the batch decisions over the same rows whatever the batch
-boundaries, and a replayed batch rewrites its own folder only.
+``start_budget_stream`` keeps running spend in a ledger of charged credits per budget
+and start time, and writes each decision once. Metering lands in the order of its start
+times, so a crossing is settled as soon as a later time has landed: no further row can
+belong to it. Where the input ends, ``settle_budgets`` writes what the last time decides.
+A row that lands out of order still counts, but takes back no decision.
 """
 
 from __future__ import annotations
@@ -24,13 +22,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loanlens.operators import budget as bd
 from loanlens.operators import telemetry as tel
-from loanlens.sources.sinks import latest_batch_rows, read_or_empty, write_batch
+from loanlens.sources.sinks import emit_once, read_or_empty, write_batch
 from loanlens.streaming.common import with_trigger
 
 LANDED_COLUMNS = ["event_date", "event_ts", "observed_ts", "span_name", "span_type", "request_id",
                   "duration_ms", "status", "status_desc", "tool_name", "tool_status", "sql_status",
                   "user_name"]
 
+LANDED_SCHEMA = ("event_date date, event_ts timestamp_ntz, observed_ts timestamp_ntz, span_name string, span_type string, "
+                 "request_id string, duration_ms long, status string, status_desc string, tool_name string, "
+                 "tool_status string, sql_status string, user_name string")
+
 
 def span_key() -> F.Column:
     """A 256-bit digest of the record and attributes; with the event time it
@@ -82,40 +84,55 @@ def start_telemetry_ingest(events: DataFrame, path: str, checkpoint: str,
 
 def landed_spans(spark: SparkSession, path: str) -> DataFrame:
     """The landed telemetry table (every span once)."""
-    return spark.read.parquet(path).select(*LANDED_COLUMNS)
+    return read_or_empty(spark, path, LANDED_SCHEMA).select(*LANDED_COLUMNS)
 
 
 LEDGER_SCHEMA = ("budget_name string, budget_month date, start_time timestamp_ntz, "
                  "credits decimal(38,6), batch_id long")
 
 
+DECISION_KEY = ["budget_name", "action", "budget_month"]
+
+
+def _decisions(ledger: DataFrame, since, limits: DataFrame, before=None) -> DataFrame:
+    """Decisions of the months that have spend from ``since`` on; crossings only if they
+    lie ``before`` a time."""
+    months = ledger if since is None else ledger.where(F.col("start_time") >= F.lit(since))
+    months = months.select("budget_name", "budget_month").distinct()
+    spend = (ledger.join(months, ["budget_name", "budget_month"], "left_semi")
+             .groupBy("budget_name", "budget_month", "start_time").agg(F.sum("credits").alias("credits")))
+    crossings = bd.as_decisions(bd.first_crossings(spend, limits))
+    if before is not None:
+        crossings = crossings.where(F.col("action_ts") < F.lit(before))
+    active = (ledger.join(months.select("budget_name").distinct(), "budget_name", "left_semi")
+              .select("budget_name", "budget_month").distinct())
+    return crossings.unionByName(bd.as_decisions(bd.reinstatements(active, limits)))
+
+
 def budget_batch(batch: DataFrame, batch_id: int, resource_tags: DataFrame,
                  budget_tags: DataFrame, ledger_path: str, decisions_path: str) -> None:
-    """Add one micro-batch of metering to the ledger and restate the decisions
-    it can change.
-
-    Crossings are recomputed only for the (budget, month) pairs the batch
-    touched, from those months' ledger rows; reinstatements only for the
-    budgets it touched, from their active months. Adding spend can move a
-    crossing earlier or add one, never remove one, so each restated group
-    replaces its earlier version (see ``current_decisions``).
+    """Add one micro-batch of metering to the ledger and write the decisions it settles.
+
+    Only months with spend from the last time known before the batch on are looked at:
+    older ones are settled, unless the batch itself adds to them.
     """
-    spend = bd.spend_by_time(bd.charged_rows(batch, resource_tags, budget_tags))
-    write_batch(spend, ledger_path, batch_id)
-    spark = batch.sparkSession
-    ledger = read_or_empty(spark, ledger_path, LEDGER_SCHEMA).filter(F.col("batch_id") <= batch_id)
-    touched = ledger.filter(F.col("batch_id") == batch_id).select("budget_name", "budget_month").distinct()
-    history = (ledger.join(touched, ["budget_name", "budget_month"], "left_semi")
-               .groupBy("budget_name", "budget_month", "start_time")
-               .agg(F.sum("credits").alias("credits")))
-    limits = bd.budget_limits(budget_tags)
-    crossings = bd.as_decisions(bd.first_crossings(history, limits)) \
-        .withColumn("decision_group", F.lit("crossing"))
-    active = (ledger.join(touched.select("budget_name").distinct(), "budget_name", "left_semi")
-              .select("budget_name", "budget_month").distinct())
-    reinstate = bd.as_decisions(bd.reinstatements(active, limits)) \
-        .withColumn("decision_group", F.lit("reinstate"))
-    write_batch(crossings.unionByName(reinstate), decisions_path, batch_id)
+    write_batch(bd.spend_by_time(bd.charged_rows(batch, resource_tags, budget_tags)), ledger_path, batch_id)
+    ledger = read_or_empty(batch.sparkSession, ledger_path, LEDGER_SCHEMA).where(F.col("batch_id") <= batch_id)
+    earlier = F.col("batch_id") < batch_id
+    times = ledger.agg(F.max(F.when(earlier, F.col("start_time"))).alias("known"), F.min(F.when(~earlier, F.col("start_time"))).alias("first"),
+                       F.max("start_time").alias("last")).first()
+    if times["first"] is None:
+        return
+    since = None if times["known"] is None else min(times["known"], times["first"])
+    decided = _decisions(ledger, since, bd.budget_limits(budget_tags), before=times["last"])
+    emit_once(decided, decisions_path, DECISION_KEY, batch_id)
+
+
+def settle_budgets(spark: SparkSession, budget_tags: DataFrame, ledger_path: str, decisions_path: str) -> None:
+    """Write the decisions of the last landed time, at the end of the input."""
+    ledger = read_or_empty(spark, ledger_path, LEDGER_SCHEMA)
+    last = ledger.agg(F.max("start_time")).first()[0]
+    emit_once(_decisions(ledger, last, bd.budget_limits(budget_tags)), decisions_path, DECISION_KEY)
 
 
 def start_budget_stream(metering: DataFrame, resource_tags: DataFrame, budget_tags: DataFrame,
@@ -131,20 +148,12 @@ def start_budget_stream(metering: DataFrame, resource_tags: DataFrame, budget_ta
 
 
 DECISIONS_SCHEMA = ("budget_name string, action string, action_ts timestamp_ntz, budget_month date, "
-                    "spend_to_date decimal(38,6), spending_limit decimal(12,2), "
-                    "decision_group string, batch_id long")
-
-
-def current_decisions(spark: SparkSession, decisions_path: str) -> DataFrame:
-    """Current budget decisions: crossings of every (budget, month) from the
-    latest batch that restated that month, reinstatements of every budget
-    from the latest batch that touched the budget."""
-    rows = read_or_empty(spark, decisions_path, DECISIONS_SCHEMA)
-    crossings = latest_batch_rows(rows.filter(F.col("decision_group") == "crossing"),
-                                  ["budget_name", "budget_month"])
-    reinstate = latest_batch_rows(rows.filter(F.col("decision_group") == "reinstate"),
-                                  ["budget_name"])
-    return crossings.unionByName(reinstate).select(*bd.DECISION_COLUMNS)
+                    "spend_to_date decimal(38,6), spending_limit decimal(12,2), batch_id long")
+
+
+def budget_decisions(spark: SparkSession, decisions_path: str) -> DataFrame:
+    """All decisions written so far."""
+    return read_or_empty(spark, decisions_path, DECISIONS_SCHEMA).select(*bd.DECISION_COLUMNS)
 
 
 # Reference query in DuckDB SQL: typed spans, one per re-delivered span.

@@ -107,12 +107,29 @@ def test_budget_stream_equals_batch_whatever_the_batches(spark):
     for _ in range(2):
         run_to_end(landing.start_budget_stream(_stream(spark, land, "warehouse_metering"), rtags, btags,
                                                ledger, decisions, ckpt, available_now=True))
-    got = sorted(tuple(r) for r in landing.current_decisions(spark, decisions).collect())
+        landing.settle_budgets(spark, btags, ledger, decisions)
+    got = sorted(tuple(r) for r in landing.budget_decisions(spark, decisions).collect())
     want = sorted(tuple(r) for r in bd.budget_status(spark.createDataFrame(rows, schema), rtags,
                                                      btags).collect())
     assert got == want and len(got) == 5
 
 
+def test_a_time_that_two_batches_share_is_decided_once_it_is_complete(spark):
+    """Half of the credits of the deciding hour lands in the next batch, and another
+    budget's rows follow."""
+    root = tempfile.mkdtemp(prefix="bud-")
+    paths = [os.path.join(root, x) for x in ("ledger", "decisions")]
+    t = dt.datetime(2026, 1, 5, 3)
+    rtags = spark.createDataFrame([("W1", "k", "a"), ("W2", "k", "b")], SCHEMAS["resource_tags"])
+    btags = spark.createDataFrame([("A", "k", "a", D("10"), 50), ("B", "k", "b", D("10"), 50)], SCHEMAS["budget_tags"])
+    row = lambda hours, name, credits: (t + dt.timedelta(hours=hours), t, t.date(), name, D(credits), D(credits), None)
+    seen = []
+    for number, rows in enumerate([[row(0, "W1", "6")], [row(0, "W1", "2")], [row(1, "W2", "1")], []]):
+        landing.budget_batch(spark.createDataFrame(rows, SCHEMAS["warehouse_metering"]), number, rtags, btags, *paths)
+        seen.append([(r["budget_name"], r["action"], r["spend_to_date"]) for r in landing.budget_decisions(spark, paths[1]).collect()])
+    assert seen == [[], [], *[[("A", "notify", D("8.000000"))]] * 2]
+
+
 def test_health_stream_drops_only_late_spans(spark):
     require_utc(spark)
     root = tempfile.mkdtemp(prefix="hw-")
