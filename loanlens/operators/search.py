@@ -390,6 +390,20 @@ BUILD_SEARCH_INDEX_SQL = ("WITH " + index_sql(INGEST_POLICY_DOCUMENTS_SQL, ["doc
 
 REFRESH_SEARCH_INDEX_SQL = BUILD_SEARCH_INDEX_SQL
 
+SEARCH_INDEX_UPKEEP_SQL = f"""
+WITH i AS ({BUILD_SEARCH_INDEX_SQL}), good AS ({INGEST_POLICY_DOCUMENTS_SQL}),
+f AS (SELECT substr(path, 21 + 1) AS doc_filename, CAST(modification_time AS DATE) AS landed FROM policy_files
+      WHERE path LIKE '/landing/policy_docs/%' AND path LIKE '%.pdf'),
+days AS (SELECT landed AS day, count(*) AS landed_files,
+                count(*) FILTER (WHERE doc_filename NOT IN (SELECT doc_filename FROM good)) AS failed_files FROM f GROUP BY 1),
+p AS (SELECT days.day, i.* FROM days JOIN f ON f.landed <= days.day JOIN i USING (doc_filename)),
+l AS (SELECT day, avg(CAST(doc_length AS DOUBLE)) AS avg_doc_length FROM (SELECT DISTINCT day, doc_filename, doc_length FROM p) GROUP BY 1)
+SELECT day AS refresh_day, any_value(landed_files) AS landed_files, any_value(failed_files) AS failed_files,
+       count(DISTINCT p.doc_filename) AS documents, count(DISTINCT p.term) AS terms, count(p.term) AS postings,
+       any_value(avg_doc_length) AS avg_doc_length
+FROM days LEFT JOIN p USING (day) LEFT JOIN l USING (day) GROUP BY day
+"""
+
 SEARCH_DOCUMENTS_SQL = ("WITH " + index_sql(INGEST_POLICY_DOCUMENTS_SQL, ["doc_filename"], "doc_content")
                         + "," + bm25_sql(["doc_filename"], ["doc_title", "doc_category"]))
 

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from loanlens.operators import documents as docs_op
 from loanlens.operators import search as se
 from loanlens.operators import underwriting as uw
-from loanlens.session import run_folder
+from loanlens.session import output_folder, run_folder
 from loanlens.sources.files import DEFAULT_ROOT, list_policy_files as _list, scan_policy_files
+from loanlens.sources.index_store import IndexStore
 from loanlens.sources.sinks import snapshot, write_snapshot
 from loanlens.sources.tables import read_table, read_tables, stored_at
 
@@ -130,6 +131,26 @@ def refresh_search_index(spark: SparkSession, tables_dir: str, cutoff=DEFAULT_CU
     return refresh_index(spark, files, os.path.join(out, "v1"), os.path.join(out, "v2"), cutoff)
 
 
+def search_index_upkeep(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Bring the one stored index up to date for each day on which files landed.
+
+    Given an ``output_dir``, the next run takes in only what landed since. Returns the
+    log: files taken in per day and the size of the index after it.
+    """
+    store = IndexStore(spark, os.path.join(output_folder(spark, "search_index_upkeep", output_dir), "search_index"))
+    files, upto = _files(spark, tables_dir), store.refreshes().agg(F.max("landed_upto")).first()[0]
+    if upto is not None:
+        files = files.where(F.col("modification_time") > F.lit(upto))
+    day = F.to_date("modification_time")
+    days = _list(files.withColumn("content", F.lit(None).cast("binary"))).groupBy(day.alias("day")).agg(
+        F.max("modification_time").alias("upto")).orderBy("day").collect()
+    for landed in days:
+        documents = snapshot(classified_files(files.where(day == F.lit(landed["day"]))),
+                             os.path.join(run_folder(spark, "search_index_upkeep"), "landed"))
+        store.refresh(documents, landed["upto"], landed["day"])
+    return store.by_day()
+
+
 def assess_with_policy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every rule violation with the best-matching policy document of its category."""
     apps, people, rules = read_tables(spark, tables_dir, "loan_applications",
