@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanlens.operators.telemetry import DEFAULT_WAREHOUSE, is_request
+
 DECISION_COLUMNS = ["budget_name", "action", "action_ts", "budget_month", "spend_to_date",
                     "spending_limit"]
 
@@ -142,6 +144,31 @@ def budget_status(metering: DataFrame, resource_tags: DataFrame, budget_tags: Da
     return decisions_from_spend(spend, budget_limits(budget_tags))
 
 
+def charge_users(spans: DataFrame, metering: DataFrame, warehouse: str = DEFAULT_WAREHOUSE) -> DataFrame:
+    """Share each hour's credits of the assistant's warehouse among its users, by the time
+    their requests took, and add up per day.
+
+    ``spans`` hold each span once. Missing and negative durations count as 0. Credits of
+    an hour without request time go to the null user, who also stands for spans without
+    one, so that all shares add up to the warehouse's credits.
+    """
+    hour = lambda c: F.date_trunc("hour", c).alias("hour")
+    users = (spans.where(is_request()).groupBy(hour("event_ts"), "user_name")
+             .agg(F.count("*").alias("requests"), F.sum(F.greatest("duration_ms", F.lit(0))).alias("ms")))
+    users = users.fillna(0, ["ms"])
+    totals = users.groupBy("hour").agg(F.sum("ms").alias("all_ms"))
+    credits = (metering.where(F.col("warehouse_name") == warehouse).groupBy(hour("start_time"))
+               .agg(F.sum("credits_used").cast("double").alias("credits")))
+    share = F.when(F.col("all_ms") > 0, F.col("credits") * F.col("ms") / F.col("all_ms"))
+    shared = users.join(totals, "hour").join(credits, "hour", "left").select(
+        "hour", "user_name", "requests", F.coalesce(share, F.lit(0.0)).alias("credits"))
+    rest = credits.join(totals.where("all_ms > 0"), "hour", "left_anti").select(
+        "hour", F.lit(None).cast("string").alias("user_name"), F.lit(0).alias("requests"), "credits")
+    return (shared.unionByName(rest).groupBy(F.to_date("hour").alias("usage_date"), "user_name")
+            .agg(F.sum("requests").alias("requests"), F.sum("credits").alias("credits"))
+            .where((F.col("requests") > 0) | (F.col("credits") != 0)))
+
+
 # Reference queries in DuckDB SQL.
 _CHARGED_SQL = """
 pairs AS (SELECT DISTINCT b.budget_name, r.resource_name AS warehouse_name

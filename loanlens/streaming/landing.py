@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loanlens.operators import budget as bd
+from loanlens.operators import monitoring as mon
 from loanlens.operators import telemetry as tel
 from loanlens.sources.sinks import emit_once, read_or_empty, write_batch
 from loanlens.streaming.common import with_trigger
@@ -164,3 +165,34 @@ TELEMETRY_INGEST_STREAM_SQL = ("WITH d AS (SELECT * FROM agent_events QUALIFY ro
                                + "SELECT CAST(event_ts AS DATE) AS event_date, "
                                + ", ".join(LANDED_COLUMNS[1:]) + " FROM typed")
 BUDGET_STATUS_STREAM_SQL = bd.BUDGET_STATUS_SQL
+
+TELEMETRY_MONITORING_FROM_LANDED_SQL = f"""
+WITH t AS ({TELEMETRY_INGEST_STREAM_SQL}),
+r AS (SELECT * FROM t WHERE span_name = '{tel.REQUEST_SPAN}' AND event_ts <= TIMESTAMP '{mon.DEFAULT_AS_OF}'),
+b AS (SELECT CAST(round(CAST(quantile_cont(duration_ms, 0.95) AS DECIMAL(24,4)), 0) AS BIGINT) AS baseline FROM r),
+h AS (SELECT count(*) AS n, sum(CASE WHEN status_desc = 'ERROR' THEN 1 ELSE 0 END)::BIGINT AS e,
+             count(*) FILTER (WHERE status_desc = 'ERROR' OR tool_status = 'ERROR') AS failed,
+             quantile_cont(duration_ms, 0.5) AS p50, quantile_cont(duration_ms, 0.95) AS p95
+      FROM r WHERE event_ts >= TIMESTAMP '{mon.DEFAULT_AS_OF}' - INTERVAL 1 HOUR)
+SELECT TIMESTAMP '{mon.DEFAULT_AS_OF}' AS check_ts, n AS requests_last_hour, e AS errors_last_hour,
+       CAST(round(CAST(p50 AS DECIMAL(24,4)), 0) AS BIGINT) AS p50_ms_last_hour,
+       CAST(round(CAST(p95 AS DECIMAL(24,4)), 0) AS BIGINT) AS p95_ms_last_hour,
+       CASE WHEN n > 0 THEN CAST(((20000 * e + n) // (2 * n))::DECIMAL(18,0) * 0.01 AS DECIMAL(5,2)) END AS error_rate_pct,
+       baseline AS baseline_p95_ms, coalesce(p95 > 2 * baseline, false) AS latency_alert,
+       n >= 3 AND (20000 * failed + n) // (2 * greatest(n, 1)) > 1000 AS error_alert
+FROM h, b
+"""
+
+USER_CHARGEBACK_SQL = f"""
+WITH t AS ({TELEMETRY_INGEST_STREAM_SQL}),
+u AS (SELECT date_trunc('hour', event_ts) AS hour, user_name, count(*) AS requests,
+             sum(greatest(coalesce(duration_ms, 0), 0)) AS ms FROM t WHERE span_name = '{tel.REQUEST_SPAN}' GROUP BY 1, 2),
+a AS (SELECT hour, sum(ms) AS all_ms FROM u GROUP BY 1),
+c AS (SELECT date_trunc('hour', start_time) AS hour, CAST(sum(credits_used) AS DOUBLE) AS credits
+      FROM warehouse_metering WHERE warehouse_name = '{tel.DEFAULT_WAREHOUSE}' GROUP BY 1),
+s AS (SELECT hour, user_name, requests, CASE WHEN all_ms > 0 THEN coalesce(credits, 0) * ms / all_ms ELSE 0 END AS credits
+      FROM u JOIN a USING (hour) LEFT JOIN c USING (hour)
+      UNION ALL SELECT hour, NULL, 0, credits FROM c LEFT JOIN a USING (hour) WHERE coalesce(all_ms, 0) = 0)
+SELECT CAST(hour AS DATE) AS usage_date, user_name, CAST(sum(requests) AS BIGINT) AS requests, sum(credits) AS credits
+FROM s GROUP BY 1, 2 HAVING sum(requests) > 0 OR sum(credits) <> 0
+"""

@@ -209,3 +209,17 @@ def test_latency_seconds_round_half_up_and_previews_count_characters(spark):
     assert sorted(r["duration_sec"] for r in out) == [D("1.00"), D("1.00"), D("1.01")]
     preview = [r["user_message_preview"] for r in out if r["duration_ms"] == 1005][0]
     assert preview == "é" * 200
+
+
+def test_shares_of_users_add_up_to_the_credits(spark):
+    """Hours without requests, without time, and without credits."""
+    from loanlens.operators import budget as bd
+    t = dt.datetime(2026, 3, 1, 22)
+    at = lambda hours: t + dt.timedelta(hours=hours)
+    spans = [span(at(0), duration=100, user="a"), span(at(0.5), duration=300, user="b"), span(at(0.9), user="a"),
+             span(at(1), duration=-5, user="a"), span(at(4), duration=10, user="c")]
+    metered = [(at(h), at(h + 1), at(h).date(), "MORTGAGE_WH", D(c), D(c), None) for h, c in ((0, "4"), (0, "4"), (1, "3"), (2, "5"))]
+    got = bd.charge_users(tel.agent_events_typed(events(spark, spans)), spark.createDataFrame(metered, SCHEMAS["warehouse_metering"]))
+    first, second = t.date(), t.date() + dt.timedelta(1)
+    assert {tuple(r) for r in got.collect()} == {(first, "a", 3, 2.0), (first, "b", 1, 6.0), (first, None, 0, 3.0),
+                                                 (second, None, 0, 5.0), (second, "c", 1, 0.0)}
