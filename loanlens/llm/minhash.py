@@ -167,5 +167,5 @@ def without_near_duplicates(docs: DataFrame, words: int = 5, threshold: float =
     """``docs`` with one document of each group of near-duplicates, the one with
     the smallest id. Rows without an id stay; rows that repeat one share its fate."""
     groups = near_duplicates(docs, words, threshold, doc_id, text)
-    surplus = groups.groupBy("doc_id").agg(F.max("kept").alias("kept")).where("not kept").select(F.col("doc_id").alias("_surplus"))
-    return docs.join(surplus, docs[doc_id] == F.col("_surplus"), "left_anti")
+    surplus = groups.groupBy("doc_id").agg(F.max("kept").alias("kept")).where("not kept").select(F.col("doc_id").alias(doc_id))
+    return docs.join(surplus, doc_id, "left_anti").select(*docs.columns)
