@@ -13,6 +13,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loanlens.sources.tables import stored_at
+
+#: File that marks a table of batches, also while none of them has rows. Readers skip it.
+WRITTEN = "_written"
+
 
 def publish(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
     """Publish ``df`` under ``name``: as a view (a stored query, recomputed on
@@ -71,6 +76,8 @@ def write_batch(df: DataFrame, path: str, batch_id: int,
         out = out.hint("rebalance", *partition_by)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy(*parts).parquet(path))
+    mark = df.sparkSession._jvm.org.apache.hadoop.fs.Path(f"{path}/{WRITTEN}")
+    mark.getFileSystem(df.sparkSession._jsparkSession.sessionState().newHadoopConf()).createNewFile(mark)
 
 
 def emit_once(df: DataFrame, path: str, key: list[str], batch_id: int | None = None) -> None:
@@ -104,6 +111,8 @@ def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     try:
         return spark.read.parquet(path)
     except AnalysisException as e:
-        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # the latter: a folder without files
+        # batches without rows leave a folder with nothing but the mark of write_batch
+        nothing_written = e.getCondition() == "UNABLE_TO_INFER_SCHEMA" and stored_at(spark, f"{path}/{WRITTEN}") is not None
+        if e.getCondition() != "PATH_NOT_FOUND" and not nothing_written:
             raise
         return spark.createDataFrame([], schema)
