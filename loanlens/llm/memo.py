@@ -14,7 +14,7 @@ class Memo(dict):
     bytes each: when the newer one is full it becomes the older one, from which
     entries still in use are taken over."""
 
-    def __init__(self, compute: Callable, most: int = 32 << 20):
+    def __init__(self, compute: Callable, most: int = 96 << 20):
         super().__init__()
         self.compute, self.most, self.older, self.held = compute, most, {}, 0
 
