@@ -6,7 +6,7 @@ to common, and lines that are similar enough must share one of their first few
 words in that order; only those are joined. Lengths, and the places of a shared
 word in both lines, rule out most of the remaining pairs. The others are compared
 word by word. Equal lines are compared once, and most members of a large group of
-similar lines only with the earliest one.
+similar lines only with a few early ones.
 
 Rarity comes from word counts over all texts, in a table of fixed size by hash.
 Any order gives the same pairs; a good one gives few candidates.
@@ -23,13 +23,13 @@ from loanlens.llm.tables import stored
 
 #: Sizes of the rarity table and of the filter for lines worth a second look.
 RARITIES, FILTER_BITS = 1 << 16, 1 << 20
-PLACE = ["doc", "line"]
-#: Added to the places of words in settled lines; more than any line has words.
-SETTLED = 1 << 30
+NOT_BLANK = r"(?U)\S"
+#: Lines of a group that all its members are compared with first.
+HEADS = 4
 
 
 def _rarity_at(hashed: Column) -> Column:
-    return F.pmod(hashed, F.lit(RARITIES))
+    return hashed.bitwiseAND(F.lit(RARITIES - 1)).cast("int")
 
 
 def _bit(number: Column) -> Column:
@@ -52,7 +52,7 @@ def _lines(docs: DataFrame, least_words: int) -> DataFrame:
     every = (docs.select("doc", _mark(F.col("text")).alias("mark"), F.posexplode(F.split("text", "\n")).alias("at", "content"))
              .select("doc", (F.shiftleft("mark", 32) + F.col("at")).alias("line"), "content"))
     spaces = F.length("content") - F.length(F.replace("content", F.lit(" "), F.lit("")))
-    return every.where(F.col("content").rlike(r"(?U)\S")).withColumn("long", spaces >= least_words - 1)
+    return every.where(F.col("content").rlike(NOT_BLANK)).withColumn("long", spaces >= least_words - 1)
 
 
 def _lookup(rows: DataFrame, size: int, value) -> bytes:
@@ -67,137 +67,137 @@ def _lookup(rows: DataFrame, size: int, value) -> bytes:
 def word_rarities(docs: DataFrame) -> Column:
     """Constant array: how common the words of each hash are, in steps of a quarter octave."""
     counts = (docs.select(F.explode(_words(F.col("text"))).alias("word"))
-              .groupBy(_rarity_at(F.hash("word")).alias("at")).agg(F.count("*").alias("n")))
+              .groupBy(_rarity_at(F.xxhash64("word")).alias("at")).agg(F.count("*").alias("n")))
     table = _lookup(counts, RARITIES, lambda n: min(255, 1 + int(4 * math.log2(n))))
     return F.split(F.lit(",".join(map(str, table))), ",").cast("array<long>")
 
 
 def _first_words(hashes: Column, rarities: Column, similarity: float) -> Column:
-    """The word hashes, rarest first, that a similar line must share one of."""
-    def key(hashed: Column) -> Column:
-        return F.shiftleft(F.get(rarities, _rarity_at(hashed)), 32) + hashed + (1 << 31)
-
-    ordered = F.sort_array(F.transform(hashes, key))
+    """The words, rarest first, that a similar line must share one of; each is
+    named by its rarity and half of its hash."""
+    ordered = F.sort_array(F.transform(hashes, lambda h: F.shiftleft(F.get(rarities, _rarity_at(h)), 32) + F.shiftrightunsigned(h, 32)))
     length = F.size(hashes) - F.ceil(F.size(hashes) * similarity - 1e-9) + 1
-    return F.transform(F.slice(ordered, 1, length.cast("int")), lambda k: (k.bitwiseAND(F.lit(0xFFFFFFFF)) - (1 << 31)).cast("int"))
+    return F.slice(ordered, 1, length.cast("int"))
 
 
-def _parity(hashes: Column, part: int) -> Column:
-    """Half of a 128-bit parity sketch: every word flips one bit. Two sketches
-    differ in at most as many bits as their lines do in words."""
+def _parity(hashes: Column) -> Column:
+    """A sketch in which every word flips one of 64 bits. Two sketches differ in at
+    most as many bits as their lines do in words."""
     def flip(bits: Column, hashed: Column) -> Column:
-        # the seventh bit of the hash names the half; a shift heeds the lowest six only
-        here = F.shiftright(hashed if part else F.bitwise_not(hashed), 6).bitwiseAND(F.lit(1))
-        return bits.bitwiseXOR(F.call_function("shiftleft", here.cast("long"), hashed))
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(F.lit(63)).cast("int")))
 
     return F.aggregate(hashes, F.lit(0).cast("long"), flip)
 
 
-def _possible_pairs(earlier: DataFrame, later: DataFrame, key: str, similarity: float) -> DataFrame:
-    """``(earlier, later)`` for lines that share ``key`` and whose lengths, sketches
-    and places of a shared word allow the similarity, if the later isn't settled."""
-    one, two = earlier.alias("one"), later.alias("two")
+def distinct_lines(docs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+    """The first occurrence of every line: ``id``, ``place`` and, for long lines, the
+    number of distinct words ``n``, their sketch ``parity``, the least and the greatest
+    word hash (``ends``) and the ``first`` words."""
+    lower = F.lower("content")
+    hashed = lines.select(F.struct("doc", "line").alias("place"), F.xxhash64(lower).alias("h1"), F.hash(lower).alias("h2"),
+                          F.when(F.col("long"), F.array_distinct(F.transform(_words(F.col("content")), lambda w: F.xxhash64(w)))).alias("hashes"))
+    hashes = F.col("hashes")
+    details = hashed.select("h1", "h2", F.struct(
+        "place", F.size(hashes).alias("n"), _parity(hashes).alias("parity"),
+        F.when(hashes.isNotNull(), F.array(F.array_min(hashes), F.array_max(hashes))).alias("ends"),
+        _first_words(hashes, word_rarities(docs), similarity).alias("first")).alias("seen"))
+    return stored(details.groupBy("h1", "h2").agg(F.min("seen").alias("seen"))
+                  .select(F.monotonically_increasing_id().alias("id"), "seen.*"), "distinct-lines")
+
+
+def _alike(similarity: float) -> tuple[Column, Column]:
+    """Whether lengths and sketches of lines ``one`` and ``two`` allow the similarity,
+    and the number of words that they must share."""
     n1, n2 = F.col("one.n"), F.col("two.n")
     needed = (n1 + n2) * (similarity / (1 + similarity)) - 1e-9
-    differing = sum(F.bit_count(F.col(f"one.parity{i}").bitwiseXOR(F.col(f"two.parity{i}"))) for i in (0, 1))
-    possible = ((n1 >= n2 * similarity - 1e-9) & (n2 >= n1 * similarity - 1e-9) & (differing <= n1 + n2 - 2 * needed)
-                & (F.col("one.place") < F.col("two.place")))
-    if key == "word":
-        possible &= F.least(n1 - F.pmod(F.col("one.at"), F.lit(SETTLED)), n2 - F.col("two.at")) >= needed
-    return (one.join(two, F.col(f"one.{key}") == F.col(f"two.{key}")).where(possible)
-            .select(F.col("one.place").alias("earlier"), F.col("two.place").alias("later")).distinct())
-
-
-def _similar(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
-    """The later places of those ``pairs`` whose lines are similar word by word."""
+    differing = F.bit_count(F.col("one.parity").bitwiseXOR(F.col("two.parity")))
+    return (n1 >= n2 * similarity - 1e-9) & (n2 >= n1 * similarity - 1e-9) & (differing <= n1 + n2 - 2 * needed), needed
+
+
+def _pairs_with_heads(distinct: DataFrame, similarity: float) -> DataFrame:
+    """``(a, b)``: lines with the same least or greatest word hash as a few early
+    lines of their group. Similar lines mostly agree in one of the two."""
+    members = distinct.select("id", "place", "n", "parity", F.explode("ends").alias("end"))
+    heads = (members.groupBy("end", F.pmod(F.xxhash64("id"), F.lit(HEADS)).alias("part"))
+             .agg(F.min(F.struct("place", "id", "n", "parity")).alias("head")).select("end", "head.*"))
+    possible, _ = _alike(similarity)
+    return (heads.alias("one").join(members.alias("two"), F.col("one.end") == F.col("two.end"))
+            .where(possible & (F.col("one.place") < F.col("two.place")))
+            .select(F.col("one.id").alias("a"), F.col("two.id").alias("b")).distinct())
+
+
+def _pairs_by_first_words(distinct: DataFrame, settled: DataFrame, similarity: float) -> DataFrame:
+    """``(a, b)``: lines that share a first word and may be similar, unless it is
+    settled that both go."""
+    # both sides of the join list the same rows, so Spark shuffles them once
+    listed = (distinct.join(settled.withColumn("settled", F.lit(True)), "id", "left")
+              .select("id", "n", "parity", F.col("settled").isNull().alias("open"), F.posexplode("first").alias("at", "word")))
+    possible, needed = _alike(similarity)
+    shared = F.least(F.col("one.n") - F.col("one.at"), F.col("two.n") - F.col("two.at"))
+    return (listed.alias("one").join(listed.alias("two"), F.col("one.word") == F.col("two.word"))
+            .where((F.col("one.id") < F.col("two.id")) & (F.col("one.open") | F.col("two.open")) & possible & (shared >= needed))
+            .select(F.col("one.id").alias("a"), F.col("two.id").alias("b")).distinct())
+
+
+def _later_of_similar(pairs: DataFrame, distinct: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+    """Ids of the later lines of those ``pairs`` that are similar word by word."""
     pairs = stored(pairs, "line-pairs")
-    involved = pairs.select(F.explode(F.array("earlier", "later")).alias("place"))
+    involved = stored(distinct.select("id", "place").join(
+        pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id"), "paired-lines")
     spot = lambda c: F.pmod(F.xxhash64(c), F.lit(FILTER_BITS)).cast("int")
     marks = involved.groupBy((spot(F.col("place")) / 8).cast("int").alias("at")).agg(
         F.bit_or(_bit(spot(F.col("place")))).alias("n"))
     table = F.lit(_lookup(marks, FILTER_BITS // 8, int))
-    here = F.struct(*PLACE)
+    here = F.struct("doc", "line")
     byte = F.conv(F.hex(F.substring(table, (spot(here) / 8).cast("int") + 1, 1)), 16, 10).cast("int")
-    marked = byte.bitwiseAND(_bit(spot(here))) != 0
-    words = (lines.where(marked).select(here.alias("place"), F.array_distinct(_words(F.col("content"))).alias("words"))
-             .join(involved.distinct(), "place", "left_semi"))
-    words = stored(words, "line-words")
-    both = F.size(F.array_intersect("w1", "w2"))
-    found = (pairs.join(words.select(F.col("place").alias("earlier"), F.col("words").alias("w1")), "earlier")
-             .join(words.select(F.col("place").alias("later"), F.col("words").alias("w2")), "later")
-             .where(both >= (F.size("w1") + F.size("w2") - both) * similarity - 1e-9)
-             .select(F.col("later").alias("place")).distinct())
+    words = stored(lines.where(byte.bitwiseAND(_bit(spot(here))) != 0)
+                   .select(here.alias("place"), F.array_distinct(_words(F.col("content"))).alias("words"))
+                   .join(involved, "place"), "line-words")
+    both = F.size(F.array_intersect("one.words", "two.words"))
+    found = (pairs.join(words.alias("one"), F.col("a") == F.col("one.id")).join(words.alias("two"), F.col("b") == F.col("two.id"))
+             .where(both >= (F.size("one.words") + F.size("two.words") - both) * similarity - 1e-9)
+             .select(F.when(F.col("one.place") < F.col("two.place"), F.col("b")).otherwise(F.col("a")).alias("id")).distinct())
     return stored(found, "similar-lines")
 
 
-def _similar_earlier(lines: DataFrame, distinct: DataFrame, similarity: float) -> DataFrame:
-    """Places of the distinct lines that are similar to an earlier one.
+def lasting_lines(docs: DataFrame, similarity: float = 0.8, least_words: int = 5, doc_id: str = "doc_id",
+                  text: str = "text") -> DataFrame:
+    """``(doc, mark, lasting)``: per document, the numbers of the lines that repeat no
+    earlier one. Blank lines aren't listed, nor documents without any such line.
+    ``mark`` tells apart different texts of one document id.
 
-    Most copies in a large group are similar to the earliest line with the same
-    least word hash. One comparison settles them, so that only the other lines
-    are joined with all earlier ones that share a first word.
-    """
-    sketch = ["place", "n", "parity0", "parity1"]
-    heads = distinct.groupBy("least").agg(F.min(F.struct(*sketch)).alias("head")).select("least", "head.*")
-    settled = _similar(_possible_pairs(heads, distinct, "least", similarity), lines, similarity)
-    # Both sides of the join list the same rows, so Spark shuffles them once. Words of
-    # settled lines are placed out of reach: such lines match only as the earlier one.
-    listed = (distinct.join(settled.withColumn("settled", F.lit(SETTLED)), "place", "left")
-              .select(*sketch, "settled", F.posexplode("first").alias("at", "word"))
-              .select(*sketch, "word", (F.col("at") + F.coalesce("settled", F.lit(0))).alias("at")))
-    return settled.union(_similar(_possible_pairs(listed, listed, "word", similarity), lines, similarity))
-
-
-def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int = 5, doc_id: str = "doc_id",
-                   text: str = "text") -> DataFrame:
-    """``(doc, mark, lines, all_gone)``: per document, the numbers of the lines to remove
-    and whether all its other lines are blank. ``mark`` tells apart different texts of
-    one document id.
-
-    A line goes if an earlier one (by document id, then position) is equal but for
-    case, or if both have at least ``least_words`` words and share at least
-    ``similarity`` of their distinct words. Blank lines stay.
+    A line repeats an earlier one (by document id, then position) if both are equal
+    but for case, or if both have at least ``least_words`` words and share at least
+    ``similarity`` of their distinct words.
     """
     docs = docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text")).dropna()
     lines = _lines(docs, least_words)
-    rarities = word_rarities(docs)
-    occurrences = (lines.select(F.struct(*PLACE).alias("place"), F.xxhash64(F.lower("content")).alias("h1"),
-                                F.hash(F.lower("content")).alias("h2"),
-                                F.when(F.col("long"), F.array_distinct(_words(F.col("content")))).alias("words"))
-                   .withColumn("hashes", F.transform("words", lambda w: F.hash(w))))
-    occurrences = stored(occurrences.select(
-        "place", "h1", "h2", F.size("words").alias("n"), *(_parity(F.col("hashes"), i).alias(f"parity{i}") for i in (0, 1)),
-        F.array_min("hashes").alias("least"),
-        _first_words(F.col("hashes"), rarities, similarity).alias("first")), "lines")
-    earliest = occurrences.groupBy("h1", "h2").agg(F.min("place").alias("earliest"))
-    first = F.col("place") == F.col("earliest")
-    details = ["n", "parity0", "parity1", "least", "first"]
-    known = stored(occurrences.join(earliest, ["h1", "h2"]).select(
-        "place", "earliest", *(F.when(first, F.col(c)).alias(c) for c in details)), "line-places")
-    distinct = known.where(F.col("least").isNotNull()).select("place", *details)
-    similar = _similar_earlier(lines, distinct, similarity)
-    gone = (known.select("place", "earliest").join(similar.select(F.col("place").alias("earliest"), F.lit(True).alias("similar")), "earliest", "left")
-            .withColumn("gone", F.coalesce("similar", F.col("place") != F.col("earliest"))))
-    position = F.col("place.line").bitwiseAND(F.lit(0xFFFFFFFF)).cast("int")
-    return (gone.groupBy(F.col("place.doc").alias("doc"), F.shiftright("place.line", 32).alias("mark"))
-            .agg(F.collect_list(F.when(F.col("gone"), position)).alias("lines"), F.min("gone").alias("all_gone"))
-            .where(F.size("lines") > 0))
+    every = distinct_lines(docs, lines, similarity)
+    long = every.where(F.col("n") > 0)
+    settled = _later_of_similar(_pairs_with_heads(long, similarity), long, lines, similarity)
+    similar = _later_of_similar(_pairs_by_first_words(long, settled, similarity), long, lines, similarity)
+    return (every.select("id", "place").join(settled.union(similar), "id", "left_anti")
+            .groupBy(F.col("place.doc").alias("doc"), F.shiftright("place.line", 32).alias("mark"))
+            .agg(F.collect_list(F.col("place.line").bitwiseAND(F.lit(0xFFFFFFFF)).cast("int")).alias("lasting")))
 
 
 def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int = 5, doc_id: str = "doc_id",
                           text: str = "text") -> DataFrame:
-    """``docs`` without the lines that ``repeated_lines`` names, and without the
-    documents of which nothing but blank lines is then left.
+    """``docs`` with their blank lines and those that ``lasting_lines`` names, and
+    without the documents of which nothing but blank lines is then left.
 
     Rows whose text is blank or null or whose id is null stay. Rows that repeat an
     id and a text are treated alike.
     """
-    gone = repeated_lines(docs, similarity, least_words, doc_id, text)
-    rows = (docs.select(F.struct("*").alias("_row"), F.col(doc_id).alias("doc"), _mark(F.col(text)).alias("mark"))
-            .join(gone, ["doc", "mark"], "left"))
-    every = F.split(F.col("_row")[text], "\n")
-    left = F.array_except(F.sequence(F.lit(0), F.size(every) - 1), F.col("lines"))
-    kept = F.when(F.col("lines").isNull(), F.col("_row")[text]).otherwise(
-        F.array_join(F.transform(left, lambda i: F.get(every, i)), "\n"))
+    lasting = lasting_lines(docs, similarity, least_words, doc_id, text)
+    others = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != text))
+    rows = (docs.select(others.alias("_row"), F.split(text, "\n").alias("_lines"), F.col(doc_id).alias("doc"), _mark(F.col(text)).alias("mark"))
+            .join(lasting, ["doc", "mark"], "left"))
+    every = F.sequence(F.lit(0), F.size("_lines") - 1)
+    filled = F.filter(every, lambda i: F.get("_lines", i).rlike(NOT_BLANK))
+    left = F.array_except(every, F.array_except(filled, "lasting"))
+    kept = F.when(F.col("lasting").isNull(), F.array_join("_lines", "\n")).otherwise(
+        F.array_join(F.transform(left, lambda i: F.get("_lines", i)), "\n"))
     columns = [kept.alias(c) if c == text else F.col("_row")[c].alias(c) for c in docs.columns]
-    return rows.where(~F.coalesce("all_gone", F.lit(False))).select(*columns)
+    emptied = F.col("doc").isNotNull() & F.col("lasting").isNull() & F.exists("_lines", lambda line: line.rlike(NOT_BLANK))
+    return rows.where(~F.coalesce(emptied, F.lit(False))).select(*columns)

@@ -105,8 +105,8 @@ def test_lines_of_a_large_similar_group_equal_all_pairs(spark):
         rows.append((i, " ".join(words)))
     sets = [set(text.split()) for _, text in rows]
     want = {i for i, w in enumerate(sets) if any(len(w & v) >= 0.8 * len(w | v) - 1e-9 for v in sets[:i])}
-    gone = line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
-    assert {r["doc"] for r in gone.collect()} == want
+    left = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert set(range(150)) - set(texts_of(left)) == want
     assert 0 < len(want) < 149
 
 
@@ -229,11 +229,10 @@ def test_empty_tables(spark):
 
 
 def test_line_sketches_flip_one_bit_per_word(spark):
-    hashes = [[], [0], [0, 0], [5, 69, 133, -1, -64, -65, 2**31 - 1, -2**31], list(range(-300, 300, 7))]
-    rows = spark.createDataFrame([(i, h) for i, h in enumerate(hashes)], "i int, h array<int>")
-    got = rows.select("i", *(line_dedup._parity(F.col("h"), part).alias(f"p{part}") for part in (0, 1))).collect()
-    for i, low, high in got:
+    hashes = [[], [0], [0, 0], [5, 69, 133, -1, -64, -65, 2**63 - 1, -2**63], list(range(-300, 300, 7))]
+    rows = spark.createDataFrame([(i, h) for i, h in enumerate(hashes)], "i int, h array<long>")
+    for i, parity in rows.select("i", line_dedup._parity(F.col("h"))).collect():
         expected = 0
         for h in hashes[i]:
-            expected ^= 1 << h % 128
-        assert (high % 2**64 << 64) + low % 2**64 == expected
+            expected ^= 1 << h % 64
+        assert parity % 2**64 == expected
