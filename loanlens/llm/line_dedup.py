@@ -26,6 +26,8 @@ RARITIES, FILTER_BITS = 1 << 16, 1 << 20
 NOT_BLANK = r"(?U)\S"
 #: Lines of a group that all its members are compared with first.
 HEADS = 4
+#: Distinct words from which a line has a second sketch.
+CROWDED = 80
 
 
 def _rarity_at(hashed: Column) -> Column:
@@ -80,25 +82,35 @@ def _first_words(hashes: Column, rarities: Column, similarity: float) -> Column:
     return F.slice(ordered, 1, length.cast("int"))
 
 
-def _parity(hashes: Column) -> Column:
-    """A sketch in which every word flips one of 64 bits. Two sketches differ in at
-    most as many bits as their lines do in words."""
+def _parity(hashes: Column, only_half: bool = False) -> Column:
+    """A sketch in which every word, or a fixed half of all words, flips one of 64
+    bits. Two sketches differ in at most as many bits as their lines do in words."""
     def flip(bits: Column, hashed: Column) -> Column:
-        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(F.lit(63)).cast("int")))
+        bit = F.shiftright(hashed, 6).bitwiseAND(F.lit(1)) if only_half else F.lit(1).cast("long")
+        return bits.bitwiseXOR(F.call_function("shiftleft", bit, hashed.bitwiseAND(F.lit(63)).cast("int")))
 
     return F.aggregate(hashes, F.lit(0).cast("long"), flip)
 
 
+def _differing(one: str, two: str) -> Column:
+    """Words in which two lines differ at least. Long lines fill their sketches, so
+    that the halves of their words are compared apart."""
+    bits = F.col(f"{one}.parity").bitwiseXOR(F.col(f"{two}.parity"))
+    half = F.col(f"{one}.half").bitwiseXOR(F.col(f"{two}.half"))
+    return F.coalesce(F.bit_count(half) + F.bit_count(bits.bitwiseXOR(half)), F.bit_count(bits))
+
+
 def distinct_lines(docs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     """The first occurrence of every line: ``id``, ``place`` and, for long lines, the
-    number of distinct words ``n``, their sketch ``parity``, the least and the greatest
-    word hash (``ends``) and the ``first`` words."""
+    number of distinct words ``n``, their sketches ``parity`` and ``half``, the least and
+    the greatest word hash (``ends``) and the ``first`` words."""
     lower = F.lower("content")
     hashed = lines.select(F.struct("doc", "line").alias("place"), F.xxhash64(lower).alias("h1"), F.hash(lower).alias("h2"),
                           F.when(F.col("long"), F.array_distinct(F.transform(_words(F.col("content")), lambda w: F.xxhash64(w)))).alias("hashes"))
     hashes = F.col("hashes")
     details = hashed.select("h1", "h2", F.struct(
         "place", F.size(hashes).alias("n"), _parity(hashes).alias("parity"),
+        F.when(F.size(hashes) > CROWDED, _parity(hashes, only_half=True)).alias("half"),
         F.when(hashes.isNotNull(), F.array(F.array_min(hashes), F.array_max(hashes))).alias("ends"),
         _first_words(hashes, word_rarities(docs), similarity).alias("first")).alias("seen"))
     return stored(details.groupBy("h1", "h2").agg(F.min("seen").alias("seen"))
@@ -110,16 +122,15 @@ def _alike(similarity: float) -> tuple[Column, Column]:
     and the number of words that they must share."""
     n1, n2 = F.col("one.n"), F.col("two.n")
     needed = (n1 + n2) * (similarity / (1 + similarity)) - 1e-9
-    differing = F.bit_count(F.col("one.parity").bitwiseXOR(F.col("two.parity")))
-    return (n1 >= n2 * similarity - 1e-9) & (n2 >= n1 * similarity - 1e-9) & (differing <= n1 + n2 - 2 * needed), needed
+    return (n1 >= n2 * similarity - 1e-9) & (n2 >= n1 * similarity - 1e-9) & (_differing("one", "two") <= n1 + n2 - 2 * needed), needed
 
 
 def _pairs_with_heads(distinct: DataFrame, similarity: float) -> DataFrame:
     """``(a, b)``: lines with the same least or greatest word hash as a few early
     lines of their group. Similar lines mostly agree in one of the two."""
-    members = distinct.select("id", "place", "n", "parity", F.explode("ends").alias("end"))
+    members = distinct.select("id", "place", "n", "parity", "half", F.explode("ends").alias("end"))
     heads = (members.groupBy("end", F.pmod(F.xxhash64("id"), F.lit(HEADS)).alias("part"))
-             .agg(F.min(F.struct("place", "id", "n", "parity")).alias("head")).select("end", "head.*"))
+             .agg(F.min(F.struct("place", "id", "n", "parity", "half")).alias("head")).select("end", "head.*"))
     possible, _ = _alike(similarity)
     return (heads.alias("one").join(members.alias("two"), F.col("one.end") == F.col("two.end"))
             .where(possible & (F.col("one.place") < F.col("two.place")))
@@ -131,7 +142,7 @@ def _pairs_by_first_words(distinct: DataFrame, settled: DataFrame, similarity: f
     settled that both go."""
     # both sides of the join list the same rows, so Spark shuffles them once
     listed = (distinct.join(settled.withColumn("settled", F.lit(True)), "id", "left")
-              .select("id", "n", "parity", F.col("settled").isNull().alias("open"), F.posexplode("first").alias("at", "word")))
+              .select("id", "n", "parity", "half", F.col("settled").isNull().alias("open"), F.posexplode("first").alias("at", "word")))
     possible, needed = _alike(similarity)
     shared = F.least(F.col("one.n") - F.col("one.at"), F.col("two.n") - F.col("two.at"))
     return (listed.alias("one").join(listed.alias("two"), F.col("one.word") == F.col("two.word"))

@@ -231,8 +231,9 @@ def test_empty_tables(spark):
 def test_line_sketches_flip_one_bit_per_word(spark):
     hashes = [[], [0], [0, 0], [5, 69, 133, -1, -64, -65, 2**63 - 1, -2**63], list(range(-300, 300, 7))]
     rows = spark.createDataFrame([(i, h) for i, h in enumerate(hashes)], "i int, h array<long>")
-    for i, parity in rows.select("i", line_dedup._parity(F.col("h"))).collect():
-        expected = 0
+    for i, parity, half in rows.select("i", line_dedup._parity(F.col("h")), line_dedup._parity(F.col("h"), only_half=True)).collect():
+        expected = [0, 0]
         for h in hashes[i]:
-            expected ^= 1 << h % 64
-        assert parity % 2**64 == expected
+            expected[0] ^= 1 << h % 64
+            expected[1] ^= (h >> 6 & 1) << h % 64
+        assert [parity % 2**64, half % 2**64] == expected
