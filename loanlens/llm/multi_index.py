@@ -22,9 +22,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.llm.tables import stored
-from loanlens.llm.vectors import (block, common_length, matrix, ranked, sample_vectors, smallest,
+from loanlens.llm.vectors import (block, matrix, ranked, sample_vectors, search_by_length, smallest,
                                   usable_vectors)
 
+FOUND = "query_id long, vec_id long, score double"
+
 
 @dataclass
 class Codebooks:
@@ -55,11 +57,9 @@ def _centroids(points: np.ndarray, count: int, steps: int = 12) -> np.ndarray:
     return centres
 
 
-def fit_codebooks(vectors: DataFrame, centroids: int = 32, sample: int = 8192) -> Codebooks | None:
-    """Codebooks fitted on at most ``sample`` rows; None for an empty table."""
+def fit_codebooks(vectors: DataFrame, centroids: int = 32, sample: int = 8192) -> Codebooks:
+    """Codebooks fitted on at most ``sample`` rows."""
     points = sample_vectors(vectors, sample)
-    if not points.size:
-        return None
     cut = points.shape[1] // 2
     return Codebooks(_centroids(points[:, :cut], centroids), _centroids(points[:, cut:], centroids))
 
@@ -99,24 +99,9 @@ def visit_order(left: np.ndarray, right: np.ndarray, sizes: np.ndarray, enough:
     return visited
 
 
-def nearest_neighbours(df: DataFrame, is_query, k: int = 10, share: float = 0.7, centroids: int = 32,
-                       sample: int = 8192, block_rows: int = 8192, id_col: str = "vec_id",
-                       vector_col: str = "embedding") -> DataFrame:
-    """The k nearest rows of each query found through the index.
-
-    ``is_query`` is a condition on ``vec_id``. Returns ``query_id, rank, vec_id,
-    score`` with the Euclidean distance in double precision; a query never
-    finds itself, and has fewer rows when there are fewer candidates. ``share``
-    trades work for recall: the part of all rows that a query's lists must hold.
-    Rows left out are those ``usable_vectors`` and ``common_length`` name; an
-    empty table gives an empty result.
-    """
-    vectors = stored(usable_vectors(df, id_col, vector_col, allow_zero=False), "multi-index-vectors")
-    vectors = vectors.where(F.size("vector") == common_length(vectors))
+def _find(vectors: DataFrame, is_query, k: int, share: float, centroids: int, sample: int, block_rows: int) -> DataFrame:
+    """The k nearest rows of each query in every block that it visits."""
     books = fit_codebooks(vectors, centroids, sample)
-    result = "query_id long, vec_id long, score double"
-    if books is None:
-        return ranked(df.sparkSession.createDataFrame([], result), k, F.asc("score"))
     index = stored(assign_lists(vectors, books), "multi-index-lists")
     sizes = np.zeros((len(books.left), len(books.right)), dtype=np.int64)
     for row in index.groupBy("left", "right").count().collect():  # at most centroids squared rows
@@ -168,5 +153,21 @@ def nearest_neighbours(df: DataFrame, is_query, k: int = 10, share: float = 0.7,
         return pa.table({n: pa.array(c, t) for (n, t), c in zip(
             (("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())), columns)})
 
-    found = queries.groupBy("left", "block").cogroup(entries.groupBy("left", "block")).applyInArrow(rerank, result)
+    return queries.groupBy("left", "block").cogroup(entries.groupBy("left", "block")).applyInArrow(rerank, FOUND)
+
+
+def nearest_neighbours(df: DataFrame, is_query, k: int = 10, share: float = 0.7, centroids: int = 32,
+                       sample: int = 8192, block_rows: int = 8192, id_col: str = "vec_id",
+                       vector_col: str = "embedding") -> DataFrame:
+    """The k nearest rows of each query found through the index.
+
+    ``is_query`` is a condition on ``vec_id``. Returns ``query_id, rank, vec_id,
+    score`` with the Euclidean distance in double precision; a query never
+    finds itself, and has fewer rows when there are fewer candidates. ``share``
+    trades work for recall: the part of all rows that a query's lists must hold.
+    Only vectors of the query's own length are candidates. Rows left out are
+    those that ``usable_vectors`` names; an empty table gives an empty result.
+    """
+    vectors = stored(usable_vectors(df, id_col, vector_col, allow_zero=False), "multi-index-vectors")
+    found = search_by_length(vectors, is_query, lambda same: _find(same, is_query, k, share, centroids, sample, block_rows), FOUND)
     return ranked(found, k, F.asc("score"))

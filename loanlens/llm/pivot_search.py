@@ -20,10 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.llm.tables import stored
-from loanlens.llm.vectors import block, common_length, matrix, ranked, sample_vectors, usable_vectors
+from loanlens.llm.vectors import block, matrix, ranked, sample_vectors, search_by_length, usable_vectors
 
 #: Rows evaluated between two looks at the stopping rule.
 STEP = 512
+FOUND = "query_id long, vec_id long, score double"
 
 
 def _pivot_distances(vectors: DataFrame, pivots: np.ndarray, radius2: float) -> DataFrame:
@@ -68,26 +69,9 @@ def best_in_order(query: np.ndarray, bounds: np.ndarray, rows: np.ndarray, ids:
     return found_ids, found
 
 
-def top_inner_products(df: DataFrame, is_query, k: int = 5, scale: int = 256, pivots: int = 32,
-                       block_rows: int = 4096, id_col: str = "vec_id",
-                       vector_col: str = "embedding") -> DataFrame:
-    """The k rows with the largest inner product for each query, exactly.
-
-    Components become ``floor(scale * x)`` first, so scores are whole numbers
-    (exact below 2^53). ``is_query`` is a condition on ``vec_id``. Returns
-    ``query_id, rank, vec_id, score``, ties to the smaller id; a query never
-    finds itself. Rows left out are those ``usable_vectors`` and
-    ``common_length`` name; an empty table gives an empty result.
-    """
-    clean = usable_vectors(df, id_col, vector_col, allow_zero=True)
-    whole = clean.withColumn("vector", F.transform("vector", lambda x: F.floor(x * scale).cast("double")))
-    vectors = stored(whole, "pivot-search-vectors")
-    vectors = vectors.where(F.size("vector") == common_length(vectors))
+def _find(vectors: DataFrame, is_query, k: int, pivots: int, block_rows: int) -> DataFrame:
+    """The k best rows of each query in every block of rows."""
     centres = sample_vectors(vectors, pivots)
-    result = "query_id long, vec_id long, score double"
-    if not centres.size:
-        empty = df.sparkSession.createDataFrame([], result)
-        return ranked(empty, k, F.desc("score")).withColumn("score", F.col("score").cast("long"))
     norm2 = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)
     radius2, rows = vectors.agg(F.max(norm2), F.count("*")).first()
     table = stored(_pivot_distances(vectors, centres, radius2), "pivot-search-distances")
@@ -114,5 +98,22 @@ def top_inner_products(df: DataFrame, is_query, k: int = 5, scale: int = 256, pi
             (("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())), columns)})
 
     cell = ["query_block", "row_block"]
-    found = asked.groupBy(*cell).cogroup(held.groupBy(*cell)).applyInArrow(search, result)
+    return asked.groupBy(*cell).cogroup(held.groupBy(*cell)).applyInArrow(search, FOUND)
+
+
+def top_inner_products(df: DataFrame, is_query, k: int = 5, scale: int = 256, pivots: int = 32,
+                       block_rows: int = 4096, id_col: str = "vec_id",
+                       vector_col: str = "embedding") -> DataFrame:
+    """The k rows with the largest inner product for each query, exactly.
+
+    Components become ``floor(scale * x)`` first, so scores are whole numbers
+    (exact below 2^53). ``is_query`` is a condition on ``vec_id``. Returns
+    ``query_id, rank, vec_id, score``, ties to the smaller id; a query never
+    finds itself, and only vectors of its own length are candidates. Rows left out
+    are those that ``usable_vectors`` names; an empty table gives an empty result.
+    """
+    clean = usable_vectors(df, id_col, vector_col, allow_zero=True)
+    whole = clean.withColumn("vector", F.transform("vector", lambda x: F.floor(x * scale).cast("double")))
+    vectors = stored(whole, "pivot-search-vectors")
+    found = search_by_length(vectors, is_query, lambda same: _find(same, is_query, k, pivots, block_rows), FOUND)
     return ranked(found, k, F.desc("score")).withColumn("score", F.col("score").cast("long"))

@@ -7,6 +7,9 @@ each, whatever the tables' sizes, and equal or clustered vectors spread evenly.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -18,25 +21,26 @@ def usable_vectors(df: DataFrame, id_col: str, vector_col: str, allow_zero: bool
     """``(vec_id, vector array<double>)``, one row per id.
 
     Left out: null ids and vectors, vectors holding null, NaN or infinite
-    components, and, unless ``allow_zero``, vectors without a non-zero one.
+    components or none at all, and, unless ``allow_zero``, vectors without a non-zero one.
     Repeated rows of an id count once (the smallest vector, if they differ).
     """
     v = F.col("vector")
     finite = F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = df.select(F.col(id_col).cast("long").alias("vec_id"),
                      F.col(vector_col).cast("array<double>").alias("vector"))
-    rows = rows.where(F.col("vec_id").isNotNull() & v.isNotNull() & finite)
+    rows = rows.where(F.col("vec_id").isNotNull() & (F.size(v) > 0) & finite)
     if not allow_zero:
         rows = rows.where(F.exists(v, lambda x: x != 0))
     return rows.groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
 
-def common_length(vectors: DataFrame) -> int:
-    """The most frequent vector length (the longest of equally frequent ones).
-    Vectors of other lengths can't be compared and take no part."""
-    row = (vectors.groupBy(F.size("vector").alias("length")).count()
-           .orderBy(F.desc("count"), F.desc("length")).first())
-    return row["length"] if row else 0
+def search_by_length(vectors: DataFrame, is_query, search: Callable[[DataFrame], DataFrame], result: str) -> DataFrame:
+    """Run ``search`` on the vectors of each length that has queries, and join what it
+    finds. Vectors of different lengths can't be compared. A table holds as many lengths
+    as models that made its vectors, so each gets a search of its own."""
+    lengths = [r["length"] for r in vectors.where(is_query).select(F.size("vector").alias("length")).distinct().collect()]
+    found = [search(vectors.where(F.size("vector") == length)) for length in sorted(lengths)]
+    return reduce(DataFrame.unionByName, found) if found else vectors.sparkSession.createDataFrame([], result)
 
 
 def sample_vectors(vectors: DataFrame, rows: int) -> np.ndarray:

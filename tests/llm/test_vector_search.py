@@ -61,3 +61,14 @@ def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert multi_index.nearest_neighbours(empty, F.lit(True)).count() == 0
     assert pivot_search.top_inner_products(empty, F.lit(True)).count() == 0
+
+
+def test_each_length_is_searched_among_its_own_rows(spark):
+    draw = np.random.default_rng(8)
+    x = {i: draw.normal(size=8 if i % 3 else 5) for i in range(300)}
+    rows = spark.createDataFrame([*((i, v.tolist()) for i, v in x.items()), (300, [])], "vec_id long, embedding array<double>")
+    near = multi_index.nearest_neighbours(rows, F.col("vec_id") % 50 == 0, k=3, share=1.0).collect()
+    best = pivot_search.top_inner_products(rows, F.col("vec_id") % 50 == 0, k=3).collect()
+    for found, cost in ((near, lambda q, i: ((x[q] - x[i]) ** 2).sum()), (best, lambda q, i: -(np.floor(256 * x[q]) @ np.floor(256 * x[i])))):
+        want = {q: sorted((i for i in x if i != q and len(x[i]) == len(x[q])), key=lambda i: (cost(q, i), i))[:3] for q in range(0, 300, 50)}
+        assert sorted((r["query_id"], r["rank"], r["vec_id"]) for r in found) == [(q, r, i) for q in want for r, i in enumerate(want[q], 1)]
