@@ -194,6 +194,22 @@ def current_application_status(apps: DataFrame, logs: DataFrame) -> DataFrame:
         .otherwise(F.col("base_status")).alias("current_status"))
 
 
+def workflow_outcome(before: DataFrame, violations: DataFrame, requested: DataFrame, logs: DataFrame) -> DataFrame:
+    """What a run of the exception workflow did to every application.
+
+    ``before`` is the status of each application before the run, ``violations`` and
+    ``requested`` the flags of both sources, and ``logs`` the audit log after it.
+    """
+    flags = (violations.select("application_id", F.lit(1).alias("auto"), F.lit(0).alias("asked"))
+             .unionByName(requested.where("flagged").select("application_id", F.lit(0).alias("auto"), F.lit(1).alias("asked")))
+             .groupBy("application_id").agg(F.sum("auto").alias("auto"), F.sum("asked").alias("asked")))
+    count = lambda c: F.coalesce(c, F.lit(0)).cast("long")
+    return (before.join(flags, "application_id", "left").join(_log_summary(logs).select("application_id", F.col("exception_count").alias("n")), "application_id", "left")
+            .select("application_id", F.col("current_status").alias("status_before"), count("auto").alias("auto_flags"),
+                    count("asked").alias("requested_flags"), count("n").alias("log_count"),
+                    F.when(F.col("auto").isNotNull(), F.lit(EXCEPTION_REVIEW)).otherwise(F.col("current_status")).alias("status_after")))
+
+
 def exception_history(logs: DataFrame, apps: DataFrame) -> DataFrame:
     """Audit trail per application id as written in the log."""
     latest = F.max(F.struct("logged_at", "log_id", "flag_reason"))
@@ -288,5 +304,14 @@ ORDER BY last_flagged_at NULLS LAST, latest.application_id
 """
 
 DETECT_LTV_VIOLATIONS_SQL = DETECT_LTV_VIOLATIONS_SQL.format(ltv=LTV_SQL)
+EXCEPTION_WORKFLOW_SQL = f"""
+WITH s AS ({CURRENT_APPLICATION_STATUS_SQL}),
+auto AS (SELECT application_id, count(*) AS n FROM ({DETECT_LTV_VIOLATIONS_SQL}) GROUP BY 1),
+asked AS (SELECT application_id, count(*) AS n FROM flag_requests GROUP BY 1)
+SELECT s.application_id, current_status AS status_before, coalesce(auto.n, 0) AS auto_flags,
+       coalesce(asked.n, 0) AS requested_flags, exception_count + coalesce(auto.n, 0) + coalesce(asked.n, 0) AS log_count,
+       CASE WHEN auto.n > 0 OR asked.n > 0 THEN 'Exception Review' ELSE current_status END AS status_after
+FROM s LEFT JOIN auto ON s.application_id = auto.application_id LEFT JOIN asked ON s.application_id = asked.application_id
+"""
 EXCEPTION_REVIEW_QUEUE_SQL = EXCEPTION_REVIEW_QUEUE_SQL.replace(
     "{ltv_r}", duckdb_ratio_sql("latest.r.l", "latest.r.v", 100))

@@ -165,7 +165,7 @@ def assess(metrics: DataFrame, rules: DataFrame, keep: list[str], when: str | No
         applies = applies & (r.valid_from <= day) & (r.valid_to.isNull() | (r.valid_to > day))
     joined = long.join(r, applies).drop(r.metric)
     return joined.select(
-        *keep, "rule_id", *validity, "metric", "observed",
+        *keep, "rule_id", *validity, "metric", "observed", "op",
         F.col("threshold").cast("decimal(10,2)").alias("threshold"),
         _verdict(F.col("observed"), F.col("op"), F.col("threshold")).alias("verdict"),
         "doc_category")

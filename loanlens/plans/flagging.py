@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.operators import flagging as fl
+from loanlens.operators.exception_audit import exception_audit as audit
 from loanlens.session import output_folder, run_folder
 from loanlens.sources.sinks import append_new_rows, append_rows, read_or_empty, snapshot
 from loanlens.sources.tables import SCHEMAS, read_table
@@ -91,3 +92,26 @@ def exception_review_queue(spark: SparkSession, tables_dir: str, output_dir: str
     apps = read_table(spark, tables_dir, "loan_applications")
     logs = _logs(spark, tables_dir, output_dir)
     return fl.exception_review_queue(apps, logs)
+
+
+def exception_workflow(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Find high loan-to-value applications, apply these and the assessors' flag
+    requests, and return every application with its status before and after.
+
+    Applied flags are added to the audit log under ``output_dir``, where later reads
+    of the status find them, and the scan's message to ``ltv_scan_messages``.
+    """
+    out = output_folder(spark, "exception_workflow", output_dir)
+    apps = read_table(spark, tables_dir, "loan_applications")
+    before = snapshot(fl.current_application_status(apps, _logs(spark, tables_dir, out)),
+                      os.path.join(run_folder(spark, "exception_workflow"), "before"))
+    violations = detect_ltv_violations(spark, tables_dir, out)
+    requested = flag_exceptions(spark, tables_dir, out)
+    message = F.concat(F.lit("LTV violation scan complete. Flagged "), F.count("*").cast("string"), F.lit(" application(s)."))
+    append_rows(violations.agg(F.localtimestamp().alias("scanned_at"), message.alias("message")), os.path.join(out, "ltv_scan_messages"))
+    return fl.workflow_outcome(before, violations, requested, _logs(spark, tables_dir, out))
+
+
+def exception_audit(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Applications whose status and exception log don't fit together."""
+    return audit(read_table(spark, tables_dir, "loan_applications"), _logs(spark, tables_dir, output_dir))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanlens.operators import lending_limits as limits
 from loanlens.operators import underwriting as uw
 from loanlens.sources.sinks import publish
 from loanlens.sources.tables import read_table, read_tables
@@ -88,3 +89,14 @@ def rule_breach_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Violations per lending rule and day of submission."""
     return uw.rule_breaches_by_day(*read_tables(
         spark, tables_dir, "loan_applications", "applicant_profiles", "lending_rules"))
+
+
+def ltv_stress_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live loans and exposure over the loan-to-value limits if property values fell."""
+    return limits.ltv_stress_test(read_table(spark, tables_dir, "loan_applications"))
+
+
+def counter_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The largest loan within all lending rules for every pending application that breaks some."""
+    apps, rules = read_tables(spark, tables_dir, "loan_applications", "lending_rules")
+    return limits.counter_offers(apps, applicant_dedup(spark, tables_dir), rules)
