@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from loanlens.operators import documents as docs_op
 from loanlens.operators import search as se
+from loanlens.operators import search_quality as quality
 from loanlens.operators import underwriting as uw
 from loanlens.session import output_folder, run_folder
 from loanlens.sources.files import DEFAULT_ROOT, list_policy_files as _list, scan_policy_files
 from loanlens.sources.index_store import IndexStore
-from loanlens.sources.sinks import snapshot, write_snapshot
+from loanlens.sources.sinks import append_rows, snapshot, write_snapshot
 from loanlens.sources.tables import read_table, read_tables, stored_at
 
 # Files modified at or after this time are the changes since the stored index.
@@ -90,6 +91,20 @@ def search_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
                                stats=se.text_stats(docs))
 
 
+def search_quality(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Share of the documents judged relevant that the search finds, per request.
+
+    The share of judged requests with a hit is added to ``search_hit_rates`` under
+    ``output_dir``.
+    """
+    found = snapshot(quality.search_quality(read_table(spark, tables_dir, "search_requests"), read_table(spark, tables_dir, "search_labels"),
+                                            search_documents(spark, tables_dir)), os.path.join(run_folder(spark, "search_quality"), "requests"))
+    share = F.avg(F.col("hit").cast("int")).alias("share_with_hit")
+    append_rows(found.agg(F.localtimestamp().alias("measured_at"), F.count("*").alias("judged_requests"), share),
+                os.path.join(output_folder(spark, "search_quality", output_dir), "search_hit_rates"))
+    return found
+
+
 def search_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top five policy passages per search request by BM25, honouring category filters."""
     passages = docs_op.chunk_documents(_ingested(spark, tables_dir))

@@ -67,6 +67,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "search_requests": _schema(
         ("query_id", T.LongType()), ("query_text", S), ("category_filter", S),
         ("query_vector", T.ArrayType(T.FloatType()))),
+    "search_labels": _schema(("query_id", T.LongType()), ("doc_filename", S)),
     "resource_tags": _schema(("resource_name", S), ("tag_name", S), ("tag_value", S)),
     "budget_tags": _schema(
         ("budget_name", S), ("tag_name", S), ("tag_value", S),
