@@ -6,8 +6,8 @@ separately and summed per pair, so not even the longest text is compared in one
 
 Candidates come from the head of each set, its first n-grams in the global order. Two
 similar documents share most of their heads, so both hold one of the rarest head n-grams
-of either, and only those are joined. The numbers of n-grams per fragment rule out most
-other pairs: their differences add up to no more than the sets differ by.
+of either, and only those are joined. Parity sketches rule out most other pairs: two
+sketches differ in no more bits than the sets do in n-grams.
 
 Documents with equal sets are one class with one representative. A large group of
 similar documents is linked to its smallest member first; after that, only pairs that
@@ -32,6 +32,8 @@ from loanlens.llm.tables import stored
 
 #: Fragments of the global order, all equally wide.
 FRAGMENTS = 32
+#: Numbers of 64 bits in a sketch. Every n-gram of the set flips one bit.
+SKETCH = 8
 #: N-grams of a head. Larger sets share at least this part of their heads: five standard
 #: deviations less than what the similarity makes them share on average.
 HEAD, DEVIATIONS = 64, 5
@@ -48,18 +50,31 @@ def _name(grams: np.ndarray) -> bytes:
     return blake2b(grams.tobytes(), digest_size=16).digest()
 
 
+def _sketch(grams: np.ndarray) -> np.ndarray:
+    """Which of the sketch's bits an odd number of n-grams flips."""
+    flips = np.bincount((grams % np.uint64(64 * SKETCH)).astype(np.int64), minlength=64 * SKETCH)
+    return np.packbits(flips % 2 == 1, bitorder="little").view("<i8")
+
+
+def _summed_sketch(gram: Column) -> Column:
+    """The sketch of all n-grams of a group of rows."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), gram.bitwiseAND(F.lit(63)).cast("int"))
+    number = F.shiftrightunsigned(gram, 6).bitwiseAND(F.lit(SKETCH - 1))
+    return F.array(*(F.coalesce(F.bit_xor(F.when(number == i, bit)), F.lit(0).cast("long")) for i in range(SKETCH)))
+
+
 def gram_sets(docs: DataFrame, words: int) -> DataFrame:
-    """``(id, n, name, head, sizes)`` of ``docs (id, text)``: the set's size, its name,
-    its head, and its number of n-grams per fragment."""
+    """``(id, n, name, head, sketch)`` of ``docs (id, text)``: the set's size, its name,
+    its head and its sketch."""
     def run(batches):
         for batch in by_text_size(batches):
-            rows = [(len(grams), _name(grams), grams[:HEAD].view(np.int64), np.diff(_cuts(grams)))
+            rows = [(len(grams), _name(grams), grams[:HEAD].view(np.int64), _sketch(grams))
                     for grams in shingle_sets(batch["text"].to_pylist(), words)]
-            kinds = [pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int32())]
+            kinds = [pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64())]
             yield pa.RecordBatch.from_arrays([batch["id"], *(pa.array(c, t) for c, t in zip(zip(*rows), kinds))],
-                                             ["id", "n", "name", "head", "sizes"])
+                                             ["id", "n", "name", "head", "sketch"])
 
-    return docs.mapInArrow(run, "id long, n long, name binary, head array<long>, sizes array<int>")
+    return docs.mapInArrow(run, "id long, n long, name binary, head array<long>, sketch array<long>")
 
 
 def gram_fragments(docs: DataFrame, words: int) -> DataFrame:
@@ -101,13 +116,22 @@ def _listed(classes: DataFrame, percent: int) -> DataFrame:
             .select("id", F.explode(F.slice("common", 1, places)).alias("c")).select("c.gram", "id"))
 
 
+BITS = [f"bits{i}" for i in range(SKETCH)]
+
+
+def _traits(sketch: list[Column], own: Column, percent: int) -> list[Column]:
+    """What ``_possible`` compares: the sketch, and by how much the n-grams that no other
+    document holds (``own``) exceed the set's part of what similar sets may differ by."""
+    surplus = own * (100 + percent) - F.col("n") * (100 - percent)
+    return [surplus.alias("surplus"), *(bits.alias(name) for bits, name in zip(sketch, BITS))]
+
+
 def _possible(one: str, two: str, percent: int) -> Column:
-    """Whether two sets can be similar, given how many n-grams of each no other document
-    holds (``own``) and how many others lie in each fragment (``sizes``)."""
-    n, own = (F.col(f"{one}.{c}") + F.col(f"{two}.{c}") for c in ("n", "own"))
-    apart = sum(F.abs(F.get(f"{one}.sizes", F.lit(i)) - F.get(f"{two}.sizes", F.lit(i))) for i in range(FRAGMENTS))
-    least = lambda differing: differing * (100 + percent) <= n * (100 - percent)
-    return least(own) & least(own + apart)  # most pairs fail the first, which costs less
+    """Whether two sets can be similar. Groups of variants have very many pairs, so this
+    only adds up plain numbers, and most pairs fail the first sum."""
+    surplus = F.col(f"{one}.surplus") + F.col(f"{two}.surplus")
+    apart = sum(F.bit_count(F.col(f"{one}.{bits}").bitwiseXOR(F.col(f"{two}.{bits}"))) for bits in BITS)
+    return (surplus <= 0) & (surplus + apart * (100 + percent) <= 0)
 
 
 def _fragments_of(ids: DataFrame, classes: DataFrame, docs: DataFrame, words: int) -> DataFrame:
@@ -116,16 +140,10 @@ def _fragments_of(ids: DataFrame, classes: DataFrame, docs: DataFrame, words: in
 
 
 def _own_grams(grams: DataFrame) -> DataFrame:
-    """``(id, own, sizes)``: how many n-grams of each document no other one holds, and
-    how many others it has per fragment."""
-    holders = grams.select("id", "fragment", F.explode("grams").alias("gram")).groupBy("gram").agg(
-        F.min("fragment").alias("fragment"), F.min("id").alias("id"), F.max("id").alias("last"))
-    own = holders.where("id = last").groupBy("id", "fragment").agg(F.count("*").alias("own"))
-    parts = (grams.select("id", "fragment", F.size("grams").alias("n")).distinct().join(own, ["id", "fragment"], "left")
-             .fillna(0, ["own"]).groupBy("id")
-             .agg(F.sum("own").alias("own"), F.map_from_entries(F.collect_list(F.struct("fragment", F.col("n") - F.col("own")))).alias("others")))
-    sizes = F.array(*(F.coalesce(F.col("others")[i], F.lit(0)) for i in range(FRAGMENTS)))
-    return parts.select("id", "own", sizes.alias("sizes"))
+    """``(id, own, own_sketch)``: how many n-grams of a document no other one holds, and
+    their sketch. Documents without any aren't listed."""
+    holders = grams.select("id", F.explode("grams").alias("gram")).groupBy("gram").agg(F.min("id").alias("id"), F.max("id").alias("last"))
+    return holders.where("id = last").groupBy("id").agg(F.count("*").alias("own"), _summed_sketch(F.col("gram")).alias("own_sketch"))
 
 
 def _linked(pairs: DataFrame, grams: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
@@ -155,12 +173,13 @@ def linked_documents(docs: DataFrame, words: int = 5, percent: int = 80, doc_id:
     leaders = names.groupBy(F.col("class").alias("id")).agg(F.min("name").alias("name"))
     classes = stored(made.join(leaders, ["id", "name"], "left_semi"), "ngram-classes")
     lists = stored(_listed(classes, percent), "ngram-lists")
-    sizes = classes.select("id", "n", "sizes", F.lit(0).alias("own"))
+    sketch = [F.get("sketch", F.lit(i)) for i in range(SKETCH)]
+    traits = F.struct(*_traits(sketch, F.lit(0), percent))
 
     first = lists.groupBy("gram").agg(F.min("id").alias("b"))
     to_first = lists.join(first, "gram").where("id > b").select(F.col("id").alias("a"), "b").distinct()
-    near = (to_first.join(sizes.select(F.col("id").alias("a"), F.struct("n", "sizes", "own").alias("one")), "a")
-            .join(sizes.select(F.col("id").alias("b"), F.struct("n", "sizes", "own").alias("two")), "b").where(_possible("one", "two", percent)))
+    near = (to_first.join(classes.select(F.col("id").alias("a"), traits.alias("one")), "a")
+            .join(classes.select(F.col("id").alias("b"), traits.alias("two")), "b").where(_possible("one", "two", percent)))
     near = stored(near.groupBy("a").agg(F.min("b").alias("b")), "ngram-pairs")
     links = _linked(near, _fragments_of(near.select(F.explode(F.array("a", "b")).alias("id")), classes, docs, words), classes, percent)
     groups = stored(connected_components(links), "ngram-groups")
@@ -171,10 +190,15 @@ def linked_documents(docs: DataFrame, words: int = 5, percent: int = 80, doc_id:
     open_ = stored(grouped.join(mixed.select("gram"), "gram"), "ngram-open")
     grams = _fragments_of(open_.select("id"), classes, docs, words)
     # a document with too many n-grams of its own is similar to no other one
-    left = classes.select("id", "n").join(_own_grams(grams), "id").where(F.col("own") * 100 <= F.col("n") * (100 - percent))
+    others = [bits.bitwiseXOR(F.coalesce(F.get("own_sketch", F.lit(i)), F.lit(0))) for i, bits in enumerate(sketch)]
+    own = F.coalesce("own", F.lit(0))
+    left = (classes.join(open_.select("id").distinct(), "id", "left_semi").join(_own_grams(grams), "id", "left")
+            .where(own * 100 <= F.col("n") * (100 - percent)).select("id", *_traits(others, own, percent)))
     open_ = stored(open_.join(left, "id"), "ngram-open")
-    one, two = open_.alias("one"), open_.alias("two")
-    across = (one.join(two, (F.col("one.gram") == F.col("two.gram")) & (F.col("one.id") > F.col("two.id"))
+    # one of two similar sets has no surplus; where neither has, the greater id comes first
+    one, two = open_.where("surplus <= 0").alias("one"), open_.alias("two")
+    once = (F.col("two.surplus") > 0) | (F.col("one.id") > F.col("two.id"))
+    across = (one.join(two, (F.col("one.gram") == F.col("two.gram")) & once
                        & (F.col("one.component") != F.col("two.component")) & _possible("one", "two", percent))
               .select(F.col("one.id").alias("a"), F.col("two.id").alias("b")).distinct())
     final = connected_components(links.union(_linked(stored(across, "ngram-pairs"), grams, classes, percent)))

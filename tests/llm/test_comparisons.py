@@ -113,6 +113,26 @@ def test_linked_documents_equal_all_pairs(spark):
     assert 20 < len({c for _, c in want.values()}) < len(texts) - 60
 
 
+def test_sketches_rule_out_pairs_of_variants(spark):
+    """Variants that each lack other n-grams of one set: their sketches tell most pairs
+    apart, and never two similar sets."""
+    draw = np.random.default_rng(5)
+    base = draw.integers(0, 1 << 63, 400, dtype=np.uint64)
+    sets = [np.sort(draw.choice(base, int(size), replace=False)) for size in draw.integers(330, 400, 60)]
+    rows = [(i, len(s), ngram_join._sketch(s).tolist()) for i, s in enumerate(sets)]
+    parts = [F.get("sketch", F.lit(i)) for i in range(ngram_join.SKETCH)]
+    made = spark.createDataFrame(rows, "id long, n long, sketch array<long>").select("id", *ngram_join._traits(parts, F.lit(0), 85))
+    pairs = made.alias("one").join(made.alias("two"), F.col("one.id") < F.col("two.id")).where(ngram_join._possible("one", "two", 85))
+    got = {tuple(r) for r in pairs.select("one.id", "two.id").collect()}
+    shared = {(i, j): len(np.intersect1d(sets[i], sets[j])) for i in range(60) for j in range(i + 1, 60)}
+    similar = {(i, j) for (i, j), n in shared.items() if 100 * n >= 85 * (len(sets[i]) + len(sets[j]) - n)}
+    assert similar <= got
+    assert len(got - similar) < (len(shared) - len(similar)) / 4
+
+    grams = spark.createDataFrame([(int(g),) for g in base.view(np.int64)], "gram long")
+    assert grams.agg(ngram_join._summed_sketch(F.col("gram"))).first()[0] == ngram_join._sketch(base).tolist()
+
+
 def test_hard_negatives_equal_brute_force(spark):
     x = np.random.default_rng(1).integers(-2, 3, size=(300, 5)).astype("float32")  # few values: many ties
     x[:, 0] += 1
