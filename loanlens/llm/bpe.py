@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanlens.llm.batches import by_text_size
-from loanlens.llm.memo import Memo
+from loanlens.llm.memo import Memo, kept
 
 #: How byte-level vocabularies cut text before encoding.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -66,7 +66,8 @@ class BytePairCodec:
             self.made.setdefault(self.vocabulary[self.pieces[a] + self.pieces[b]], (rank, a, b))
         self.fits = lru_cache(1 << 18)(self._fits)
         self.chunks = Memo(self._chunk)
-        self.words = Memo(lambda piece: np.array(self.encode_piece(piece.encode()), "<u4").tobytes())
+        # asked for only when a chunk is new
+        self.words = Memo(lambda piece: np.array(self.encode_piece(piece.encode()), "<u4").tobytes(), 24 << 20)
         self.special = regex.compile("(" + "|".join(map(regex.escape, self.specials)) + ")") if self.specials else None
 
     @classmethod
@@ -164,10 +165,9 @@ class BytePairCodec:
         return b"".join(map(self.pieces.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
 
 
-@lru_cache(1)
 def _codec(specification: str) -> BytePairCodec:
     """The codec of this Python worker, kept from task to task."""
-    return BytePairCodec.from_json(specification)
+    return kept(("byte pairs", specification), lambda: BytePairCodec.from_json(specification))
 
 
 def encode_and_decode(docs: DataFrame, tokenizer_file: str, keep: dict[str, Column], text: str = "text",

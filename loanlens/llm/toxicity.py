@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.llm.memo import Memo
+from loanlens.llm.memo import Memo, kept
 from loanlens.llm.ngrams import letter_trigrams
 from loanlens.llm.tables import stored
 
@@ -54,6 +54,7 @@ class CharacterModel:
 def fit_characters(docs: DataFrame, text: str = "text", buckets: int = 1 << 18) -> CharacterModel:
     """Count the letter trigrams of all texts; the table's size is fixed."""
     def count(batches):
+        kept("toxicity", dict)  # lets go of what earlier stages keep
         total = np.zeros((2, buckets), dtype=np.int64)
         for batch in batches:
             for grams, contexts in letter_trigrams(batch["text"].to_pylist()):
@@ -113,6 +114,11 @@ def word_features(text: str) -> set[str]:
     return {w + "$" for w in words} | {w[:4] for w in words if len(w) >= 4}
 
 
+def token_features(token: str, model: CharacterModel) -> str:
+    """Features of a token and of its plain spelling, with spaces between them."""
+    return " ".join(word_features(token) | word_features(restored(token, model)))
+
+
 def _tokens(text: str) -> set[str]:
     """Distinct tokens of a whole text, and its runs of single characters."""
     text = text.lower()
@@ -153,9 +159,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column, labelle
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).dropna().join(F.broadcast(chosen), "doc_id")
 
     def extract(batches):
-        memo = Memo(lambda t: word_features(t) | word_features(restored(t, characters)))
+        kept("toxicity", dict)
+        memo = Memo(lambda t: token_features(t, characters))
         for batch in batches:
-            found = [list(set().union(*map(memo.__getitem__, _tokens(t)))) for t in batch["text"].to_pylist()]
+            found = [list(set(" ".join(map(memo.__getitem__, _tokens(t))).split(" ")) - {""}) for t in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["toxic"], pa.array(found, pa.list_(pa.string()))], ["toxic", "features"])
 
     sample = stored(rows.select("toxic", "text").mapInArrow(extract, "toxic int, features array<string>")
@@ -208,6 +215,7 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel, keep: dict[str, Colum
     names = [*keep, "toxicity"]
 
     def score(batches):
+        kept("toxicity", dict)
         rules = model.rules
         memo = Memo(lambda t: max([rules[f] for f in word_features(t) | word_features(restored(t, model.characters))
                                         if f in rules], default=model.rest))
