@@ -17,7 +17,6 @@ import re
 import zlib
 from array import array
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,12 +27,15 @@ from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
 from loanlens.llm.batches import by_text_size
+from loanlens.llm.memo import kept
 from loanlens.llm.tables import stored
 
 #: Ids per payload block (a longer document has a block of its own), and mean keys per index bucket.
 BLOCK_IDS, BUCKET_KEYS = 1 << 20, 1 << 12
 #: Bytes of words and ids that a worker keeps from batch to batch.
 REMEMBERED = 96 << 20
+#: Words encoded at once. The tokenizer's result takes much more memory than the ids.
+TOGETHER = 1 << 12
 PLACE = ["shard", "block", "offset", "length"]
 
 
@@ -68,19 +70,20 @@ class WordIds(dict):
             self.held = 0
         parts = {w: self._parts(w) for w in words if w not in self}
         new = list({p for found in parts.values() for p in found if p not in self})
-        for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self[part] = array("I", found.ids).tobytes()
-            self.held += len(part) + len(self[part]) + 200
+        for start in range(0, len(new), TOGETHER):
+            some = new[start:start + TOGETHER]
+            for part, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                self[part] = array("I", found.ids).tobytes()
+                self.held += len(part) + len(self[part]) + 200
         for word, found in parts.items():
             if found != [word]:
                 self[word] = b"".join(map(self.__getitem__, found))
                 self.held += len(word) + len(self[word]) + 200
 
 
-@lru_cache(1)
 def _words(specification: str) -> WordIds:
     """The word ids of this Python worker, kept from task to task."""
-    return WordIds(specification)
+    return kept(("words", specification), lambda: WordIds(specification))
 
 
 def encode_words(texts: list[str | None], specification: str, end_id: int) -> list[np.ndarray]:
@@ -156,7 +159,7 @@ def _ordered_blocks(docs: DataFrame, specification: str, end_id: int, width: int
                  pa.array([np.concatenate(ids).astype(f"<u{width}").tobytes()])],
                 ["shard", "block", "n_ids", "keys", "lengths", "ids"])
 
-        for batch in by_text_size(batches):
+        for batch in by_text_size(batches, most=1 << 20):
             for key, encoded in zip(batch["key"].to_pylist(), encode_words(batch["text"].to_pylist(), specification, end_id)):
                 if ids and size + len(encoded) > BLOCK_IDS:
                     yield full()

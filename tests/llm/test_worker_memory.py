@@ -7,7 +7,7 @@ import tracemalloc
 
 import numpy as np
 
-from loanlens.llm import bpe, memo, toxicity
+from loanlens.llm import bpe, memo, token_files, toxicity
 
 
 def specification(name: str) -> str:
@@ -35,3 +35,20 @@ def test_remembered_features_fit_their_bound():
     held = tracemalloc.get_traced_memory()[0]
     tracemalloc.stop()
     assert held < 2.5 * (1 << 20)  # two generations
+
+
+def test_words_are_encoded_in_bounded_groups(monkeypatch):
+    monkeypatch.setattr(token_files, "TOGETHER", 10)
+    words, sizes = token_files.WordIds(specification("word_bpe_49k.json")), []
+    tokenizer = words.tokenizer
+
+    class Watched:
+        def encode_batch_fast(self, texts, **options):
+            sizes.append(len(texts))
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    words.tokenizer = Watched()
+    texts = {f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(95)}
+    words.learn(texts)
+    assert max(sizes) == 10 and sum(sizes) == 95
+    assert all(np.frombuffer(words[t], "<u4").tolist() == tokenizer.encode(t, add_special_tokens=False).ids for t in texts)
