@@ -13,6 +13,7 @@ reads one run of ids; keys themselves aren't stored.
 
 from __future__ import annotations
 
+import os
 import re
 import zlib
 from array import array
@@ -37,59 +38,69 @@ REMEMBERED = 96 << 20
 #: Words encoded at once. The tokenizer's result takes much more memory than the ids.
 TOGETHER = 1 << 12
 PLACE = ["shard", "block", "offset", "length"]
+#: Letters of Latin-1 in lower case, and what may stand beside a run of marks or digits
+#: that is parted from it: letters of Latin-1 and white space.
+SMALL = "abcdefghijklmnopqrstuvwxyzªµºßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+BESIDE = f"{SMALL}{SMALL[:26].upper()}À-ÖØ-Þ\t-\r \x85\xa0"
+#: A run's first character stands before the look behind it, as it is searched for faster so.
+MARK = f"[^{BESIDE}'\u0100-\U0010ffff]"
+MARKS = re.compile(f"{MARK}(?<![^{BESIDE}]{MARK}){MARK}*+(?![^{BESIDE}])")
+PLAIN, WIDE = re.compile(f"[{SMALL}]+"), re.compile("[\u0100-\U0010ffff]")
 
 
 class WordIds(dict):
     """Ids of text without white space, as little-endian 32-bit integers.
 
-    For tokenizers that lower-case, drop white space and never join what white space
-    parts. Distinct words are encoded together, once per worker.
+    For tokenizers that lower-case, drop white space, never join what white space parts
+    and part letters from marks, but for apostrophes. Distinct words are encoded
+    together, once per worker. Those of small letters only, by far the most, go straight
+    to the tokenizer's model, in the characters that it has for these letters.
     """
 
     def __init__(self, specification: str):
         super().__init__()
-        self.tokenizer, self.held = Tokenizer.from_str(specification), 0
-        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.special = re.compile("|".join(special) or "(?!)")
-
-    def _parts(self, word: str) -> list[str]:
-        """Simpler texts that give the same ids one after the other."""
-        if not word.isascii():
-            return [word]
-        lower = word.lower()
-        if self.special.search(lower):  # these count only as they are written
-            return [word]
-        if len(lower) > 1 and lower[-1] in ".,;:!?" and lower[-2].isalnum():  # a mark of its own
-            return [lower[:-1], lower[-1]]
-        return [lower]
+        self.complete, self.held = Tokenizer.from_str(specification), 0
+        self.tokenizer = Tokenizer(self.complete.model)
+        self.letters = {ord(c): self.complete.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in SMALL}
+        self.special = [t.content.lower() for t in self.complete.get_added_tokens_decoder().values()]
+
+    def split(self, text: str) -> list[str]:
+        """Words that give the text's ids one after the other, as few different ones as
+        is easily done."""
+        lower = text.lower()
+        if not any(s in lower for s in self.special):  # these count only as they are written
+            text = MARKS.sub(r" \g<0> ", text if WIDE.search(text) else lower)
+        return text.replace("\n", " ").split(" ")
 
     def learn(self, words: set[str]) -> None:
         """Make sure that all ``words`` are known."""
         if self.held > REMEMBERED:
             self.clear()
             self.held = 0
-        parts = {w: self._parts(w) for w in words if w not in self}
-        new = list({p for found in parts.values() for p in found if p not in self})
-        for start in range(0, len(new), TOGETHER):
-            some = new[start:start + TOGETHER]
-            for part, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self[part] = array("I", found.ids).tobytes()
-                self.held += len(part) + len(self[part]) + 200
-        for word, found in parts.items():
-            if found != [word]:
-                self[word] = b"".join(map(self.__getitem__, found))
+        new = words.difference(self)
+        plain = list(filter(PLAIN.fullmatch, new))
+        self._add(self.tokenizer, plain, [w.translate(self.letters) for w in plain])
+        others = list(new.difference(plain))
+        self._add(self.complete, others, others)
+
+    def _add(self, tokenizer: Tokenizer, words: list[str], written: list[str]) -> None:
+        for start in range(0, len(words), TOGETHER):
+            found = tokenizer.encode_batch_fast(written[start:start + TOGETHER], add_special_tokens=False)
+            for word, encoded in zip(words[start:start + TOGETHER], found):
+                self[word] = array("I", encoded.ids).tobytes()
                 self.held += len(word) + len(self[word]) + 200
 
 
 def _words(specification: str) -> WordIds:
     """The word ids of this Python worker, kept from task to task."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
     return kept(("words", specification), lambda: WordIds(specification))
 
 
 def encode_words(texts: list[str | None], specification: str, end_id: int) -> list[np.ndarray]:
     """Ids of whole texts, each with ``end_id`` at its end."""
     words = _words(specification)
-    split = [(t or "").split(" ") for t in texts]
+    split = [words.split(t or "") for t in texts]
     words.learn(set().union(*split))
     end = end_id.to_bytes(4, "little")
     return [np.frombuffer(b"".join([*map(words.__getitem__, found), end]), "<u4") for found in split]

@@ -172,6 +172,17 @@ def test_words_are_encoded_as_in_whole_texts():
     assert [g.tolist() for g in got] == [[*tokenizer.encode(t, add_special_tokens=False).ids, 2] for t in [*texts, ""]]
 
 
+def test_marks_are_parted_from_letters_as_in_whole_texts():
+    """Characters in any order, joined without white space more often than not."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer, draw = Tokenizer.from_file(path), random.Random(7)
+    latin, wide = [chr(c) for c in range(1, 256)] + list("'.,' sté") * 9, ["\u0301", "Σ", "İ", "’", "日", "ŉ", "٣"]
+    texts = ["".join(draw.choices(latin + wide * (i % 2), k=draw.randrange(40))) for i in range(1000)]
+    with open(path, encoding="utf-8") as f:
+        got = token_files.encode_words(texts, f.read(), end_id=2)
+    assert [g.tolist() for g in got] == [[*tokenizer.encode(t, add_special_tokens=False).ids, 2] for t in texts]
+
+
 def test_perfect_hash_is_minimal():
     keys = np.unique(np.random.default_rng(1).integers(-2 ** 62, 2 ** 62, 5000))
     slots = token_files.find_slots(token_files.build_slots(keys), keys)

@@ -52,3 +52,12 @@ def test_words_are_encoded_in_bounded_groups(monkeypatch):
     words.learn(texts)
     assert max(sizes) == 10 and sum(sizes) == 95
     assert all(np.frombuffer(words[t], "<u4").tolist() == tokenizer.encode(t, add_special_tokens=False).ids for t in texts)
+
+
+def test_a_word_is_encoded_once_whatever_stands_beside_it(monkeypatch):
+    monkeypatch.setattr(memo, "_kept", {})
+    text = specification("word_bpe_49k.json")
+    names = ["été", "loan", "bank", "rate"]
+    texts = [f"{a}{mark}\n{b.title()}{mark}" for a in names for b in names for mark in (",", ".", "!?")]
+    token_files.encode_words(texts, text, end_id=2)
+    assert set(token_files._words(text)) - {""} == {*names, ",", ".", "!?"}
