@@ -53,8 +53,8 @@ def _lines(docs: DataFrame, least_words: int) -> DataFrame:
     that rows with the same id and different texts don't share them."""
     every = (docs.select("doc", _mark(F.col("text")).alias("mark"), F.posexplode(F.split("text", "\n")).alias("at", "content"))
              .select("doc", (F.shiftleft("mark", 32) + F.col("at")).alias("line"), "content"))
-    spaces = F.length("content") - F.length(F.replace("content", F.lit(" "), F.lit("")))
-    return every.where(F.col("content").rlike(NOT_BLANK)).withColumn("long", spaces >= least_words - 1)
+    first_words = F.substring_index("content", " ", least_words - 1)  # the whole line, if it has no more
+    return every.where(F.col("content").rlike(NOT_BLANK)).withColumn("long", first_words != F.col("content"))
 
 
 def _lookup(rows: DataFrame, size: int, value) -> bytes:

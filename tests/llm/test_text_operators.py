@@ -248,3 +248,11 @@ def test_line_sketches_flip_one_bit_per_word(spark):
             expected[0] ^= 1 << h % 64
             expected[1] ^= (h >> 6 & 1) << h % 64
         assert [parity % 2**64, half % 2**64] == expected
+
+
+def test_long_lines_are_told_by_their_spaces(spark):
+    lines = ["a b c d", "a b c d ", "é b c d e", "    x", " x", "a  b  c", "abcde", "a b c d e f g"]
+    docs = spark.createDataFrame([(1, "\n".join(lines))], "doc long, text string")
+    for least in (1, 2, 5):
+        got = {r["content"]: r["long"] for r in line_dedup._lines(docs, least).collect()}
+        assert got == {line: line.count(" ") >= least - 1 for line in lines}
