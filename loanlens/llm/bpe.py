@@ -12,8 +12,8 @@ the text, however long a piece is, and the ids equal those of the merge loop.
 from __future__ import annotations
 
 import json
+from array import array
 from dataclasses import dataclass
-from functools import lru_cache
 from hashlib import sha256
 
 import ahocorasick
@@ -32,6 +32,8 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 #: White space around a space: here cutting at spaces alone would cut wrongly.
 SPACE_RUN = regex.compile(r"\s \s")
 NEVER = 1 << 40
+#: Pairs of tokens of which a worker remembers whether they fit.
+KNOWN_PAIRS = 1 << 19
 
 
 def byte_characters() -> list[str]:
@@ -56,16 +58,17 @@ class BytePairCodec:
 
     def __post_init__(self):
         self.pieces = {i: t for t, i in self.vocabulary.items()} | {i: t.encode() for t, i in self.specials.items()}
-        self.automaton = ahocorasick.Automaton()
-        for token, i in self.vocabulary.items():
-            self.automaton.add_word(token.decode("latin-1"), (len(token), i))
-        self.automaton.make_automaton()
         #: per token: the rank of the merge that makes it, and its two parts
         self.made = {}
         for (a, b), rank in self.merges.items():
             self.made.setdefault(self.vocabulary[self.pieces[a] + self.pieces[b]], (rank, a, b))
-        self.fits = lru_cache(1 << 18)(self._fits)
-        self.chunks = Memo(self._chunk)
+        #: answers of ``fits`` by hash, each with its pair of tokens
+        self.known = array("q", [-1]) * KNOWN_PAIRS
+        self.automaton = ahocorasick.Automaton()
+        for token, i in self.vocabulary.items():
+            self.automaton.add_word(token.decode("latin-1"), (len(token), i, self._stands(i)))
+        self.automaton.make_automaton()
+        self.chunks = Memo(self._chunk, 64 << 20)
         # asked for only when a chunk is new
         self.words = Memo(lambda piece: np.array(self.encode_piece(piece.encode()), "<u4").tobytes(), 24 << 20)
         self.special = regex.compile("(" + "|".join(map(regex.escape, self.specials)) + ")") if self.specials else None
@@ -82,6 +85,15 @@ class BytePairCodec:
         return cls({raw(t): i for t, i in ids.items() if t not in specials},
                    {(ids[a], ids[b]): rank for rank, (a, b) in enumerate(merges)}, specials)
 
+    def fits(self, left: int, right: int) -> int:
+        """Whether ``right`` can follow ``left``, from memory where possible."""
+        pair = left << 32 | right
+        at = (left * 50021 + right) % KNOWN_PAIRS
+        known = self.known[at]
+        if known >> 1 != pair:
+            self.known[at] = known = pair << 1 | self._fits(left, right)
+        return known & 1
+
     def _fits(self, left: int, right: int) -> bool:
         """Whether no merge ever joins characters across the two tokens' border.
 
@@ -118,17 +130,12 @@ class BytePairCodec:
         whole = self.vocabulary.get(piece)
         if whole is not None and len(piece) == 1:
             return [whole]
-        ending: list[list[tuple[int, int]]] = [[] for _ in piece]
-        for end, token in self.automaton.iter(piece.decode("latin-1")):
-            ending[end].append(token)
-        last = [-1] * (len(piece) + 1)
-        for end, tokens in enumerate(ending, 1):
-            for size, token in tokens:
-                start = end - size
-                if not start or last[start] >= 0 and self.fits(last[start], token):
-                    if start or self._stands(token):
-                        last[end] = token
-                        break
+        last = [-1] * (len(piece) + 1)  # per position, the last token of the text before it
+        for end, (size, token, stands) in self.automaton.iter(piece.decode("latin-1")):
+            if last[end + 1] < 0:
+                start = end + 1 - size
+                if stands if not start else last[start] >= 0 and self.fits(last[start], token):
+                    last[end + 1] = token
         ids, end = [], len(piece)
         while end:
             ids.append(last[end])
@@ -138,7 +145,7 @@ class BytePairCodec:
     def _stands(self, token: int) -> bool:
         """Whether a token's own text is encoded as that token."""
         made = self.made.get(token)
-        return made is None or self.fits(made[1], made[2]) is False
+        return made is None or not self.fits(made[1], made[2])
 
     def _chunk(self, chunk: str) -> bytes:
         """Ids of a run of text between spaces, as little-endian 32-bit integers."""

@@ -18,7 +18,7 @@ RATIO = 0x9E3779B97F4A7C15 | 1
 U64 = np.uint64
 
 
-@lru_cache(4)
+@lru_cache(1)
 def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of RATIO and of its inverse modulo 2^64."""
     steps = np.full((2, count), [[RATIO], [pow(RATIO, -1, 1 << 64)]], dtype=U64)
@@ -48,8 +48,7 @@ def _words(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     raw = np.frombuffer(data, np.uint8)
     gap = np.concatenate([[True], space[raw], [True]])
     starts, ends = np.flatnonzero(gap[:-1] & ~gap[1:]), np.flatnonzero(~gap[:-1] & gap[1:])
-    size = 1 << max(16, len(raw).bit_length())
-    up, down = _powers(size)
+    up, down = _powers(WINDOW if len(raw) <= WINDOW else 1 << len(raw).bit_length())
     sums = np.concatenate([np.zeros(1, U64), np.cumsum(values[raw] * up[:len(raw)], dtype=U64)])
     return starts, _mixed((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(U64))
 

@@ -7,7 +7,7 @@ import tracemalloc
 
 import numpy as np
 
-from loanlens.llm import bpe, memo, token_files, toxicity
+from loanlens.llm import bpe, memo, shingles, token_files, toxicity
 
 
 def specification(name: str) -> str:
@@ -37,6 +37,27 @@ def test_remembered_features_fit_their_bound():
     assert held < 2.5 * (1 << 20)  # two generations
 
 
+def test_pairs_of_tokens_are_remembered_in_fixed_memory():
+    codec = bpe.BytePairCodec.from_json(specification("byte_bpe_50k.json"))
+    tokens = list(codec.vocabulary.values())[1000:1300]
+    tracemalloc.start()
+    first = [codec.fits(a, b) for a in tokens for b in tokens]
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert held < 2 << 20
+    assert first == [codec._fits(a, b) for a in tokens for b in tokens] and len(set(first)) == 2
+
+
+def test_texts_of_all_sizes_share_one_table_of_powers():
+    shingles._powers.cache_clear()
+    tracemalloc.start()
+    for size in (17, 18, 19):
+        assert len(next(shingles.shingle_sets(["a b " * (1 << size - 2)], 2))) == 2
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert held < 20 << 20
+
+
 def test_words_are_encoded_in_bounded_groups(monkeypatch):
     monkeypatch.setattr(token_files, "TOGETHER", 10)
     words, sizes = token_files.WordIds(specification("word_bpe_49k.json")), []
