@@ -18,14 +18,17 @@ import re
 import zlib
 from array import array
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
+from tokenizers.models import Model
 
 from loanlens.llm.batches import by_text_size
 from loanlens.llm.memo import kept
@@ -48,6 +51,24 @@ MARKS = re.compile(f"{MARK}(?<![^{BESIDE}]{MARK}){MARK}*+(?![^{BESIDE}])")
 PLAIN, WIDE = re.compile(f"[{SMALL}]+"), re.compile("[\u0100-\U0010ffff]")
 
 
+class Encoded(NamedTuple):
+    ids: list[int]
+
+
+class ModelAlone:
+    """Encodes words like a tokenizer that has nothing but this model. A tokenizer spends
+    most of its time for a short word on preparing it and on describing the result."""
+
+    def __init__(self, model: Model):
+        self.tokenize = model.tokenize
+
+    def encode(self, word: str, add_special_tokens: bool = False) -> Encoded:
+        return Encoded([token.id for token in self.tokenize(word)])
+
+    def encode_batch_fast(self, words: list[str], add_special_tokens: bool = False) -> list[Encoded]:
+        return list(map(self.encode, words))
+
+
 class WordIds(dict):
     """Ids of text without white space, as little-endian 32-bit integers.
 
@@ -60,17 +81,17 @@ class WordIds(dict):
     def __init__(self, specification: str):
         super().__init__()
         self.complete, self.held = Tokenizer.from_str(specification), 0
-        self.tokenizer = Tokenizer(self.complete.model)
+        self.tokenizer = ModelAlone(self.complete.model)
         self.letters = {ord(c): self.complete.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in SMALL}
         self.special = [t.content.lower() for t in self.complete.get_added_tokens_decoder().values()]
 
-    def split(self, text: str) -> list[str]:
-        """Words that give the text's ids one after the other, as few different ones as
-        is easily done."""
+    def part(self, text: str) -> str:
+        """The text with spaces between words that give its ids one after the other, as
+        few different ones as is easily done."""
         lower = text.lower()
         if not any(s in lower for s in self.special):  # these count only as they are written
-            text = MARKS.sub(r" \g<0> ", text if WIDE.search(text) else lower)
-        return text.replace("\n", " ").split(" ")
+            text = MARKS.sub(r" \g<0> ", lower if text.isascii() or not WIDE.search(text) else text)
+        return text.replace("\n", " ")
 
     def learn(self, words: set[str]) -> None:
         """Make sure that all ``words`` are known."""
@@ -83,12 +104,12 @@ class WordIds(dict):
         others = list(new.difference(plain))
         self._add(self.complete, others, others)
 
-    def _add(self, tokenizer: Tokenizer, words: list[str], written: list[str]) -> None:
+    def _add(self, tokenizer: Tokenizer | ModelAlone, words: list[str], written: list[str]) -> None:
         for start in range(0, len(words), TOGETHER):
             found = tokenizer.encode_batch_fast(written[start:start + TOGETHER], add_special_tokens=False)
             for word, encoded in zip(words[start:start + TOGETHER], found):
-                self[word] = array("I", encoded.ids).tobytes()
-                self.held += len(word) + len(self[word]) + 200
+                self[word] = ids = array("I", encoded.ids).tobytes()
+                self.held += len(word) + len(ids) + 200
 
 
 def _words(specification: str) -> WordIds:
@@ -98,12 +119,18 @@ def _words(specification: str) -> WordIds:
 
 
 def encode_words(texts: list[str | None], specification: str, end_id: int) -> list[np.ndarray]:
-    """Ids of whole texts, each with ``end_id`` at its end."""
+    """Ids of whole texts, each with ``end_id`` at its end. Each distinct word is looked
+    up once; its ids are then copied to all its places."""
     words = _words(specification)
-    split = [words.split(t or "") for t in texts]
-    words.learn(set().union(*split))
-    end = end_id.to_bytes(4, "little")
-    return [np.frombuffer(b"".join([*map(words.__getitem__, found), end]), "<u4") for found in split]
+    split = pc.split_pattern(pa.array([words.part(t or "") for t in texts], pa.large_string()), " ")
+    coded = split.values.dictionary_encode()
+    distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+    words.learn(set(distinct))
+    found = pa.array(list(map(words.__getitem__, distinct)), pa.large_binary()).take(coded.indices)
+    _, places, ids = found.buffers()
+    cuts = np.frombuffer(places, "<i8")[split.offsets.to_numpy()] // 4
+    ids = np.frombuffer(ids or b"", "<u4", count=cuts[-1])
+    return [np.append(ids[start:end], np.uint32(end_id)) for start, end in zip(cuts, cuts[1:])]
 
 
 # --- minimal perfect hashing -------------------------------------------------
@@ -170,7 +197,7 @@ def _ordered_blocks(docs: DataFrame, specification: str, end_id: int, width: int
                  pa.array([np.concatenate(ids).astype(f"<u{width}").tobytes()])],
                 ["shard", "block", "n_ids", "keys", "lengths", "ids"])
 
-        for batch in by_text_size(batches, most=1 << 20):
+        for batch in by_text_size(batches):
             for key, encoded in zip(batch["key"].to_pylist(), encode_words(batch["text"].to_pylist(), specification, end_id)):
                 if ids and size + len(encoded) > BLOCK_IDS:
                     yield full()

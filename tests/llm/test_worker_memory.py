@@ -82,3 +82,32 @@ def test_a_word_is_encoded_once_whatever_stands_beside_it(monkeypatch):
     texts = [f"{a}{mark}\n{b.title()}{mark}" for a in names for b in names for mark in (",", ".", "!?")]
     token_files.encode_words(texts, text, end_id=2)
     assert set(token_files._words(text)) - {""} == {*names, ",", ".", "!?"}
+
+
+def test_words_of_small_letters_go_to_the_model_alone(monkeypatch):
+    complete, prepared = token_files.Tokenizer, []
+
+    class Watched:
+        def __init__(self, model):
+            self.inner = complete(model)
+
+        @staticmethod
+        def from_str(text):
+            watched = Watched.__new__(Watched)
+            watched.inner = complete.from_str(text)
+            return watched
+
+        def __getattr__(self, name):
+            return getattr(self.inner, name)
+
+        def encode_batch_fast(self, texts, **options):
+            prepared.extend(texts)
+            return self.inner.encode_batch_fast(texts, **options)
+
+    monkeypatch.setattr(token_files, "Tokenizer", Watched)
+    text = specification("word_bpe_49k.json")
+    words, texts = token_files.WordIds(text), {"loan", "été", "underwriting", "it's", "42"}
+    words.learn(texts)
+    assert set(prepared) == {"it's", "42"}
+    library = complete.from_str(text)
+    assert all(np.frombuffer(words[t], "<u4").tolist() == library.encode(t, add_special_tokens=False).ids for t in texts)
