@@ -125,9 +125,10 @@ def encode_words(texts: list[str | None], specification: str, end_id: int) -> li
     split = pc.split_pattern(pa.array([words.part(t or "") for t in texts], pa.large_string()), " ")
     coded = split.values.dictionary_encode()
     distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-    words.learn(set(distinct))
-    found = pa.array(list(map(words.__getitem__, distinct)), pa.large_binary()).take(coded.indices)
-    _, places, ids = found.buffers()
+    known = list(map(words.get, distinct))
+    words.learn({word for word, ids in zip(distinct, known) if ids is None})
+    known = [words[word] if ids is None else ids for word, ids in zip(distinct, known)]
+    _, places, ids = pa.array(known, pa.large_binary()).take(coded.indices).buffers()
     cuts = np.frombuffer(places, "<i8")[split.offsets.to_numpy()] // 4
     ids = np.frombuffer(ids or b"", "<u4", count=cuts[-1])
     return [np.append(ids[start:end], np.uint32(end_id)) for start, end in zip(cuts, cuts[1:])]
